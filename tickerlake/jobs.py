@@ -351,7 +351,7 @@ def approx_top_requested_symbols(spark: SparkSession, tables_dir: str) -> DataFr
     return requests.approx_top_requested_symbols(requests_of(spark, tables_dir))
 
 
-def request_counts_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+def request_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.request_counts_by_hour(requests_of(spark, tables_dir))
 
 
