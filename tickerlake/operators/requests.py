@@ -14,6 +14,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from tickerlake.functions.dates import utc_day, utc_hour_start
@@ -51,7 +52,7 @@ def request_unknown_symbols(requests: DataFrame, prices: DataFrame) -> DataFrame
     return per_symbol.join(price_symbols(prices), "symbol", "left_anti")
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def nfkc(texts: pd.Series) -> pd.Series:
     """Unicode NFKC normal form (full-width letters become ASCII)."""
     return texts.map(lambda s: None if s is None else unicodedata.normalize("NFKC", s))

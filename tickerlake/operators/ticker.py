@@ -55,7 +55,12 @@ def parse_checked(checked: DataFrame) -> DataFrame:
 
 def ticker_parse(lines: DataFrame) -> DataFrame:
     """Typed daily price rows of every valid line, with file and line for tracing."""
-    return parse_checked(checked_lines(lines)).drop("received_at")
+    return ticker_parse_rows(lines).drop("received_at")
+
+
+def ticker_parse_rows(lines: DataFrame) -> DataFrame:
+    """Typed rows of every valid line, keeping received_at for ordering loads."""
+    return parse_checked(checked_lines(lines))
 
 
 def file_line_counts(lines: DataFrame) -> DataFrame:

@@ -97,18 +97,21 @@ def breakdown_overview(prices: DataFrame, companies: DataFrame, *, as_of=None, d
     documents and checks the decomposition.
     """
     enriched = ov.price_enriched(prices, companies, as_of=as_of, days=days)
-    highs = ov.symbol_high(enriched).select(
-        "symbol", "company_name", F.col("value").alias("thirty_day_high")
-    )
+    highs = ov.symbol_high(enriched).select("symbol", F.col("value").alias("thirty_day_high"))
     lows = ov.symbol_low(enriched).select("symbol", F.col("value").alias("thirty_day_low"))
-    totals = ov.symbol_volume_totals(enriched)
-    ranges = highs.join(lows, "symbol")
-    return ranges.join(totals, "symbol").select(
-        "symbol",
-        "company_name",
-        "thirty_day_low",
-        "thirty_day_high",
-        ov.average_volume().alias("thirty_day_average_volume"),
+    totals = ov.symbol_volume_totals(enriched).join(
+        enriched.select("symbol", "company_name").distinct(), "symbol"
+    )
+    return (
+        totals.join(highs, "symbol", "left")
+        .join(lows, "symbol", "left")
+        .select(
+            "symbol",
+            "company_name",
+            "thirty_day_low",
+            "thirty_day_high",
+            ov.average_volume().alias("thirty_day_average_volume"),
+        )
     )
 
 

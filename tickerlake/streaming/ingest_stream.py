@@ -19,7 +19,7 @@ from tickerlake.plans.ingest import ingest_lines
 from tickerlake.sources.ticker_files import (
     located_lines,
     number_located_lines,
-    qualified_path,
+    root_path,
     read_text_tree,
 )
 
@@ -42,7 +42,7 @@ def start_ticker_ingest(
     With available_now=True the query loads every file present and stops,
     which suits a scheduled job; otherwise it polls every `processing_time`.
     """
-    prefix = qualified_path(spark, watch_dir) + "/"
+    root = root_path(spark, watch_dir)
     reader = (
         spark.readStream.option("maxFilesPerTrigger", int(files_per_batch))
         .option("maxFileAge", "36500d")
@@ -50,7 +50,7 @@ def start_ticker_ingest(
     located = located_lines(read_text_tree(reader, watch_dir))
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = number_located_lines(batch, prefix, arrivals=arrivals)
+        lines = number_located_lines(batch, root, arrivals=arrivals)
         ingest_lines(lines, store_path, quarantine_path=quarantine_path, log_path=log_path, strip_cr=False)
 
     writer = (

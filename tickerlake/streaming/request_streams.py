@@ -1,20 +1,23 @@
 """Streaming jobs over the request log.
 
-The log is at-least-once: a request's row can be repeated at any later
-point.  Two patterns handle that here.
-
-* Exactly-once tables (clean log, answers): every micro-batch is reduced to
-  one row per request_id, minus the requests the output table already holds,
-  and appended.  The output table itself is the de-duplication state, so no
-  per-key state grows in the stream and a replayed micro-batch after a stop
-  appends nothing twice.  The table is partitioned by the UTC day of
-  requested_at; repeats carry the same requested_at, so each batch only
-  compares against the partitions of the days it contains.
+The log is at-least-once: a request's row can be repeated at any later point
+and in any order.
+
+* Exactly-once tables (clean log, answers): the stream is reduced to one row
+  per request_id by Spark's streaming de-duplication, whose state store keeps
+  every request_id seen, hash-partitioned across tasks, so a repeat is
+  recognised however late it comes and each micro-batch costs in proportion
+  to its own size.  The clean log goes to the file sink, whose commit log
+  makes the output exactly-once across stops; answers are computed per
+  micro-batch and written to that batch's own partition, which a replay
+  overwrites rather than duplicates.  For a long-lived log, run with the
+  RocksDB state store provider so the key set lives on local disk.
 
 * Hourly counts: an event-time aggregation with a watermark.  Rows logged more
   than an hour after the request are dropped first; the watermark then lets
   Spark drop a repeat of a request it has already counted, expire state, and
-  emit each hour once, when no on-time row can still change it.
+  emit each hour once, when no on-time row can still change it.  This assumes
+  the log arrives in the order it was written.
 """
 
 from __future__ import annotations
@@ -23,12 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickerlake.functions.dates import utc_day
 from tickerlake.operators.asof import request_overviews
 from tickerlake.schemas import REQUEST_COLUMNS, REQUEST_SCHEMA
-from tickerlake.session import path_exists
 
-DAY = "request_day"
+BATCH = "batch_id"
 
 
 def read_request_stream(spark: SparkSession, source_dir: str, *, files_per_batch: int = 1) -> DataFrame:
@@ -41,23 +42,7 @@ def read_request_stream(spark: SparkSession, source_dir: str, *, files_per_batch
     )
 
 
-def _new_requests(batch: DataFrame, output_path: str) -> DataFrame:
-    """One row per request_id of the batch that the output table does not hold yet."""
-    spark = batch.sparkSession
-    fresh = batch.dropDuplicates(["request_id"]).withColumn(DAY, utc_day(F.col("requested_at")))
-    if not path_exists(spark, output_path):
-        return fresh
-    days = [r[DAY] for r in fresh.select(DAY).distinct().collect()]
-    seen = spark.read.parquet(output_path).where(F.col(DAY).isin(days)).select("request_id")
-    return fresh.join(seen, "request_id", "left_anti")
-
-
-def _append(rows: DataFrame, output_path: str) -> None:
-    rows.write.mode("append").partitionBy(DAY).parquet(output_path)
-
-
-def _start(stream: DataFrame, handler, checkpoint_path: str, available_now: bool, processing_time: str):
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_path)
+def _trigger(writer, available_now: bool, processing_time: str):
     trigger = {"availableNow": True} if available_now else {"processingTime": processing_time}
     return writer.trigger(**trigger).start()
 
@@ -73,16 +58,15 @@ def start_request_dedup(
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
     """Keep a clean request table with exactly one row per request_id."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            _append(_new_requests(batch, output_path).select(*REQUEST_COLUMNS, DAY), output_path)
-        finally:
-            batch.unpersist()
-
     stream = read_request_stream(spark, source_dir, files_per_batch=files_per_batch)
-    return _start(stream, handle, checkpoint_path, available_now, processing_time)
+    clean = stream.dropDuplicates(["request_id"]).select(*REQUEST_COLUMNS)
+    writer = (
+        clean.writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", output_path)
+        .option("checkpointLocation", checkpoint_path)
+    )
+    return _trigger(writer, available_now, processing_time)
 
 
 def read_clean_requests(spark: SparkSession, output_path: str) -> DataFrame:
@@ -101,19 +85,20 @@ def start_request_overviews(
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
     """Answer each single-stock request once, against the (static) price store."""
+    stream = read_request_stream(spark, source_dir, files_per_batch=files_per_batch)
+    fresh = stream.where(F.col("symbol").isNotNull()).dropDuplicates(["request_id"])
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            fresh = _new_requests(batch.where(F.col("symbol").isNotNull()), output_path)
-            answers = request_overviews(fresh.drop(DAY), prices)
-            days = fresh.select("request_id", DAY)
-            _append(answers.join(days, "request_id"), output_path)
-        finally:
-            batch.unpersist()
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        answers = request_overviews(batch, prices).withColumn(BATCH, F.lit(int(batch_id)))
+        (
+            answers.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BATCH)
+            .parquet(output_path)
+        )
 
-    stream = read_request_stream(spark, source_dir, files_per_batch=files_per_batch)
-    return _start(stream, handle, checkpoint_path, available_now, processing_time)
+    writer = fresh.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint_path)
+    return _trigger(writer, available_now, processing_time)
 
 
 def read_request_answers(spark: SparkSession, output_path: str) -> DataFrame:
@@ -155,5 +140,4 @@ def start_request_counts(
         .option("path", output_path)
         .option("checkpointLocation", checkpoint_path)
     )
-    trigger = {"availableNow": True} if available_now else {"processingTime": processing_time}
-    return writer.trigger(**trigger).start()
+    return _trigger(writer, available_now, processing_time)
