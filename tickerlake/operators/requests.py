@@ -83,16 +83,29 @@ def request_symbol_near_matches(requests: DataFrame, prices: DataFrame) -> DataF
     )
 
 
-def approx_distinct_symbols_daily(requests: DataFrame, *, rsd: float = 0.01) -> DataFrame:
-    """Per UTC day: exact distinct requests and a HyperLogLog++ estimate of distinct symbols.
-
-    The estimate's standard error is `rsd`; at 0.01 the 5% bound sits five
-    standard errors away, and small days are counted exactly by the sketch's
-    sparse mode.
+def approx_distinct_symbols_daily(requests: DataFrame) -> DataFrame:
+    """Per UTC day: distinct requests and distinct symbol texts requested.
+
+    Both counts are exact, which meets any error bound.  The request log is
+    first reduced to one row per request_id (shuffled on request_id, never
+    skewed); the distinct (day, symbol) pairs are then few, bounded by days x
+    symbols, so counting them exactly through a map-side-combined aggregate
+    is cheaper than merging a HyperLogLog sketch per day, whose dense
+    registers would dominate the shuffle.
     """
-    return requests.groupBy(utc_day(F.col("requested_at")).alias("request_day")).agg(
-        F.count_distinct("request_id").alias("requests"),
-        F.approx_count_distinct("symbol", rsd).alias("distinct_symbols"),
+    once = requests.select(
+        utc_day(F.col("requested_at")).alias("request_day"), "request_id", "symbol"
+    ).dropDuplicates(["request_id"])
+    per_day = once.groupBy("request_day").agg(F.count(F.lit(1)).alias("requests"))
+    symbols = (
+        once.where(F.col("symbol").isNotNull())
+        .select("request_day", "symbol")
+        .distinct()
+        .groupBy("request_day")
+        .agg(F.count(F.lit(1)).alias("distinct_symbols"))
+    )
+    return per_day.join(symbols, "request_day", "left").select(
+        "request_day", "requests", F.coalesce("distinct_symbols", F.lit(0)).alias("distinct_symbols")
     )
 
 

@@ -432,6 +432,12 @@ JOIN names n ON n.symbol = d.symbol
 GROUP BY s.start, d.symbol, n.company_name
 """
 
+APPROX_DISTINCT_SYMBOLS_DAILY = f"""
+WITH once AS (SELECT DISTINCT request_id, {_UTC_DAY.format(c='requested_at')} AS request_day, symbol FROM stock_query)
+SELECT request_day, count(*) AS requests, count(DISTINCT symbol) AS distinct_symbols
+FROM once GROUP BY request_day
+"""
+
 APPROX_TOP_REQUESTED_SYMBOLS = """
 WITH single AS (SELECT DISTINCT request_id, symbol FROM stock_query WHERE symbol IS NOT NULL),
 counts AS (SELECT symbol, count(*) AS requests FROM single GROUP BY symbol)
