@@ -28,6 +28,16 @@ def _single_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def _anchors(requests: DataFrame) -> DataFrame:
+    """Distinct (symbol, start) pairs of single-stock requests.
+
+    Taken from the raw log: repeated rows carry the same pair, so no
+    de-duplication is needed first, and the distinct is combined map-side,
+    which collapses a hot symbol's requests before the shuffle.
+    """
+    return requests.where(F.col("symbol").isNotNull()).select("symbol", "start").distinct()
+
+
 def _anchored(prices: DataFrame, anchors: DataFrame, anchor_date) -> DataFrame:
     """Union anchors (symbol, start) at `anchor_date` with the price rows."""
     price_rows = prices.select(
@@ -80,8 +90,7 @@ def request_overviews(requests: DataFrame, prices: DataFrame) -> DataFrame:
     exactly the earlier rows of that year.
     """
     single = _single_requests(requests)
-    anchors = single.select("symbol", "start").distinct()
-    rows = _anchored(prices, anchors, F.col("start"))
+    rows = _anchored(prices, _anchors(requests), F.col("start"))
     window = (
         Window.partitionBy("symbol", F.year("recorded_date"))
         .orderBy(F.col("recorded_date"), F.col("is_anchor").desc())
@@ -96,8 +105,7 @@ def request_overviews(requests: DataFrame, prices: DataFrame) -> DataFrame:
 def request_overviews_trailing(requests: DataFrame, prices: DataFrame, *, days: int = DEFAULT_DAYS) -> DataFrame:
     """Per single-stock request: the overview of start < date <= start + days."""
     single = _single_requests(requests)
-    anchors = single.select("symbol", "start").distinct()
-    rows = _anchored(prices, anchors, F.date_add(F.col("start"), int(days)))
+    rows = _anchored(prices, _anchors(requests), F.date_add(F.col("start"), int(days)))
     window = (
         Window.partitionBy("symbol")
         .orderBy(F.unix_date("recorded_date"))
@@ -122,10 +130,14 @@ def all_stocks_overviews_for_starts(
     measured size allows.
     """
     starts = starts.select("start").where(F.col("start").isNotNull()).distinct()
-    first_start = starts.agg(F.min("start")).scalar()
-    last_start = starts.agg(F.max("start")).scalar()
+    # The two bounds are fetched once (one small aggregate over the starts) and
+    # then act as literals, so the scan below is cut at the last start.
+    bounds = starts.agg(F.min("start").alias("first"), F.max("start").alias("last")).first()
+    if bounds is None or bounds["first"] is None:
+        return _empty_all_stocks(starts.sparkSession)
+    first_start, last_start = F.lit(bounds["first"]), F.lit(bounds["last"])
     names = company_names(companies)
-    listed = prices.join(names.select("symbol"), "symbol", "left_semi")
+    listed = prices.where(F.col("recorded_date") < last_start).join(names.select("symbol"), "symbol", "left_semi")
     history = Window.partitionBy("symbol").orderBy("recorded_date")
     running_frame = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = listed.select(
@@ -138,8 +150,7 @@ def all_stocks_overviews_for_starts(
         F.lead("recorded_date").over(history).alias("next_date"),
     )
     valid_from = F.greatest(F.date_add("recorded_date", 1), first_start)
-    valid_to = F.coalesce(F.col("next_date"), last_start)
-    valid_to = F.least(valid_to, last_start)
+    valid_to = F.least(F.coalesce(F.col("next_date"), last_start), last_start)
     expanded = running.where(valid_from <= valid_to).select(
         "symbol",
         F.explode(F.sequence(valid_from, valid_to)).alias("start"),
@@ -162,6 +173,14 @@ def all_stocks_overviews_for_starts(
     )
 
 
+def _empty_all_stocks(spark) -> DataFrame:
+    return spark.createDataFrame(
+        [],
+        "start date, symbol string, company_name string, thirty_day_low double, "
+        "thirty_day_high double, thirty_day_average_volume int",
+    )
+
+
 def request_all_stocks_overviews(requests: DataFrame, prices: DataFrame, companies: DataFrame) -> DataFrame:
     """The all-stocks overview for each distinct start of logged all-stocks requests."""
     starts = requests.where(F.col("symbol").isNull()).select("start")
