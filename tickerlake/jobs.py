@@ -21,6 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlake.functions import parsing
 from tickerlake.functions.dates import DEFAULT_DAYS, as_date
 from tickerlake.operators import asof, dimension, history, overview, requests, ticker
 from tickerlake.plans import overviews
@@ -401,3 +402,134 @@ def price_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_ticker_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ticker.export_ticker_lines(prices_of(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- building blocks of the overviews
+
+
+def price_company_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every price row whose symbol exactly matches a company, with the company name."""
+    prices = prices_of(spark, tables_dir)
+    return prices.join(overview.company_names(companies_of(spark, tables_dir)), "symbol").select(
+        "symbol", "recorded_date", "company_name", "value", "share_volume"
+    )
+
+
+def high_low_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol, its highest and lowest enriched rows joined one to one."""
+    enriched = price_enriched(spark, tables_dir)
+    highs = overview.symbol_high(enriched).select(
+        "symbol",
+        "company_name",
+        F.col("value").alias("thirty_day_high"),
+        F.col("recorded_date").alias("high_date"),
+    )
+    lows = overview.symbol_low(enriched).select(
+        "symbol", F.col("value").alias("thirty_day_low"), F.col("recorded_date").alias("low_date")
+    )
+    return highs.join(lows, "symbol")
+
+
+def range_volume_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The high/low pairs joined one to one with the symbols' volume totals."""
+    totals = overview.symbol_volume_totals(price_enriched(spark, tables_dir))
+    return high_low_join(spark, tables_dir).join(totals, "symbol").select(
+        "symbol",
+        "company_name",
+        "thirty_day_low",
+        "thirty_day_high",
+        "total_volume",
+        "volume_rows",
+    )
+
+
+def overview_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five overview fields assembled from the joined parts."""
+    return range_volume_join(spark, tables_dir).select(
+        "symbol",
+        "company_name",
+        "thirty_day_low",
+        "thirty_day_high",
+        overview.average_volume().alias("thirty_day_average_volume"),
+    )
+
+
+def _single_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prices_of(spark, tables_dir).where(
+        (F.col("symbol") == F.lit(param_symbol(spark, tables_dir)))
+        & overview.single_stock_filter(
+            overview.PERIOD_BEFORE, param_as_of(spark, tables_dir), param_days(spark)
+        )
+    )
+
+
+def selection_high(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Highest price of the single-stock selection (no row when it is empty)."""
+    return _single_selection(spark, tables_dir).groupBy("symbol").agg(F.max("value").alias("high"))
+
+
+def selection_low(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest price of the single-stock selection (no row when it is empty)."""
+    return _single_selection(spark, tables_dir).groupBy("symbol").agg(F.min("value").alias("low"))
+
+
+def selection_volume_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact volume total and number of volumes of the single-stock selection."""
+    return _single_selection(spark, tables_dir).groupBy("symbol").agg(
+        F.coalesce(F.sum(F.col("share_volume").cast("long")), F.lit(0)).alias("total_volume"),
+        F.count("share_volume").alias("volume_rows"),
+    )
+
+
+def average_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol over its whole history: volume total, count and truncated average."""
+    return (
+        prices_of(spark, tables_dir)
+        .groupBy("symbol")
+        .agg(
+            F.sum(F.col("share_volume").cast("long")).alias("total_volume"),
+            F.count("share_volume").alias("volume_rows"),
+        )
+        .select("symbol", "total_volume", "volume_rows", overview.average_volume().alias("average_volume"))
+    )
+
+
+def lookback_start(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per request: the server-local request date and the look-back start it implies.
+
+    The service takes today's date in its own time zone (UTC-5) and goes back
+    `days` calendar days; logged_start is the start the log recorded.
+    """
+    return requests.request_lookback(requests_of(spark, tables_dir), days=param_days(spark))
+
+
+# ---------------------------------------------------------------- ticker field parsers
+
+
+def _fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ticker.ticker_split(ticker_lines_of(spark, tables_dir))
+
+
+def parse_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Field 2 of every line and its strict ISO date (null when not a real yyyy-MM-dd date)."""
+    text = parsing.field(F.col("fields"), 1)
+    return _fields(spark, tables_dir).select(
+        "file_name", "line_no", text.alias("date_text"), parsing.parse_date(text).alias("recorded_date")
+    )
+
+
+def parse_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields 3 to 6 of every line read as doubles (null when a field is not a decimal)."""
+    columns = [
+        parsing.parse_price(parsing.field(F.col("fields"), i)).alias(name)
+        for i, name in enumerate(["value", "previous_value", "value_change", "percent_change"], start=2)
+    ]
+    return _fields(spark, tables_dir).select("file_name", "line_no", *columns)
+
+
+def parse_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Field 7 of every line and its 32-bit integer (null when malformed or out of range)."""
+    text = parsing.field(F.col("fields"), 6)
+    return _fields(spark, tables_dir).select(
+        "file_name", "line_no", text.alias("volume_text"), parsing.parse_volume(text).alias("share_volume")
+    )

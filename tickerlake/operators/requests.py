@@ -133,3 +133,26 @@ def request_counts_by_hour(requests: DataFrame, *, lateness_seconds: int = 3600)
     return on_time.groupBy(
         utc_hour_start(F.col("requested_at")).alias("hour_start"), kind.alias("kind")
     ).agg(F.count_distinct("request_id").alias("requests"))
+
+
+SERVICE_UTC_OFFSET_HOURS = -5
+
+
+def request_lookback(requests: DataFrame, *, days: int = 30, utc_offset_hours: int = SERVICE_UTC_OFFSET_HOURS) -> DataFrame:
+    """Per request: the service's local date at request time and the start it implies.
+
+    The local date is taken from the instant shifted by the service's fixed
+    UTC offset, independent of the session time zone.
+    """
+    micros = F.unix_micros("requested_at") + F.lit(utc_offset_hours * 3_600_000_000)
+    local_day = F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
+    return (
+        requests.dropDuplicates(["request_id"])
+        .select(
+            "request_id",
+            "requested_at",
+            local_day.alias("as_of"),
+            F.date_sub(local_day, int(days)).alias("start"),
+            F.col("start").alias("logged_start"),
+        )
+    )

@@ -249,6 +249,73 @@ SELECT symbol, recorded_date, CAST(year(recorded_date) AS INTEGER) AS year,
 FROM daily_price_record
 """
 
+PRICE_COMPANY_JOIN = f"""
+WITH {_PARAMS}
+SELECT d.symbol, d.recorded_date, n.company_name, d.value, d.share_volume
+FROM daily_price_record d JOIN names n ON d.symbol = n.symbol
+"""
+
+HIGH_LOW_JOIN = f"""
+WITH h AS ({SYMBOL_HIGH}), l AS ({SYMBOL_LOW})
+SELECT h.symbol, h.company_name, h.value AS thirty_day_high, h.recorded_date AS high_date,
+       l.value AS thirty_day_low, l.recorded_date AS low_date
+FROM h JOIN l ON h.symbol = l.symbol
+"""
+
+RANGE_VOLUME_JOIN = f"""
+WITH r AS ({HIGH_LOW_JOIN}), t AS ({SYMBOL_VOLUME_TOTALS})
+SELECT r.symbol, r.company_name, r.thirty_day_low, r.thirty_day_high, t.total_volume, t.volume_rows
+FROM r JOIN t ON r.symbol = t.symbol
+"""
+
+OVERVIEW_PROJECTION = f"""
+WITH j AS ({RANGE_VOLUME_JOIN})
+SELECT symbol, company_name, thirty_day_low, thirty_day_high,
+       CASE WHEN volume_rows > 0 THEN CAST(total_volume // volume_rows AS INTEGER) END AS thirty_day_average_volume
+FROM j
+"""
+
+SELECTION_HIGH = f"""
+WITH {_PARAMS}
+SELECT d.symbol, max(d.value) AS high
+{_SINGLE_SELECTION}
+GROUP BY d.symbol
+"""
+
+SELECTION_LOW = f"""
+WITH {_PARAMS}
+SELECT d.symbol, min(d.value) AS low
+{_SINGLE_SELECTION}
+GROUP BY d.symbol
+"""
+
+SELECTION_VOLUME_TOTALS = f"""
+WITH {_PARAMS}
+SELECT d.symbol, CAST(coalesce(sum(CAST(d.share_volume AS BIGINT)), 0) AS BIGINT) AS total_volume,
+       count(d.share_volume) AS volume_rows
+{_SINGLE_SELECTION}
+GROUP BY d.symbol
+"""
+
+AVERAGE_VOLUME = f"""
+SELECT symbol, CAST(sum(CAST(share_volume AS BIGINT)) AS BIGINT) AS total_volume, count(share_volume) AS volume_rows,
+       {_AVG_VOL} AS average_volume
+FROM daily_price_record GROUP BY symbol
+"""
+
+LOOKBACK_START = """
+WITH once AS (SELECT DISTINCT request_id, requested_at, start FROM stock_query),
+local AS (
+  SELECT request_id, requested_at, start,
+         CAST(DATE '1970-01-01' + CAST(floor((epoch_us(requested_at) - 18000000000) / 86400000000) AS INTEGER) AS DATE)
+           AS as_of
+  FROM once
+)
+SELECT request_id, timezone('UTC', requested_at) AS requested_at, as_of, CAST(as_of - 30 AS DATE) AS start,
+       start AS logged_start
+FROM local
+"""
+
 # ---------------------------------------------------------------- history
 
 YEARLY_OVERVIEW = f"""
@@ -512,6 +579,30 @@ _LOADED = f"""{_PARSED}, rejected AS (
 
 TICKER_SPLIT = f"WITH {_CHECKED} SELECT file_name, line_no, fields FROM split"
 
+PARSE_DATE = f"""WITH {_CHECKED}
+SELECT file_name, line_no, fields[2] AS date_text,
+       CASE WHEN regexp_full_match(fields[2], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+            THEN CAST(try_strptime(fields[2], '%Y-%m-%d') AS DATE) END AS recorded_date
+FROM split
+"""
+
+
+def _price_or_null(i: int) -> str:
+    return f"CASE WHEN regexp_full_match(fields[{i}], '{_PRICE_TEXT}') THEN {_num(i)} END"
+
+
+PARSE_PRICES = f"""WITH {_CHECKED}
+SELECT file_name, line_no, {_price_or_null(3)} AS value, {_price_or_null(4)} AS previous_value,
+       {_price_or_null(5)} AS value_change, {_price_or_null(6)} AS percent_change
+FROM split
+"""
+
+PARSE_VOLUME = f"""WITH {_CHECKED}
+SELECT file_name, line_no, fields[7] AS volume_text,
+       CASE WHEN regexp_full_match(fields[7], '[+-]?[0-9]+') THEN TRY_CAST(fields[7] AS INTEGER) END AS share_volume
+FROM split
+"""
+
 TICKER_VALIDATE = f"WITH {_CHECKED} SELECT file_name, line_no, reason FROM checked WHERE reason IS NOT NULL"
 
 TICKER_PARSE = f"""WITH {_PARSED}
