@@ -28,6 +28,18 @@ _PRICE_SHAPE = r"^[ \t]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?
 _VOLUME_SHAPE = r"^[+-]?[0-9]+\z"
 
 
+def bind(value: Column, body) -> Column:
+    """Evaluate `value` once and pass it to `body` (a Column -> Column function).
+
+    Catalyst substitutes a projected expression into every later reference,
+    and a filter pushed below the projection gets no common-subexpression
+    elimination, so a line split referenced a dozen times would be split a
+    dozen times per row.  A higher-order function over a one-element array
+    binds the split to a lambda variable, evaluated once per row.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def strip_line_break(line: Column) -> Column:
     """Drop one carriage return at the very end of a line (CR-LF files)."""
     return F.regexp_replace(line, r"\r\z", "")
@@ -72,6 +84,14 @@ def parse_volume(text: Column) -> Column:
     return F.when(text.rlike(_VOLUME_SHAPE), text.try_cast("int"))
 
 
+def checked_fields(line: Column) -> Column:
+    """struct(fields, reason) of a line, with the split evaluated once."""
+    return bind(
+        split_fields(line),
+        lambda fields: F.struct(fields.alias("fields"), reject_reason(fields).alias("reason")),
+    )
+
+
 def reject_reason(fields: Column) -> Column:
     """Why a split line cannot be loaded, or null when it can.
 

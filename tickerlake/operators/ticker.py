@@ -12,7 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.functions.parsing import reject_reason, split_fields, strip_line_break, typed_price_columns
+from tickerlake.functions.parsing import (
+    bind,
+    checked_fields,
+    split_fields,
+    strip_line_break,
+    typed_price_columns,
+)
 from tickerlake.schemas import PRICE_COLUMNS, PRICE_KEY, PRICE_MEASURES
 
 
@@ -31,10 +37,15 @@ def checked_lines(lines: DataFrame, *, strip_cr: bool = True) -> DataFrame:
     already lost it, so pass strip_cr=False for them.
     """
     text = strip_line_break(F.col("line")) if strip_cr else F.col("line")
-    fields = split_fields(text)
+    checked = checked_fields(text)
     return lines.select(
-        "file_name", "line_no", "received_at", "line", fields.alias("fields")
-    ).withColumn("reason", reject_reason(F.col("fields")))
+        "file_name",
+        "line_no",
+        "received_at",
+        "line",
+        checked["fields"].alias("fields"),
+        checked["reason"].alias("reason"),
+    )
 
 
 def ticker_validate(lines: DataFrame) -> DataFrame:
@@ -48,8 +59,11 @@ def ticker_validate(lines: DataFrame) -> DataFrame:
 
 def parse_checked(checked: DataFrame) -> DataFrame:
     """Typed price rows of the valid lines of a checked_lines DataFrame."""
-    return checked.where(F.col("reason").isNull()).select(
-        "file_name", "line_no", "received_at", *typed_price_columns(F.col("fields"))
+    typed = bind(F.col("fields"), lambda fields: F.struct(*typed_price_columns(fields)))
+    return (
+        checked.where(F.col("reason").isNull())
+        .select("file_name", "line_no", "received_at", typed.alias("typed"))
+        .select("file_name", "line_no", "received_at", "typed.*")
     )
 
 
