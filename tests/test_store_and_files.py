@@ -55,13 +55,18 @@ def test_upsert_replaces_keys_and_is_idempotent(spark, scratch):
     assert after.columns[-3:] == ["year", "month", "day"]
 
 
-def test_untouched_years_keep_their_files(spark, scratch):
+def test_untouched_partitions_keep_their_files(spark, scratch):
     store = os.path.join(scratch, "store")
     load_price_table(parsed(spark, BASE), store)
-    old_year = os.path.join(store, "year=2016")
-    before = sorted(os.listdir(old_year))
+    untouched = [os.path.join(store, "year=2016", "month=12"), os.path.join(store, "year=2017", "month=6")]
+    load_more = parsed(spark, ["AAA|2017-06-01|99.0|12.5|86.5|692.0|9000"])
+    upsert_prices(load_more, store, scratch)
+    before = [sorted(os.listdir(p)) for p in untouched]
+    touched = os.path.join(store, "year=2017", "month=5")
+    touched_before = sorted(os.listdir(touched))
     upsert_prices(parsed(spark, BATCH), store, scratch)
-    assert sorted(os.listdir(old_year)) == before
+    assert [sorted(os.listdir(p)) for p in untouched] == before
+    assert sorted(os.listdir(touched)) != touched_before
 
 
 def test_duplicate_key_writes_nothing(spark, scratch):

@@ -1,15 +1,18 @@
 """The keyed price store as a year-partitioned Parquet table.
 
-Layout: one folder per year, rows sorted by (symbol, recorded_date) inside
-the files, so a symbol-and-year lookup touches one partition and reads few
-row groups, and a date cut-off prunes whole years.  Partitioning by symbol,
-as a keyed store would, makes many tiny files instead.
-
-Writes are single-writer.  An upsert rewrites only the years a batch
-touches: the merged years are first written to a staging folder, then
-swapped in with dynamic partition overwrite, which leaves every other year
-in place.  The swap is not atomic across years, but an upsert is idempotent,
-so a stopped load is repaired by running it again.
+Layout: one folder per year and, inside it, per month (year=2024/month=3/),
+with rows sorted by (symbol, recorded_date) inside the files.  A
+symbol-and-year lookup touches one year and reads few row groups, a date
+cut-off prunes whole years, and a daily load rewrites only the months it
+touches instead of whole years.  Partitioning by symbol, as a keyed store
+would, makes many tiny files instead.
+
+Writes are single-writer.  An upsert rewrites only the (year, month)
+partitions a batch touches: the merged partitions are first written to a
+staging folder, then swapped in with dynamic partition overwrite, which
+leaves every other partition in place.  The swap is not atomic across
+partitions, but an upsert is idempotent, so a stopped load is repaired by
+running it again.
 
 A keyed store with its own Spark connector (for example Cassandra) is used
 through `format` and `options` on reads and appends instead; its primary key
@@ -51,13 +54,24 @@ def _stored_schema() -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in PRICE_SCHEMA.fields)
 
 
-def _write_years(prices: DataFrame, path: str, *, dynamic: bool) -> None:
-    writer = (
-        prices.repartition("year")
-        .sortWithinPartitions(*PRICE_KEY)
-        .write.mode("overwrite")
-        .partitionBy("year")
-    )
+PARTITION_COLUMNS = ["year", "month"]
+
+
+def _write_years(prices: DataFrame, path: str, *, dynamic: bool, arrange: bool = True) -> None:
+    """Write (year, month) partitions of files sorted by (symbol, recorded_date).
+
+    Range partitioning on (year, month, symbol, recorded_date) gives every
+    task a contiguous, similarly sized slice of the key space, so a partition
+    is written by as many tasks as its size needs (never one task per year)
+    and each file covers a narrow symbol range, which keeps row-group
+    statistics selective for symbol lookups.  arrange=False writes rows in
+    the order they are read, for data that is already laid out.
+    """
+    if arrange:
+        prices = prices.repartitionByRange(*PARTITION_COLUMNS, *PRICE_KEY).sortWithinPartitions(
+            *PARTITION_COLUMNS, *PRICE_KEY
+        )
+    writer = prices.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
@@ -92,18 +106,22 @@ def load_price_table(prices: DataFrame, path: str) -> DataFrame:
 def upsert_prices(updates: DataFrame, path: str, staging_root: str) -> list[int]:
     """Replace or insert `updates` (one row per key) into the store at `path`.
 
-    Only the years present in the batch are read, merged and rewritten.
-    Returns the years rewritten.  `staging_root` must be on storage every
-    executor can reach; the staging folder created under it is removed
-    afterwards.
+    Only the (year, month) partitions present in the batch are read, merged
+    and rewritten.  Returns the years touched.  `staging_root` must be on
+    storage every executor can reach; the staging folder created under it is
+    removed afterwards.
     """
     spark = updates.sparkSession
     updates = with_date_parts(updates)
-    years = sorted(r["year"] for r in updates.select("year").distinct().collect())
-    if not years:
+    touched = [(r["year"], r["month"]) for r in updates.select(*PARTITION_COLUMNS).distinct().collect()]
+    if not touched:
         return []
+    years = sorted({year for year, _ in touched})
     if path_exists(spark, path):
-        current = read_price_store(spark, path).where(F.col("year").isin(years))
+        in_batch = F.lit(False)
+        for year, month in touched:
+            in_batch = in_batch | ((F.col("year") == year) & (F.col("month") == month))
+        current = read_price_store(spark, path).where(F.col("year").isin(years) & in_batch)
         kept = current.join(updates.select(*PRICE_KEY), PRICE_KEY, "left_anti")
         merged = kept.unionByName(updates)
     else:
@@ -111,7 +129,7 @@ def upsert_prices(updates: DataFrame, path: str, staging_root: str) -> list[int]
     staging = f"{staging_root.rstrip('/')}/upsert-{uuid.uuid4().hex}"
     _write_years(merged.select(*PRICE_COLUMNS), staging, dynamic=False)
     try:
-        _write_years(read_price_store(spark, staging), path, dynamic=True)
+        _write_years(read_price_store(spark, staging), path, dynamic=True, arrange=False)
     finally:
         remove_own_path(spark, staging)
     return years
