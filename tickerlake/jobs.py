@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.functions import parsing
-from tickerlake.functions.dates import DEFAULT_DAYS, as_date
+from tickerlake.functions.dates import DEFAULT_DAYS, as_date, date_part_columns
 from tickerlake.operators import asof, dimension, history, overview, requests, ticker
 from tickerlake.plans import overviews
 from tickerlake.session import new_work_dir
@@ -243,11 +243,7 @@ def volume_overflow_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def date_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prices_of(spark, tables_dir).select(
-        "symbol",
-        "recorded_date",
-        F.year("recorded_date").alias("year"),
-        F.month("recorded_date").alias("month"),
-        F.dayofmonth("recorded_date").alias("day"),
+        "symbol", "recorded_date", *date_part_columns(F.col("recorded_date"))
     )
 
 

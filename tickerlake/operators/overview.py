@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.functions.dates import DEFAULT_DAYS, as_date, lookback_start
-from tickerlake.schemas import OVERVIEW_COLUMNS
 
 PERIOD_BEFORE = "before"
 PERIOD_TRAILING = "trailing"
@@ -207,6 +206,3 @@ def price_enriched(prices: DataFrame, companies: DataFrame, *, as_of=None, days:
         "symbol", "recorded_date", "company_name", "value", "share_volume"
     )
 
-
-def overview_schema_order(df: DataFrame) -> DataFrame:
-    return df.select(*OVERVIEW_COLUMNS)

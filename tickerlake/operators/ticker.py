@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.functions.formatting import price_text
 from tickerlake.functions.parsing import (
     bind,
     checked_fields,
@@ -218,12 +219,8 @@ def export_ticker_lines(prices: DataFrame) -> DataFrame:
     parts = [
         F.col("symbol"),
         F.date_format("recorded_date", "yyyy-MM-dd"),
-        *[F.col(m).cast("string") for m in PRICE_MEASURES[:4]],
+        *[price_text(F.col(m)) for m in PRICE_MEASURES[:4]],
         F.col("share_volume").cast("string"),
     ]
     return complete.select("symbol", "recorded_date", F.concat_ws("|", *parts).alias("line"))
 
-
-def write_ticker_files(lines: DataFrame, path: str, *, mode: str = "overwrite") -> None:
-    """Write exported lines as text files, one line per row."""
-    lines.select("line").write.mode(mode).text(path)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.operators import ticker as tk
 from tickerlake.session import checkpoint_root, path_exists
-from tickerlake.sources.price_store import read_price_store, upsert_prices
+from tickerlake.sources.price_store import upsert_prices
 from tickerlake.sources.ticker_files import scan_ticker_files
 
 
@@ -100,6 +100,3 @@ def ingest_ticker_files(
         lines, store_path, quarantine_path=quarantine_path, log_path=log_path, strip_cr=False, mode=mode
     )
 
-
-def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    return read_price_store(spark, store_path)

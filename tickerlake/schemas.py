@@ -37,7 +37,6 @@ COMPANY_SCHEMA = T.StructType(
         T.StructField("address", T.StringType()),
     ]
 )
-COMPANY_COLUMNS = [f.name for f in COMPANY_SCHEMA.fields]
 
 TICKER_LINE_SCHEMA = T.StructType(
     [

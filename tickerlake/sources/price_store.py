@@ -26,6 +26,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlake.functions.dates import date_part_columns
 from tickerlake.schemas import PRICE_COLUMNS, PRICE_KEY, PRICE_SCHEMA
 from tickerlake.session import path_exists, remove_own_path
 from tickerlake.sources.tables import conform
@@ -37,12 +38,8 @@ class DuplicateKeyError(ValueError):
 
 def with_date_parts(prices: DataFrame) -> DataFrame:
     """Recompute year, month and day from recorded_date, keep everything else."""
-    return conform(
-        prices.withColumn("year", F.year("recorded_date"))
-        .withColumn("month", F.month("recorded_date"))
-        .withColumn("day", F.dayofmonth("recorded_date")),
-        PRICE_SCHEMA,
-    )
+    parts = date_part_columns(F.col("recorded_date"))
+    return conform(prices.drop("year", "month", "day").select("*", *parts), PRICE_SCHEMA)
 
 
 def read_price_store(spark: SparkSession, path: str) -> DataFrame:
