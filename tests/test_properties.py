@@ -117,6 +117,8 @@ def test_request_overviews_match_definition(spark, rows, starts):
     requests += requests[:2]
     log = spark.createDataFrame(requests, REQUEST_SCHEMA)
     got = {r["request_id"]: tuple(r)[2:] for r in asof.request_overviews(log, prices).collect()}
+    pruned = {r["request_id"]: tuple(r)[2:] for r in asof.request_overviews(log, prices, prune_prices=True).collect()}
+    assert pruned == got
     got_trailing = {r["request_id"]: tuple(r)[2:] for r in asof.request_overviews_trailing(log, prices).collect()}
     assert len(got) == len(starts) and len(got_trailing) == len(starts)
     for request_id, _, _, symbol, start in requests:

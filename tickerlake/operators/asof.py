@@ -38,8 +38,21 @@ def _anchors(requests: DataFrame) -> DataFrame:
     return requests.where(F.col("symbol").isNotNull()).select("symbol", "start").distinct()
 
 
-def _anchored(prices: DataFrame, anchors: DataFrame, anchor_date) -> DataFrame:
-    """Union anchors (symbol, start) at `anchor_date` with the price rows."""
+def _anchored(prices: DataFrame, anchors: DataFrame, anchor_date, *, by_year: bool, prune: bool) -> DataFrame:
+    """Union anchors (symbol, start) at `anchor_date` with the price rows they need.
+
+    With prune=True, prices are first cut to the anchors' symbols (and years,
+    for the year-to-start period) by a semi-join against that small distinct
+    set, so a micro-batch of a few requests does not window the whole store;
+    on a year-partitioned store the year key also lets Spark prune
+    partitions.  Over a whole log nearly every symbol and year is needed, and
+    the cut would only cost another pass over the log.
+    """
+    if prune and by_year:
+        needed = anchors.select("symbol", F.year("start").alias("year")).distinct()
+        prices = prices.join(needed, ["symbol", "year"], "left_semi")
+    elif prune:
+        prices = prices.join(anchors.select("symbol").distinct(), "symbol", "left_semi")
     price_rows = prices.select(
         "symbol",
         "recorded_date",
@@ -82,7 +95,7 @@ def _answers(rows: DataFrame, window: Window) -> DataFrame:
     )
 
 
-def request_overviews(requests: DataFrame, prices: DataFrame) -> DataFrame:
+def request_overviews(requests: DataFrame, prices: DataFrame, *, prune_prices: bool = False) -> DataFrame:
     """Per single-stock request: the year-to-start overview of its exact symbol.
 
     The selection is 1 January of start's year up to the day before start.
@@ -90,7 +103,7 @@ def request_overviews(requests: DataFrame, prices: DataFrame) -> DataFrame:
     exactly the earlier rows of that year.
     """
     single = _single_requests(requests)
-    rows = _anchored(prices, _anchors(requests), F.col("start"))
+    rows = _anchored(prices, _anchors(requests), F.col("start"), by_year=True, prune=prune_prices)
     window = (
         Window.partitionBy("symbol", F.year("recorded_date"))
         .orderBy(F.col("recorded_date"), F.col("is_anchor").desc())
@@ -102,10 +115,14 @@ def request_overviews(requests: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def request_overviews_trailing(requests: DataFrame, prices: DataFrame, *, days: int = DEFAULT_DAYS) -> DataFrame:
+def request_overviews_trailing(
+    requests: DataFrame, prices: DataFrame, *, days: int = DEFAULT_DAYS, prune_prices: bool = False
+) -> DataFrame:
     """Per single-stock request: the overview of start < date <= start + days."""
     single = _single_requests(requests)
-    rows = _anchored(prices, _anchors(requests), F.date_add(F.col("start"), int(days)))
+    rows = _anchored(
+        prices, _anchors(requests), F.date_add(F.col("start"), int(days)), by_year=False, prune=prune_prices
+    )
     window = (
         Window.partitionBy("symbol")
         .orderBy(F.unix_date("recorded_date"))

@@ -89,7 +89,7 @@ def start_request_overviews(
     fresh = stream.where(F.col("symbol").isNotNull()).dropDuplicates(["request_id"])
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        answers = request_overviews(batch, prices).withColumn(BATCH, F.lit(int(batch_id)))
+        answers = request_overviews(batch, prices, prune_prices=True).withColumn(BATCH, F.lit(int(batch_id)))
         (
             answers.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
