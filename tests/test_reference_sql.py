@@ -14,6 +14,7 @@ JOBS = sorted(
     name
     for name, fn in inspect.getmembers(jobs, inspect.isfunction)
     if fn.__module__ == "tickerlake.jobs"
+    and not name.startswith("_")
     and list(inspect.signature(fn).parameters) == ["spark", "tables_dir"]
     and hasattr(reference_sql, name.upper())
 )
