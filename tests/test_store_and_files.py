@@ -42,7 +42,7 @@ def snapshot(df):
 def test_upsert_replaces_keys_and_is_idempotent(spark, scratch):
     store = os.path.join(scratch, "store")
     load_price_table(parsed(spark, BASE), store)
-    years = upsert_prices(parsed(spark, BATCH), store, scratch)
+    years = upsert_prices(parsed(spark, BATCH), store)
     assert years == [2017]
     after = read_price_store(spark, store)
     values = {(r["symbol"], r["recorded_date"].isoformat()): r["value"] for r in after.collect()}
@@ -50,7 +50,7 @@ def test_upsert_replaces_keys_and_is_idempotent(spark, scratch):
     assert values[("AAA", "2017-05-31")] == 13.0 and values[("AAA", "2017-05-29")] == 8.5
     assert values[("AAA", "2016-12-30")] == 50.0
     first = snapshot(after)
-    upsert_prices(parsed(spark, BATCH), store, scratch)
+    upsert_prices(parsed(spark, BATCH), store)
     assert snapshot(read_price_store(spark, store)) == first
     assert after.columns[-3:] == ["year", "month", "day"]
 
@@ -60,11 +60,11 @@ def test_untouched_partitions_keep_their_files(spark, scratch):
     load_price_table(parsed(spark, BASE), store)
     untouched = [os.path.join(store, "year=2016", "month=12"), os.path.join(store, "year=2017", "month=6")]
     load_more = parsed(spark, ["AAA|2017-06-01|99.0|12.5|86.5|692.0|9000"])
-    upsert_prices(load_more, store, scratch)
+    upsert_prices(load_more, store)
     before = [sorted(os.listdir(p)) for p in untouched]
     touched = os.path.join(store, "year=2017", "month=5")
     touched_before = sorted(os.listdir(touched))
-    upsert_prices(parsed(spark, BATCH), store, scratch)
+    upsert_prices(parsed(spark, BATCH), store)
     assert [sorted(os.listdir(p)) for p in untouched] == before
     assert sorted(os.listdir(touched)) != touched_before
 

@@ -60,7 +60,7 @@ def ingest_lines(
     ones.  Rows apply in file arrival order (received_at, then file_name);
     within one file the greatest row per key wins.
     """
-    spark = lines.sparkSession
+    checkpoint_root(lines.sparkSession)
     checked = tk.checked_lines(lines, strip_cr=strip_cr).checkpoint(eager=True)
     audit = tk.file_audit(checked).checkpoint(eager=True)
     counts = audit.agg(
@@ -76,7 +76,7 @@ def ingest_lines(
         rows = tk.parse_checked(checked)
     else:
         raise ValueError(f"unknown mode {mode!r}; use 'strict' or 'lenient'")
-    years = upsert_prices(tk.winning_rows(rows), store_path, checkpoint_root(spark))
+    years = upsert_prices(tk.winning_rows(rows), store_path)
     return IngestReport(int(counts["lines"]), int(counts["accepted"]), int(counts["rejected"]), years)
 
 

@@ -8,11 +8,11 @@ touches instead of whole years.  Partitioning by symbol, as a keyed store
 would, makes many tiny files instead.
 
 Writes are single-writer.  An upsert rewrites only the (year, month)
-partitions a batch touches: the merged partitions are first written to a
-staging folder, then swapped in with dynamic partition overwrite, which
-leaves every other partition in place.  The swap is not atomic across
-partitions, but an upsert is idempotent, so a stopped load is repaired by
-running it again.
+partitions a batch touches, with dynamic partition overwrite: tasks read the
+old files and write the merged rows under a staging folder inside the store,
+and only the job commit swaps the touched partitions in, leaving every other
+partition in place.  The swap is not atomic across partitions, but an upsert
+is idempotent, so a stopped load is repaired by running it again.
 
 A keyed store with its own Spark connector (for example Cassandra) is used
 through `format` and `options` on reads and appends instead; its primary key
@@ -21,14 +21,12 @@ gives the replace-on-write upsert directly.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.functions.dates import date_part_columns
 from tickerlake.schemas import PRICE_COLUMNS, PRICE_KEY, PRICE_SCHEMA
-from tickerlake.session import path_exists, remove_own_path
+from tickerlake.session import path_exists
 from tickerlake.sources.tables import conform
 
 
@@ -54,21 +52,19 @@ def _stored_schema() -> str:
 PARTITION_COLUMNS = ["year", "month"]
 
 
-def _write_years(prices: DataFrame, path: str, *, dynamic: bool, arrange: bool = True) -> None:
+def _write_years(prices: DataFrame, path: str, *, dynamic: bool) -> None:
     """Write (year, month) partitions of files sorted by (symbol, recorded_date).
 
     Range partitioning on (year, month, symbol, recorded_date) gives every
     task a contiguous, similarly sized slice of the key space, so a partition
     is written by as many tasks as its size needs (never one task per year)
     and each file covers a narrow symbol range, which keeps row-group
-    statistics selective for symbol lookups.  arrange=False writes rows in
-    the order they are read, for data that is already laid out.
+    statistics selective for symbol lookups.
     """
-    if arrange:
-        prices = prices.repartitionByRange(*PARTITION_COLUMNS, *PRICE_KEY).sortWithinPartitions(
-            *PARTITION_COLUMNS, *PRICE_KEY
-        )
-    writer = prices.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS)
+    arranged = prices.repartitionByRange(*PARTITION_COLUMNS, *PRICE_KEY).sortWithinPartitions(
+        *PARTITION_COLUMNS, *PRICE_KEY
+    )
+    writer = arranged.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
@@ -100,13 +96,11 @@ def load_price_table(prices: DataFrame, path: str) -> DataFrame:
     return read_price_store(prices.sparkSession, path)
 
 
-def upsert_prices(updates: DataFrame, path: str, staging_root: str) -> list[int]:
+def upsert_prices(updates: DataFrame, path: str) -> list[int]:
     """Replace or insert `updates` (one row per key) into the store at `path`.
 
     Only the (year, month) partitions present in the batch are read, merged
-    and rewritten.  Returns the years touched.  `staging_root` must be on
-    storage every executor can reach; the staging folder created under it is
-    removed afterwards.
+    and rewritten.  Returns the years touched.
     """
     spark = updates.sparkSession
     updates = with_date_parts(updates)
@@ -123,10 +117,5 @@ def upsert_prices(updates: DataFrame, path: str, staging_root: str) -> list[int]
         merged = kept.unionByName(updates)
     else:
         merged = updates
-    staging = f"{staging_root.rstrip('/')}/upsert-{uuid.uuid4().hex}"
-    _write_years(merged.select(*PRICE_COLUMNS), staging, dynamic=False)
-    try:
-        _write_years(read_price_store(spark, staging), path, dynamic=True, arrange=False)
-    finally:
-        remove_own_path(spark, staging)
+    _write_years(merged.select(*PRICE_COLUMNS), path, dynamic=True)
     return years
