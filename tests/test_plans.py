@@ -61,3 +61,14 @@ def test_no_python_udf_in_plan(spark, tables, name):
 def test_partial_aggregation_before_shuffle(spark, tables):
     text = plan(jobs.request_symbol_counts(spark, tables))
     assert text.count("HashAggregate") >= 2
+
+
+def test_year_predicate_prunes_store_partitions(spark, tables, scratch):
+    from tickerlake.plans.overviews import single_stock_overview
+    from tickerlake.sources.price_store import load_price_table, read_price_store
+
+    store = f"{scratch}/store"
+    load_price_table(jobs.prices_of(spark, tables), store)
+    df = single_stock_overview(read_price_store(spark, store), "QZV", as_of="2024-12-31")
+    scan = next(line for line in plan(df).splitlines() if "Scan" in line and "store" in line)
+    assert "PartitionFilters: [" in scan and "(year#" in scan.split("PartitionFilters: [")[1].split("]")[0]

@@ -4,10 +4,10 @@
     -> quarantine rejected files -> log per-file counts -> upsert accepted rows
 
 Nothing reaches the store until every line has been checked: the checked
-batch is materialised once (a reliable checkpoint on shared storage) and the
-quarantine, the log and the upsert all read that copy, so the files are
-parsed once and a lost executor recomputes from the checkpoint, not from the
-text.  Each step is idempotent: quarantine and log rows are appended only for
+batch is written once as a table in a fresh folder under the shared
+checkpoint folder, and the quarantine, the log and the upsert all read that
+copy, so the files are parsed once and a lost executor recomputes from the
+written table, not from the text.  The folder is removed when the load ends.  Each step is idempotent: quarantine and log rows are appended only for
 files not already recorded there, and the upsert replaces keys, so a stopped
 or repeated load can be rerun to the same store.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.operators import ticker as tk
-from tickerlake.session import checkpoint_root, path_exists
+from tickerlake.session import new_work_dir, path_exists, remove_own_path
 from tickerlake.sources.price_store import upsert_prices
 from tickerlake.sources.ticker_files import scan_ticker_files
 
@@ -60,9 +60,22 @@ def ingest_lines(
     ones.  Rows apply in file arrival order (received_at, then file_name);
     within one file the greatest row per key wins.
     """
-    checkpoint_root(lines.sparkSession)
-    checked = tk.checked_lines(lines, strip_cr=strip_cr).checkpoint(eager=True)
-    audit = tk.file_audit(checked).checkpoint(eager=True)
+    if mode not in ("strict", "lenient"):
+        raise ValueError(f"unknown mode {mode!r}; use 'strict' or 'lenient'")
+    spark = lines.sparkSession
+    work = new_work_dir(spark, "ingest")
+    try:
+        return _ingest_checked(lines, store_path, work, quarantine_path, log_path, strip_cr, mode)
+    finally:
+        remove_own_path(spark, work)
+
+
+def _ingest_checked(lines, store_path, work, quarantine_path, log_path, strip_cr, mode) -> IngestReport:
+    spark = lines.sparkSession
+    tk.checked_lines(lines, strip_cr=strip_cr).write.parquet(f"{work}/checked")
+    checked = spark.read.parquet(f"{work}/checked")
+    tk.file_audit(checked).write.parquet(f"{work}/audit")
+    audit = spark.read.parquet(f"{work}/audit")
     counts = audit.agg(
         F.coalesce(F.sum("line_count"), F.lit(0)).alias("lines"),
         F.count_if("accepted").alias("accepted"),
@@ -70,12 +83,7 @@ def ingest_lines(
     ).first()
     _append_new_files(tk.quarantined_lines(checked), quarantine_path)
     _append_new_files(audit.withColumn("mode", F.lit(mode)), log_path)
-    if mode == "strict":
-        rows = tk.accepted_rows(checked)
-    elif mode == "lenient":
-        rows = tk.parse_checked(checked)
-    else:
-        raise ValueError(f"unknown mode {mode!r}; use 'strict' or 'lenient'")
+    rows = tk.accepted_rows(checked) if mode == "strict" else tk.parse_checked(checked)
     years = upsert_prices(tk.winning_rows(rows), store_path)
     return IngestReport(int(counts["lines"]), int(counts["accepted"]), int(counts["rejected"]), years)
 
