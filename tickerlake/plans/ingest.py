@@ -52,6 +52,8 @@ def ingest_lines(
     log_path: str,
     strip_cr: bool = True,
     mode: str = "strict",
+    store_format: str = "parquet",
+    store_options: dict[str, str] | None = None,
 ) -> IngestReport:
     """Check, quarantine, log and upsert a batch of ticker lines.
 
@@ -65,12 +67,13 @@ def ingest_lines(
     spark = lines.sparkSession
     work = new_work_dir(spark, "ingest")
     try:
-        return _ingest_checked(lines, store_path, work, quarantine_path, log_path, strip_cr, mode)
+        store = (store_path, store_format, store_options)
+        return _ingest_checked(lines, store, work, quarantine_path, log_path, strip_cr, mode)
     finally:
         remove_own_path(spark, work)
 
 
-def _ingest_checked(lines, store_path, work, quarantine_path, log_path, strip_cr, mode) -> IngestReport:
+def _ingest_checked(lines, store, work, quarantine_path, log_path, strip_cr, mode) -> IngestReport:
     spark = lines.sparkSession
     tk.checked_lines(lines, strip_cr=strip_cr).write.parquet(f"{work}/checked")
     checked = spark.read.parquet(f"{work}/checked")
@@ -84,7 +87,8 @@ def _ingest_checked(lines, store_path, work, quarantine_path, log_path, strip_cr
     _append_new_files(tk.quarantined_lines(checked), quarantine_path)
     _append_new_files(audit.withColumn("mode", F.lit(mode)), log_path)
     rows = tk.accepted_rows(checked) if mode == "strict" else tk.parse_checked(checked)
-    years = upsert_prices(tk.winning_rows(rows), store_path)
+    store_path, store_format, store_options = store
+    years = upsert_prices(tk.winning_rows(rows), store_path, format=store_format, options=store_options)
     return IngestReport(int(counts["lines"]), int(counts["accepted"]), int(counts["rejected"]), years)
 
 

@@ -40,9 +40,9 @@ def with_date_parts(prices: DataFrame) -> DataFrame:
     return conform(prices.drop("year", "month", "day").select("*", *parts), PRICE_SCHEMA)
 
 
-def read_price_store(spark: SparkSession, path: str) -> DataFrame:
-    """The store in its declared column order (the partition column reads back last)."""
-    return conform(spark.read.schema(_stored_schema()).parquet(path), PRICE_SCHEMA)
+def read_price_store(spark: SparkSession, path: str, *, format: str = "parquet") -> DataFrame:
+    """The store in its declared column order (partition columns read back last)."""
+    return conform(spark.read.schema(_stored_schema()).format(format).load(path), PRICE_SCHEMA)
 
 
 def _stored_schema() -> str:
@@ -52,7 +52,7 @@ def _stored_schema() -> str:
 PARTITION_COLUMNS = ["year", "month"]
 
 
-def _write_years(prices: DataFrame, path: str, *, dynamic: bool) -> None:
+def _write_years(prices: DataFrame, path: str, *, dynamic: bool, format: str = "parquet") -> None:
     """Write (year, month) partitions of files sorted by (symbol, recorded_date).
 
     Range partitioning on (year, month, symbol, recorded_date) gives every
@@ -67,7 +67,7 @@ def _write_years(prices: DataFrame, path: str, *, dynamic: bool) -> None:
     writer = arranged.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    writer.format(format).save(path)
 
 
 def key_violations(prices: DataFrame) -> DataFrame:
@@ -96,14 +96,25 @@ def load_price_table(prices: DataFrame, path: str) -> DataFrame:
     return read_price_store(prices.sparkSession, path)
 
 
-def upsert_prices(updates: DataFrame, path: str) -> list[int]:
+FILE_FORMATS = ("parquet", "orc")
+
+
+def upsert_prices(
+    updates: DataFrame, path: str | None, *, format: str = "parquet", options: dict[str, str] | None = None
+) -> list[int]:
     """Replace or insert `updates` (one row per key) into the store at `path`.
 
-    Only the (year, month) partitions present in the batch are read, merged
-    and rewritten.  Returns the years touched.
+    For a file store, only the (year, month) partitions present in the batch
+    are read, merged and rewritten.  For a keyed store reached through its own
+    Spark connector (any other `format`), the rows are appended and the
+    store's primary key replaces existing rows.  Returns the years touched.
     """
     spark = updates.sparkSession
     updates = with_date_parts(updates)
+    if format not in FILE_FORMATS:
+        writer = updates.select(*PRICE_COLUMNS).write.format(format).options(**(options or {})).mode("append")
+        writer.save(path) if path else writer.save()
+        return sorted(r["year"] for r in updates.select("year").distinct().collect())
     touched = [(r["year"], r["month"]) for r in updates.select(*PARTITION_COLUMNS).distinct().collect()]
     if not touched:
         return []
@@ -112,10 +123,10 @@ def upsert_prices(updates: DataFrame, path: str) -> list[int]:
         in_batch = F.lit(False)
         for year, month in touched:
             in_batch = in_batch | ((F.col("year") == year) & (F.col("month") == month))
-        current = read_price_store(spark, path).where(F.col("year").isin(years) & in_batch)
+        current = read_price_store(spark, path, format=format).where(F.col("year").isin(years) & in_batch)
         kept = current.join(updates.select(*PRICE_KEY), PRICE_KEY, "left_anti")
         merged = kept.unionByName(updates)
     else:
         merged = updates
-    _write_years(merged.select(*PRICE_COLUMNS), path, dynamic=True)
+    _write_years(merged.select(*PRICE_COLUMNS), path, dynamic=True, format=format)
     return years
