@@ -394,6 +394,17 @@ SELECT symbol, recorded_date, 'previous' FROM t
 WHERE NOT missing AND preceding IS NOT NULL AND preceding <> previous_value
 """
 
+APPROX_VOLUME_QUANTILES = """
+WITH v AS (
+  SELECT symbol, list_sort(list(share_volume)) AS vols, count(*) AS n
+  FROM daily_price_record WHERE share_volume IS NOT NULL GROUP BY symbol
+)
+SELECT symbol, n AS volume_rows,
+       vols[CAST(ceil(0.5 * n) AS BIGINT)] AS median_volume,
+       vols[CAST(ceil(0.9 * n) AS BIGINT)] AS p90_volume
+FROM v
+"""
+
 # ---------------------------------------------------------------- dimension
 
 PRICES_WITHOUT_COMPANY = """
