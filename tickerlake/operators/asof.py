@@ -24,7 +24,7 @@ def _single_requests(requests: DataFrame) -> DataFrame:
     return (
         requests.where(F.col("symbol").isNotNull())
         .select("request_id", "symbol", "start")
-        .dropDuplicates(["request_id"])
+        .distinct()
     )
 
 

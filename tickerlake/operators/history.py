@@ -76,17 +76,22 @@ def market_daily_summary(prices: DataFrame) -> DataFrame:
 def latest_price_as_of(prices: DataFrame, *, as_of=None) -> DataFrame:
     """Each symbol's most recent non-null price on or before `as_of`.
 
-    A max over a (date, payload) struct picks the latest row in one two-phase
-    aggregate; dates are unique per symbol, so the pick is deterministic.
+    A hash aggregate finds each symbol's latest date (map-side combined); a
+    semi-join on (symbol, date) against that one-row-per-symbol result then
+    picks the rows.  Dates are unique per symbol, so the pick is exact and no
+    aggregate has to sort rows.
     """
     as_of = as_date(as_of)
-    latest = F.max(F.struct("recorded_date", "value", "previous_value", "share_volume"))
-    return (
-        prices.where((F.col("recorded_date") <= F.lit(as_of)) & F.col("value").isNotNull())
-        .groupBy("symbol")
-        .agg(latest.alias("latest"))
-        .select("symbol", "latest.*")
+    eligible = prices.where((F.col("recorded_date") <= F.lit(as_of)) & F.col("value").isNotNull())
+    latest = eligible.groupBy(F.col("symbol").alias("latest_symbol")).agg(
+        F.max("recorded_date").alias("latest_date")
+    )
+    picked = eligible.join(
+        latest,
+        (F.col("symbol") == F.col("latest_symbol")) & (F.col("recorded_date") == F.col("latest_date")),
+        "left_semi",
     )
+    return picked.select("symbol", "recorded_date", "value", "previous_value", "share_volume")
 
 
 def symbol_coverage(prices: DataFrame) -> DataFrame:

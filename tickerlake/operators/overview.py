@@ -159,21 +159,33 @@ def _extreme_row(enriched: DataFrame, *, highest: bool) -> DataFrame:
 
     Ties on value go to the greater volume for the high and the smaller one for
     the low (a null volume ranks below every number), then to the earliest day.
-    The ranking key and payload travel as one struct through a plain max/min,
-    which Spark aggregates partially on the map side.
+
+    A max over a struct holding strings can only be aggregated by sorting every
+    row, so the pick runs in two hash-based steps instead: a map-side-combined
+    min/max of the value per symbol, then a join back on (symbol, value) that
+    keeps only the tied rows (the per-symbol side is one row per symbol, and
+    Spark broadcasts it when its measured size allows).  Only those few
+    candidates reach the struct tie-break.
     """
+    valued = enriched.where(F.col("value").isNotNull())
+    extreme = F.max("value") if highest else F.min("value")
+    best_value = valued.groupBy(F.col("symbol").alias("best_symbol")).agg(extreme.alias("best_value"))
+    candidates = valued.join(
+        best_value,
+        (F.col("symbol") == F.col("best_symbol")) & (F.col("value") == F.col("best_value")),
+        "left_semi",
+    )
     volume_known = F.col("share_volume").isNotNull()
     volume = F.coalesce(F.col("share_volume"), F.lit(0))
     day = F.unix_date(F.col("recorded_date"))
     payload = [F.col("company_name"), F.col("recorded_date"), F.col("value"), F.col("share_volume")]
-    rank = [F.col("value").alias("rank_value"), volume_known.alias("rank_known"), volume.alias("rank_volume")]
+    rank = [volume_known.alias("rank_known"), volume.alias("rank_volume")]
     if highest:
         best = F.max(F.struct(*rank, (-day).alias("rank_day"), *payload))
     else:
         best = F.min(F.struct(*rank, day.alias("rank_day"), *payload))
     return (
-        enriched.where(F.col("value").isNotNull())
-        .groupBy("symbol")
+        candidates.groupBy("symbol")
         .agg(best.alias("best"))
         .select(
             "symbol",

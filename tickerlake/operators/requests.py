@@ -23,8 +23,13 @@ from tickerlake.schemas import REQUEST_COLUMNS
 
 
 def request_dedup(requests: DataFrame) -> DataFrame:
-    """One row per request_id; the log's repeated rows are identical copies."""
-    return requests.dropDuplicates(["request_id"]).select(*REQUEST_COLUMNS)
+    """One row per request_id; the log's repeated rows are identical copies.
+
+    Because repeats are whole-row copies, a distinct over the row gives one
+    row per request_id through a hash aggregate combined map-side, with no
+    sort (keeping the first row per request_id would need one).
+    """
+    return requests.select(*REQUEST_COLUMNS).distinct()
 
 
 def request_symbol_counts(requests: DataFrame) -> DataFrame:
@@ -95,7 +100,7 @@ def approx_distinct_symbols_daily(requests: DataFrame) -> DataFrame:
     """
     once = requests.select(
         utc_day(F.col("requested_at")).alias("request_day"), "request_id", "symbol"
-    ).dropDuplicates(["request_id"])
+    ).distinct()
     per_day = once.groupBy("request_day").agg(F.count(F.lit(1)).alias("requests"))
     symbols = (
         once.where(F.col("symbol").isNotNull())
@@ -117,7 +122,7 @@ def approx_top_requested_symbols(requests: DataFrame, *, share: float = 0.01) ->
     still need the same pass.  N comes from a scalar subquery over the same
     per-symbol counts.
     """
-    single = requests.where(F.col("symbol").isNotNull()).dropDuplicates(["request_id"])
+    single = requests.where(F.col("symbol").isNotNull()).select("request_id", "symbol").distinct()
     counts = single.groupBy("symbol").agg(F.count(F.lit(1)).alias("requests"))
     total = counts.agg(F.sum("requests")).scalar()
     return counts.where(F.col("requests") >= F.lit(share) * total)
@@ -147,7 +152,8 @@ def request_lookback(requests: DataFrame, *, days: int = 30, utc_offset_hours: i
     micros = F.unix_micros("requested_at") + F.lit(utc_offset_hours * 3_600_000_000)
     local_day = F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
     return (
-        requests.dropDuplicates(["request_id"])
+        requests.select("request_id", "requested_at", "start")
+        .distinct()
         .select(
             "request_id",
             "requested_at",
