@@ -1,7 +1,11 @@
 """Run one batch job and write its result.
 
-    spark-submit --conf tickerlake.as_of=2024-12-31 -m tickerlake \\
-        all_stocks_overview --tables s3a://bucket/tables --out s3a://bucket/out/overview
+    zip -r tickerlake.zip tickerlake
+    spark-submit --py-files tickerlake.zip --conf tickerlake.as_of=2024-12-31 \\
+        tickerlake/__main__.py all_stocks_overview \\
+        --tables s3a://bucket/tables --out s3a://bucket/out/overview
+
+or, on one machine, ``python -m tickerlake all_stocks_overview --tables ... --out ...``.
 
 The result is written as Parquet (or JSON Lines with --format json), in
 overwrite mode.  Job parameters come from the tickerlake.* session settings
