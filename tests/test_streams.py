@@ -151,3 +151,21 @@ def test_live_overview_equals_batch_result(spark, scratch):
         ).awaitTermination()
     got = [tuple(r) for r in spark.read.parquet(out).collect()]
     assert got == [("AAA", "Beta", 2.0, 10.0, 60)]
+
+
+def test_any_order_counts_are_exact_for_shuffled_logs(spark, scratch):
+    from tickerlake.streaming.request_streams import read_request_counts, start_request_counts_any_order
+
+    watch, out, ck = os.path.join(scratch, "log"), os.path.join(scratch, "counts"), os.path.join(scratch, "ck")
+    first = [request(4, 70, "AAA"), request(1, 0, "AAA"), request(3, 20, "BBB", logged_after=7200)]
+    second = [request(2, 10, None), request(1, 0, "AAA"), request(6, 65, None), request(5, 5, "CCC")]
+    for name, rows in (("a", first), ("b", second)):
+        drop(spark, rows, REQUEST_SCHEMA, watch, name)
+        start_request_counts_any_order(spark, watch, out, checkpoint_path=ck, available_now=True).awaitTermination()
+    got = sorted(tuple(r) for r in read_request_counts(spark, out).collect())
+    assert got == [
+        (dt.datetime(2024, 3, 4, 10), "all", 1),
+        (dt.datetime(2024, 3, 4, 10), "single", 2),
+        (dt.datetime(2024, 3, 4, 11), "all", 1),
+        (dt.datetime(2024, 3, 4, 11), "single", 1),
+    ]

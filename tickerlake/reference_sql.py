@@ -694,6 +694,7 @@ WHERE value IS NOT NULL AND previous_value IS NOT NULL AND value_change IS NOT N
 # ---------------------------------------------------------------- streams (final results)
 
 REQUEST_COUNTS_STREAM = REQUEST_COUNTS_HOURLY
+REQUEST_COUNTS_ANY_ORDER_STREAM = REQUEST_COUNTS_HOURLY
 REQUEST_DEDUP_STREAM = REQUEST_DEDUP
 REQUEST_OVERVIEWS_STREAM = REQUEST_OVERVIEWS
 ALL_STOCKS_OVERVIEW_STREAM = ALL_STOCKS_OVERVIEW

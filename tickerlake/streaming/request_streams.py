@@ -26,10 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickerlake.functions.dates import utc_day, utc_hour_start
 from tickerlake.operators.asof import request_overviews
 from tickerlake.schemas import REQUEST_COLUMNS, REQUEST_SCHEMA
+from tickerlake.session import path_exists
 
 BATCH = "batch_id"
+HOUR_MONTH = "hour_month"
 
 
 def read_request_stream(spark: SparkSession, source_dir: str, *, files_per_batch: int = 1) -> DataFrame:
@@ -141,3 +144,68 @@ def start_request_counts(
         .option("checkpointLocation", checkpoint_path)
     )
     return _trigger(writer, available_now, processing_time)
+
+
+def start_request_counts_any_order(
+    spark: SparkSession,
+    source_dir: str,
+    output_path: str,
+    *,
+    checkpoint_path: str,
+    lateness_seconds: int = 3600,
+    files_per_batch: int = 1,
+    available_now: bool = False,
+    processing_time: str = "1 minute",
+) -> StreamingQuery:
+    """Hourly counts that stay exact whatever order the log arrives in.
+
+    Lateness is judged per row (logged_at - requested_at), repeats are dropped
+    by request_id in the state store, and each (hour, kind) count lives in
+    state as a running total (a few keys per hour).  Every micro-batch emits
+    the counts it changed; they replace the same rows in the output table,
+    which is partitioned by the hour's UTC month and rewritten only for the
+    months the batch touched (two rows per hour, so a month partition stays
+    small however large the log grows), and a replayed batch writes the same
+    result.  An
+    hour's row can still change while rows for it arrive; use
+    start_request_counts for counts emitted once, when the log arrives in
+    logged order.
+    """
+    stream = read_request_stream(spark, source_dir, files_per_batch=files_per_batch)
+    on_time = stream.where(
+        F.unix_micros("logged_at") - F.unix_micros("requested_at") <= F.lit(lateness_seconds * 1_000_000)
+    )
+    kind = F.when(F.col("symbol").isNull(), F.lit("all")).otherwise(F.lit("single"))
+    counts = (
+        on_time.dropDuplicates(["request_id"])
+        .groupBy(utc_hour_start(F.col("requested_at")).alias("hour_start"), kind.alias("kind"))
+        .agg(F.count(F.lit(1)).alias("requests"))
+    )
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.withColumn(HOUR_MONTH, F.trunc(utc_day(F.col("hour_start")), "month"))
+        if path_exists(spark, output_path):
+            months = [r[HOUR_MONTH] for r in changed.select(HOUR_MONTH).distinct().collect()]
+            kept = (
+                spark.read.parquet(output_path)
+                .where(F.col(HOUR_MONTH).isin(months))
+                .join(changed.select("hour_start", "kind"), ["hour_start", "kind"], "left_anti")
+            )
+            changed = kept.unionByName(changed)
+        (
+            changed.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(HOUR_MONTH)
+            .parquet(output_path)
+        )
+
+    writer = (
+        counts.writeStream.outputMode("update")
+        .foreachBatch(publish)
+        .option("checkpointLocation", checkpoint_path)
+    )
+    return _trigger(writer, available_now, processing_time)
+
+
+def read_request_counts(spark: SparkSession, output_path: str) -> DataFrame:
+    return spark.read.parquet(output_path).select("hour_start", "kind", "requests")
