@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tickerlake.functions.formatting import price_text
 from tickerlake.functions.parsing import (
     bind,
+    field,
+    parse_date,
     checked_fields,
     split_fields,
     strip_line_break,
@@ -174,12 +176,25 @@ def ticker_conflicting_keys(lines: DataFrame) -> DataFrame:
     return conflicting_keys(parse_checked(checked_lines(lines)))
 
 
-def corrections(stored: DataFrame, loaded: DataFrame) -> DataFrame:
+def corrections(stored: DataFrame, loaded: DataFrame, *, months: list[int] | None = None) -> DataFrame:
     """Change report of loaded rows against the store before the load.
 
     kind is 'insert' (no stored row), 'update' (any measure differs, null only
     equal to null) or 'same'.
+
+    Only the (year, month) partitions the loaded rows fall in can match.
+    `months` (year * 100 + month keys covering them, a set bounded by the
+    calendar) cuts the store to those partitions before the join: a partition
+    filter on a year/month-partitioned store, a pushed-down filter on a flat
+    table.  Without it the store is semi-joined with the loaded months.
     """
+    if months is not None:
+        stored = stored.where((F.col("year") * 100 + F.col("month")).isin(sorted(months)))
+    else:
+        touched = loaded.select(
+            F.year("recorded_date").alias("year"), F.month("recorded_date").alias("month")
+        ).distinct()
+        stored = stored.join(touched, ["year", "month"], "left_semi")
     old = stored.select(
         *PRICE_KEY, *[F.col(m).alias(f"old_{m}") for m in PRICE_MEASURES], F.lit(True).alias("stored")
     )
@@ -202,9 +217,19 @@ def corrections(stored: DataFrame, loaded: DataFrame) -> DataFrame:
     )
 
 
+def line_months(lines: DataFrame) -> list[int]:
+    """year * 100 + month of every line's date field: a cheap superset of the
+    months a load of these lines can touch, read without the full checks.
+    One small aggregate; the result is bounded by the calendar."""
+    day = parse_date(field(split_fields(strip_line_break(F.col("line"))), 1))
+    keys = lines.select((F.year(day) * 100 + F.month(day)).alias("key")).where(F.col("key").isNotNull())
+    return [row["key"] for row in keys.distinct().collect()]
+
+
 def ticker_corrections(lines: DataFrame, stored: DataFrame) -> DataFrame:
     """Change report of loading the fully valid files of `lines` into `stored`."""
-    return corrections(stored, winning_rows(accepted_rows(checked_lines(lines))))
+    loaded = winning_rows(accepted_rows(checked_lines(lines)))
+    return corrections(stored, loaded, months=line_months(lines))
 
 
 def export_ticker_lines(prices: DataFrame) -> DataFrame:
