@@ -169,7 +169,9 @@ def approx_volume_quantiles(prices: DataFrame, *, accuracy: int = 10_000) -> Dat
 
     percentile_approx keeps a mergeable quantile summary per group, so the
     aggregate is partial on the map side like any other; its rank error is at
-    most n / accuracy.
+    most n / accuracy.  A symbol holds at most one volume per trading day, a
+    few thousand values, well under the default accuracy, so the answer is
+    the exact value at position ceil(q * n).
     """
     return (
         prices.where(F.col("share_volume").isNotNull())
