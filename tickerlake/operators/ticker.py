@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.formatting import price_text
 from tickerlake.functions.parsing import (
+    REASON_DATE,
+    REASON_FIELD_COUNT,
+    REASON_PRICE,
+    REASON_VOLUME,
     bind,
     field,
     parse_date,
@@ -24,6 +28,9 @@ from tickerlake.functions.parsing import (
 )
 from tickerlake.schemas import PRICE_COLUMNS, PRICE_KEY, PRICE_MEASURES
 
+# The four reasons a line is rejected, in the order the checks run.
+REASONS = [REASON_FIELD_COUNT, REASON_DATE, REASON_PRICE, REASON_VOLUME]
+
 
 def ticker_split(lines: DataFrame) -> DataFrame:
     """(file_name, line_no, fields): pipe-split fields, trailing empties dropped."""
@@ -88,11 +95,15 @@ def file_line_counts(lines: DataFrame) -> DataFrame:
 def file_audit(checked: DataFrame) -> DataFrame:
     """Per file: arrival, line count, invalid lines, whether it loads, first failure.
 
-    The first failure is a min over (line_no, reason) structs, a two-phase
-    aggregate like the counts.
+    The first failure is found with a plain min over one long per bad line,
+    line_no * 4 + the reason's index among the four reasons, so the whole
+    roll-up is a hash aggregate combined map-side (a min over a struct holding
+    text would sort every line); the long decodes back to the line and reason.
     """
+    reasons = F.array(*[F.lit(r) for r in REASONS])
     bad = F.col("reason").isNotNull()
-    first_bad = F.min(F.when(bad, F.struct("line_no", "reason")))
+    code = F.array_position(reasons, F.col("reason")) - 1
+    first_bad = F.min(F.when(bad, F.col("line_no").cast("long") * len(REASONS) + code))
     audit = checked.groupBy("file_name").agg(
         F.min("received_at").alias("received_at"),
         F.count(F.lit(1)).alias("line_count"),
@@ -105,8 +116,11 @@ def file_audit(checked: DataFrame) -> DataFrame:
         "line_count",
         "bad_lines",
         (F.col("bad_lines") == 0).alias("accepted"),
-        F.col("first_bad.line_no").alias("first_bad_line_no"),
-        F.col("first_bad.reason").alias("first_bad_reason"),
+        F.floor(F.col("first_bad") / len(REASONS)).cast("int").alias("first_bad_line_no"),
+        F.when(
+            F.col("first_bad").isNotNull(),
+            F.element_at(reasons, (F.col("first_bad") % len(REASONS)).cast("int") + 1),
+        ).alias("first_bad_reason"),
     )
 
 
