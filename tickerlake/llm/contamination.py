@@ -45,14 +45,14 @@ def seeds(hashes: np.ndarray, mask: str) -> np.ndarray:
 class SeedIndex:
     """Seeds and words of one block of benchmark texts."""
 
-    items: list
+    items: pa.Array
     words: np.ndarray
     first: np.ndarray
     seeds: np.ndarray
     places: np.ndarray
 
     @classmethod
-    def build(cls, items: list, column: pa.Array) -> SeedIndex:
+    def build(cls, items: pa.Array, column: pa.Array) -> SeedIndex:
         words = split_words(column, lower=True)
         long = np.repeat(words.counts() >= SHORTEST, words.counts())
         found, places = [], []
@@ -112,7 +112,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[SeedIndex]:
     for block in range(n):
         table = plain.where(F.pmod(F.xxhash64("text"), F.lit(n)) == block).toArrow().combine_chunks()
         if table.num_rows:
-            yield SeedIndex.build(table.column("item_id").to_pylist(), pa.concat_arrays(table.column("text").chunks))
+            yield SeedIndex.build(*(pa.concat_arrays(table.column(c).chunks) for c in ("item_id", "text")))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -139,7 +139,7 @@ def _finder(docs: DataFrame, index: SeedIndex, schema: str):
             if found:
                 text, item, *rest = map(list, zip(*found))
                 names = [f.split()[0] for f in schema.split(", ")]
-                items = pa.array([shared.value.items[i] for i in item])
+                items = shared.value.items.take(pa.array(item))
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(text)), items, *map(pa.array, rest)], names=names)
 
     return run

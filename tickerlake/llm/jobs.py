@@ -6,7 +6,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerlake.llm import bpe, language, lattice, ordering, personal_data, quality
+from tickerlake.llm import (
+    bpe,
+    contamination,
+    language,
+    lattice,
+    near_duplicates,
+    ordering,
+    personal_data,
+    quality,
+    repeated_passages,
+    suffixes,
+)
 from tickerlake.llm.frames import read_documents
 
 VOCABULARY = "word_bpe_49k.json"
@@ -47,3 +58,23 @@ def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
 def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of each document."""
     return language.predict_languages(read_documents(spark, tables_dir))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of nearly equal documents that each document belongs to."""
+    return near_duplicates.near_duplicates(read_documents(spark, tables_dir))
+
+
+def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain benchmark texts, and where."""
+    return contamination.find_contamination(read_documents(spark, tables_dir), _table(spark, tables_dir, "benchmark"))
+
+
+def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document after passages that stand earlier in the corpus are removed."""
+    return repeated_passages.passage_digests(repeated_passages.remove_repeated_passages(read_documents(spark, tables_dir)))
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share with others."""
+    return suffixes.shared_passages(read_documents(spark, tables_dir))

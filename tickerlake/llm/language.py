@@ -20,7 +20,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tickerlake.llm.frames import texts
 from tickerlake.llm.words import slices, text_bytes
@@ -182,27 +181,42 @@ class LanguageModel:
         return out, score
 
 
+def _predictor(labelled: DataFrame, sample: int):
+    """A function from a column of texts to their languages and scores, by machines learned from `labelled`."""
+    x, langs = labelled_sample(labelled, sample)
+    shared = labelled.sparkSession.sparkContext.broadcast(LanguageModel.fit(x, langs) if len(langs) else None)
+
+    def predict(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        named = has_letter(text.to_pylist()) & (shared.value is not None)
+        lang, score = np.full(len(named), UNKNOWN, object), np.zeros(len(named))
+        if named.any():
+            lang[named], score[named] = (v[named] for v in shared.value.predict(features(text)))
+        return lang, score
+
+    return predict
+
+
 def predict_languages(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """Every row's id, whether it was held out of training, its predicted language and how sure the prediction is."""
-    return with_language(texts(docs), docs, sample).select("doc_id", (~training_row(F.col("doc_id"))).alias("held_out"), "lang_pred", "score")
+    predict = _predictor(docs, sample)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, FEATURE_ROWS):
+            lang, score = predict(batch.column(1))
+            columns = [batch.column(0), pa.array(lang, pa.string()), pa.array(score)]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "lang_pred", "score"])
+
+    found = texts(docs).mapInArrow(run, "doc_id long, lang_pred string, score double")
+    return found.select("doc_id", (~training_row(F.col("doc_id"))).alias("held_out"), "lang_pred", "score")
 
-def with_language(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE) -> DataFrame:
-    """`docs` with the columns `lang_pred` and `score`, by machines learned from `labelled`."""
-    x, langs = labelled_sample(labelled, sample)
-    shared = docs.sparkSession.sparkContext.broadcast(LanguageModel.fit(x, langs) if len(langs) else None)
-    docs = docs.drop("lang_pred", "score")
+
+def in_known_language(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """The rows of `docs`, unchanged, whose text has a language."""
+    predict = _predictor(docs, sample)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, FEATURE_ROWS):
-            text = batch.column(batch.schema.get_field_index("text"))
-            named = has_letter(text.to_pylist()) & (shared.value is not None)
-            lang, score = np.full(len(named), UNKNOWN, object), np.zeros(len(named))
-            if named.any():
-                lang[named], score[named] = (v[named] for v in shared.value.predict(features(text)))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(lang, pa.string()), pa.array(score)], names=[*batch.schema.names, "lang_pred", "score"]
-            )
-
-    more = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
-    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, *more]))
+            lang, _ = predict(batch.column(batch.schema.get_field_index("text")))
+            yield batch.filter(pa.array(lang != UNKNOWN))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -135,6 +135,24 @@ def whole_windows(first: np.ndarray, size: int) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(shift, lengths)
 
 
+def chosen_positions(order: np.ndarray, first: np.ndarray, size: int, unit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start of every window of `size` words, and where in it the `unit` words with the smallest `order` begin.
+
+    The choice depends on the window's words alone, so equal windows choose the same words.
+    """
+    at = whole_windows(first, size)
+    if not len(at):
+        return at, at
+    # The least of a span is that of two overlapping shorter spans, so spans double in length.
+    best, length, span = np.arange(len(order)), 1, size - unit + 1
+    while length < span:
+        step = min(length, span - length)
+        left, right = best[:-step], best[step:]
+        best = np.where(order[right] < order[left], right, left)
+        length += step
+    return at, best[at]
+
+
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 1 << 30) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most `rows` and about SLICE_BYTES of `text`; a longer text comes alone."""
     for batch in batches:
