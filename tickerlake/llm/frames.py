@@ -42,12 +42,14 @@ def groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
         keys = batch.column(batch.schema.get_field_index(key)).to_numpy(zero_copy_only=False)
         cuts = [0, *((keys[1:] != keys[:-1]).nonzero()[0] + 1).tolist(), len(keys)]
         if held and held[-1].column(batch.schema.get_field_index(key))[-1].as_py() != keys[0]:
-            yield pa.Table.from_batches(held)
-            held = []
+            whole, held = pa.Table.from_batches(held), []
+            yield whole
+            del whole
         for start, stop in zip(cuts, cuts[1:]):
             if start:
-                yield pa.Table.from_batches(held)
-                held = []
+                whole, held = pa.Table.from_batches(held), []
+                yield whole
+                del whole
             held.append(batch.slice(start, stop - start))
     if held:
         yield pa.Table.from_batches(held)

@@ -35,7 +35,7 @@ from tickerlake.llm.words import Words, chosen_positions, mix, slices, split_wor
 PASSAGE = 20
 PHRASE = 6
 CODE_BITS = 10
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 6 << 20
 
 
 def phrase_keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -86,6 +86,49 @@ def automaton(phrases: np.ndarray) -> ahocorasick.Automaton:
 _WINDOWS = "phrase long, doc_id long, key long, start int, repeated int, hashes binary"
 
 
+def _windows_of_shard(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Runs of windows with recurring phrases in one shard, whose phrases come before its documents."""
+    known = table.column("phrase").drop_null().to_numpy()
+    if not len(known):
+        return
+    machine = automaton(known)
+    rows = table.slice(len(known)).select(["doc_id", "key", "text"])
+    found, before = [], None
+    for batch in slices(iter(rows.to_batches())):
+        keys = batch.column(1).to_numpy()
+        new = np.append(True, keys[1:] != keys[:-1]) if before is None else np.diff(keys, prepend=before) != 0
+        batch, before = batch.filter(pa.array(new)), keys[-1]
+        words = split_words(batch.column(2))
+        codes, phrase = phrase_keys(words)
+        hit = np.zeros(len(codes) + 1, bool)
+        for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
+            if b - a >= PASSAGE:
+                hit[[a + end - PHRASE + 1 for end, _ in machine.iter(tuple(codes[a:b].tolist()))]] = True
+        at, place = chosen_phrases(words, phrase)
+        at, place = at[hit[place]], place[hit[place]]
+        text = words.text_of_word()[at]
+        ids = [batch.column(i).to_numpy()[text] for i in (0, 1)]
+        found.append((phrase[place], *ids, at - words.first[text], place - at, windows(words.hashes, PASSAGE)[at]))
+    phrase, doc_id, key, start, offset, hashes = map(np.concatenate, zip(*found))
+    if not len(phrase):
+        return
+    _, earliest = np.unique(hashes, return_index=True)
+    first = np.zeros(len(hashes), bool)
+    first[earliest] = True
+    # Neighbouring windows with the same phrase at the same place form a run.
+    place = start + offset
+    same = (phrase[1:] == phrase[:-1]) & (key[1:] == key[:-1]) & (place[1:] == place[:-1]) & (start[1:] == start[:-1] + 1)
+    runs = np.flatnonzero(np.append(True, ~same))
+    bit = start - np.repeat(start[runs], np.diff(np.append(runs, len(start))))
+    repeated = np.add.reduceat(np.where(first, 0, 1 << bit), runs)
+    kept = np.concatenate(([0], np.cumsum(np.add.reduceat(first, runs, dtype=np.int64)))) * 8
+    packed = pa.BinaryArray.from_buffers(
+        pa.binary(), len(runs), [None, pa.py_buffer(kept.astype(np.int32)), pa.py_buffer(hashes[first].tobytes())]
+    )
+    columns = [phrase[runs], doc_id[runs], key[runs], start[runs].astype(np.int32), repeated.astype(np.int32)]
+    yield from pa.table([*map(pa.array, columns), packed], names=[f.split()[0] for f in _WINDOWS.split(", ")]).to_batches(10_000)
+
+
 def _located(docs: DataFrame, phrases: DataFrame) -> DataFrame:
     """Runs of windows that share a recurring phrase.
 
@@ -94,45 +137,9 @@ def _located(docs: DataFrame, phrases: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in groups(batches, "shard"):
-            known = table.column("phrase").drop_null().to_numpy()
-            if not len(known):
-                continue
-            machine = automaton(known)
-            rows = table.slice(len(known)).select(["doc_id", "key", "text"])
-            found, before = [], None
-            for batch in slices(iter(rows.to_batches())):
-                keys = batch.column(1).to_numpy()
-                new = np.append(True, keys[1:] != keys[:-1]) if before is None else np.diff(keys, prepend=before) != 0
-                batch, before = batch.filter(pa.array(new)), keys[-1]
-                words = split_words(batch.column(2))
-                codes, phrase = phrase_keys(words)
-                hit = np.zeros(len(codes) + 1, bool)
-                for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
-                    if b - a >= PASSAGE:
-                        hit[[a + end - PHRASE + 1 for end, _ in machine.iter(tuple(codes[a:b].tolist()))]] = True
-                at, place = chosen_phrases(words, phrase)
-                at, place = at[hit[place]], place[hit[place]]
-                text = words.text_of_word()[at]
-                ids = [batch.column(i).to_numpy()[text] for i in (0, 1)]
-                found.append((phrase[place], *ids, at - words.first[text], place - at, windows(words.hashes, PASSAGE)[at]))
-            phrase, doc_id, key, start, offset, hashes = map(np.concatenate, zip(*found))
-            if not len(phrase):
-                continue
-            _, earliest = np.unique(hashes, return_index=True)
-            first = np.zeros(len(hashes), bool)
-            first[earliest] = True
-            # Neighbouring windows with the same phrase at the same place form a run.
-            place = start + offset
-            same = (phrase[1:] == phrase[:-1]) & (key[1:] == key[:-1]) & (place[1:] == place[:-1]) & (start[1:] == start[:-1] + 1)
-            runs = np.flatnonzero(np.append(True, ~same))
-            bit = start - np.repeat(start[runs], np.diff(np.append(runs, len(start))))
-            repeated = np.add.reduceat(np.where(first, 0, 1 << bit), runs)
-            kept = np.concatenate(([0], np.cumsum(np.add.reduceat(first, runs, dtype=np.int64)))) * 8
-            packed = pa.BinaryArray.from_buffers(
-                pa.binary(), len(runs), [None, pa.py_buffer(kept.astype(np.int32)), pa.py_buffer(hashes[first].tobytes())]
-            )
-            columns = [phrase[runs], doc_id[runs], key[runs], start[runs].astype(np.int32), repeated.astype(np.int32)]
-            yield from pa.table([*map(pa.array, columns), packed], names=[f.split()[0] for f in _WINDOWS.split(", ")]).to_batches(10_000)
+            yield from _windows_of_shard(table)
+            # Only one shard is in memory at a time.
+            del table
 
     rows = docs.select("shard", F.lit(None).cast("long").alias("phrase"), "doc_id", "key", "text")
     none = [F.lit(None).cast(kind).alias(name) for name, kind in (("doc_id", "long"), ("key", "long"), ("text", "string"))]
