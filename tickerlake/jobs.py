@@ -427,9 +427,11 @@ def high_low_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def range_volume_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The high/low pairs joined one to one with the symbols' volume totals."""
+    """Every symbol's volume totals with its high and low price, which are null if it has no price."""
     totals = overview.symbol_volume_totals(price_enriched(spark, tables_dir))
-    return high_low_join(spark, tables_dir).join(totals, "symbol").select(
+    names = overview.company_names(companies_of(spark, tables_dir))
+    prices = high_low_join(spark, tables_dir).drop("company_name")
+    return totals.join(prices, "symbol", "left").join(names, "symbol").select(
         "symbol",
         "company_name",
         "thirty_day_low",

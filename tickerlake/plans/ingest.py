@@ -7,9 +7,11 @@ Nothing reaches the store until every line has been checked: the checked
 batch is written once as a table in a fresh folder under the shared
 checkpoint folder, and the quarantine, the log and the upsert all read that
 copy, so the files are parsed once and a lost executor recomputes from the
-written table, not from the text.  The folder is removed when the load ends.  Each step is idempotent: quarantine and log rows are appended only for
-files not already recorded there, and the upsert replaces keys, so a stopped
-or repeated load can be rerun to the same store.
+written table, not from the text.  The row that wins each key is saved there
+too, so it is picked once per load.  The folder is removed when the load ends.
+Each step can be repeated: quarantine and log rows are appended only for
+deliveries (file name and arrival) not recorded there yet, and the upsert
+replaces keys, so a stopped or repeated load can be rerun to the same store.
 """
 
 from __future__ import annotations
@@ -35,12 +37,19 @@ class IngestReport:
     years: list[int]
 
 
-def _append_new_files(rows: DataFrame, path: str) -> None:
-    """Append rows of files not yet recorded at `path` (keeps reruns idempotent)."""
+def _append_new_deliveries(rows: DataFrame, path: str) -> None:
+    """Append the rows of deliveries not yet recorded at `path`, so that reruns add nothing.
+
+    A file that is sent again arrives at another time and is another delivery.  Only records
+    from the span of arrivals in `rows` are read back.
+    """
     spark = rows.sparkSession
     if path_exists(spark, path):
-        seen = spark.read.parquet(path).select("file_name").distinct()
-        rows = rows.join(seen, "file_name", "left_anti")
+        first, last = rows.agg(F.min("received_at"), F.max("received_at")).first()
+        seen = spark.read.parquet(path).select("file_name", "received_at")
+        if first is not None:
+            seen = seen.where(F.col("received_at").between(F.lit(first), F.lit(last)))
+        rows = rows.join(seen.distinct(), ["file_name", "received_at"], "left_anti").select(*rows.columns)
     rows.write.mode("append").parquet(path)
 
 
@@ -84,11 +93,12 @@ def _ingest_checked(lines, store, work, quarantine_path, log_path, strip_cr, mod
         F.count_if("accepted").alias("accepted"),
         F.count_if(~F.col("accepted")).alias("rejected"),
     ).first()
-    _append_new_files(tk.quarantined_lines(checked), quarantine_path)
-    _append_new_files(audit.withColumn("mode", F.lit(mode)), log_path)
+    _append_new_deliveries(tk.quarantined_lines(checked), quarantine_path)
+    _append_new_deliveries(audit.withColumn("mode", F.lit(mode)), log_path)
     rows = tk.accepted_rows(checked) if mode == "strict" else tk.parse_checked(checked)
     store_path, store_format, store_options = store
-    years = upsert_prices(tk.winning_rows(rows), store_path, format=store_format, options=store_options)
+    tk.winning_rows(rows).write.parquet(f"{work}/winners")
+    years = upsert_prices(spark.read.parquet(f"{work}/winners"), store_path, format=store_format, options=store_options)
     return IngestReport(int(counts["lines"]), int(counts["accepted"]), int(counts["rejected"]), years)
 
 
@@ -101,6 +111,8 @@ def ingest_ticker_files(
     log_path: str,
     arrivals: DataFrame | None = None,
     mode: str = "strict",
+    store_format: str = "parquet",
+    store_options: dict[str, str] | None = None,
 ) -> IngestReport:
     """Load every ticker file under `source` into the store at `store_path`.
 
@@ -109,6 +121,13 @@ def ingest_ticker_files(
     """
     lines = scan_ticker_files(spark, source, arrivals=arrivals)
     return ingest_lines(
-        lines, store_path, quarantine_path=quarantine_path, log_path=log_path, strip_cr=False, mode=mode
+        lines,
+        store_path,
+        quarantine_path=quarantine_path,
+        log_path=log_path,
+        strip_cr=False,
+        mode=mode,
+        store_format=store_format,
+        store_options=store_options,
     )
 

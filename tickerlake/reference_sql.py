@@ -263,9 +263,10 @@ FROM h JOIN l ON h.symbol = l.symbol
 """
 
 RANGE_VOLUME_JOIN = f"""
-WITH r AS ({HIGH_LOW_JOIN}), t AS ({SYMBOL_VOLUME_TOTALS})
-SELECT r.symbol, r.company_name, r.thirty_day_low, r.thirty_day_high, t.total_volume, t.volume_rows
-FROM r JOIN t ON r.symbol = t.symbol
+WITH r AS ({HIGH_LOW_JOIN}), t AS ({SYMBOL_VOLUME_TOTALS}),
+n AS (SELECT symbol, max(name) AS company_name FROM company GROUP BY symbol)
+SELECT t.symbol, n.company_name, r.thirty_day_low, r.thirty_day_high, t.total_volume, t.volume_rows
+FROM t JOIN n ON n.symbol = t.symbol LEFT JOIN r ON r.symbol = t.symbol
 """
 
 OVERVIEW_PROJECTION = f"""

@@ -31,7 +31,8 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/tickerlake-{purpose}-{uuid.uuid4().hex}"
 
 
-def _fs_path(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path in it."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -39,13 +40,13 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hadoop_path = _fs_path(spark, path)
+    fs, hadoop_path = fs_path(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run."""
-    fs, hadoop_path = _fs_path(spark, path)
+    fs, hadoop_path = fs_path(spark, path)
     if fs.exists(hadoop_path):
         fs.delete(hadoop_path, True)
 

@@ -8,11 +8,10 @@ touches instead of whole years.  Partitioning by symbol, as a keyed store
 would, makes many tiny files instead.
 
 Writes are single-writer.  An upsert rewrites only the (year, month)
-partitions a batch touches, with dynamic partition overwrite: tasks read the
-old files and write the merged rows under a staging folder inside the store,
-and only the job commit swaps the touched partitions in, leaving every other
-partition in place.  The swap is not atomic across partitions, but an upsert
-is idempotent, so a stopped load is repaired by running it again.
+partitions a batch touches.  The merged months are written in full beside the
+old ones before any of them changes places, and the next upsert first finishes
+a replacement that was stopped (see partition_swap), so a stopped load loses no
+stored row and can simply be run again.
 
 A keyed store with its own Spark connector (for example Cassandra) is used
 through `format` and `options` on reads and appends instead; its primary key
@@ -27,6 +26,7 @@ from pyspark.sql import functions as F
 from tickerlake.functions.dates import date_part_columns
 from tickerlake.schemas import PRICE_COLUMNS, PRICE_KEY, PRICE_SCHEMA
 from tickerlake.session import path_exists
+from tickerlake.sources.partition_swap import finish_replacement, replace_partitions
 from tickerlake.sources.tables import conform
 
 
@@ -40,9 +40,12 @@ def with_date_parts(prices: DataFrame) -> DataFrame:
     return conform(prices.drop("year", "month", "day").select("*", *parts), PRICE_SCHEMA)
 
 
-def read_price_store(spark: SparkSession, path: str, *, format: str = "parquet") -> DataFrame:
+def read_price_store(
+    spark: SparkSession, path: str | None, *, format: str = "parquet", options: dict[str, str] | None = None
+) -> DataFrame:
     """The store in its declared column order (partition columns read back last)."""
-    return conform(spark.read.schema(_stored_schema()).format(format).load(path), PRICE_SCHEMA)
+    reader = spark.read.schema(_stored_schema()).format(format).options(**(options or {}))
+    return conform(reader.load(path) if path else reader.load(), PRICE_SCHEMA)
 
 
 def _stored_schema() -> str:
@@ -52,8 +55,8 @@ def _stored_schema() -> str:
 PARTITION_COLUMNS = ["year", "month"]
 
 
-def _write_years(prices: DataFrame, path: str, *, dynamic: bool, format: str = "parquet") -> None:
-    """Write (year, month) partitions of files sorted by (symbol, recorded_date).
+def _arranged(prices: DataFrame) -> DataFrame:
+    """Rows laid out for (year, month) partitions of files sorted by (symbol, recorded_date).
 
     Range partitioning on (year, month, symbol, recorded_date) gives every
     task a contiguous, similarly sized slice of the key space, so a partition
@@ -61,13 +64,8 @@ def _write_years(prices: DataFrame, path: str, *, dynamic: bool, format: str = "
     and each file covers a narrow symbol range, which keeps row-group
     statistics selective for symbol lookups.
     """
-    arranged = prices.repartitionByRange(*PARTITION_COLUMNS, *PRICE_KEY).sortWithinPartitions(
-        *PARTITION_COLUMNS, *PRICE_KEY
-    )
-    writer = arranged.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.format(format).save(path)
+    order = [*PARTITION_COLUMNS, *PRICE_KEY]
+    return prices.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def key_violations(prices: DataFrame) -> DataFrame:
@@ -92,7 +90,7 @@ def load_price_table(prices: DataFrame, path: str) -> DataFrame:
         raise DuplicateKeyError(
             f"price key ({row['symbol']!r}, {row['recorded_date']}) is null or repeated; nothing written"
         )
-    _write_years(with_date_parts(prices), path, dynamic=False)
+    _arranged(with_date_parts(prices)).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(path)
     return read_price_store(prices.sparkSession, path)
 
 
@@ -119,6 +117,7 @@ def upsert_prices(
     if not touched:
         return []
     years = sorted({year for year, _ in touched})
+    finish_replacement(spark, path, len(PARTITION_COLUMNS))
     if path_exists(spark, path):
         in_batch = F.lit(False)
         for year, month in touched:
@@ -128,5 +127,5 @@ def upsert_prices(
         merged = kept.unionByName(updates)
     else:
         merged = updates
-    _write_years(merged.select(*PRICE_COLUMNS), path, dynamic=True, format=format)
+    replace_partitions(_arranged(merged.select(*PRICE_COLUMNS)), path, PARTITION_COLUMNS, format=format)
     return years

@@ -36,6 +36,8 @@ def start_ticker_ingest(
     files_per_batch: int = 50,
     available_now: bool = False,
     processing_time: str = "1 minute",
+    store_format: str = "parquet",
+    store_options: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Start the watcher; returns the running query.
 
@@ -51,7 +53,15 @@ def start_ticker_ingest(
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         lines = number_located_lines(batch, root, arrivals=arrivals)
-        ingest_lines(lines, store_path, quarantine_path=quarantine_path, log_path=log_path, strip_cr=False)
+        ingest_lines(
+            lines,
+            store_path,
+            quarantine_path=quarantine_path,
+            log_path=log_path,
+            strip_cr=False,
+            store_format=store_format,
+            store_options=store_options,
+        )
 
     writer = (
         located.writeStream.foreachBatch(load_batch)

@@ -30,6 +30,7 @@ from tickerlake.functions.dates import utc_day, utc_hour_start
 from tickerlake.operators.asof import request_overviews
 from tickerlake.schemas import REQUEST_COLUMNS, REQUEST_SCHEMA
 from tickerlake.session import path_exists
+from tickerlake.sources.partition_swap import finish_replacement, replace_partitions
 
 BATCH = "batch_id"
 HOUR_MONTH = "hour_month"
@@ -184,6 +185,7 @@ def start_request_counts_any_order(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         changed = batch.withColumn(HOUR_MONTH, F.trunc(utc_day(F.col("hour_start")), "month"))
+        finish_replacement(spark, output_path, 1)
         if path_exists(spark, output_path):
             months = [r[HOUR_MONTH] for r in changed.select(HOUR_MONTH).distinct().collect()]
             kept = (
@@ -192,12 +194,7 @@ def start_request_counts_any_order(
                 .join(changed.select("hour_start", "kind"), ["hour_start", "kind"], "left_anti")
             )
             changed = kept.unionByName(changed)
-        (
-            changed.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(HOUR_MONTH)
-            .parquet(output_path)
-        )
+        replace_partitions(changed, output_path, [HOUR_MONTH])
 
     writer = (
         counts.writeStream.outputMode("update")
