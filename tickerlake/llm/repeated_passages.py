@@ -178,7 +178,9 @@ def _repeated_starts(located: DataFrame) -> DataFrame:
                     starts.append(gone)
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(starts, pa.list_(pa.int32()))], names=["key", "starts"])
 
-    ordered = located.repartition("phrase").sortWithinPartitions("phrase", "doc_id", "start")
+    # Runs without open windows need no other rows, so a phrase found very often does not gather in one task.
+    meeting = F.when(F.length("hashes") > 0, F.col("phrase")).otherwise(F.xxhash64("key", "start"))
+    ordered = located.repartition(meeting).sortWithinPartitions("phrase", "doc_id", "start")
     return ordered.mapInArrow(run, "key long, starts array<int>").groupBy("key").agg(F.flatten(F.collect_list("starts")).alias("starts"))
 
 
