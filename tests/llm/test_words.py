@@ -9,7 +9,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tickerlake.llm.words import chosen_positions, slices, split_words, whole_windows, windows
+from tickerlake.llm.words import SLICE_BYTES, chosen_positions, slices, split_words, whole_windows, windows
 
 TEXT = st.one_of(st.none(), st.text(alphabet="aB é\n\t\x1c\xa0语", max_size=40))
 
@@ -39,7 +39,7 @@ def test_equal_windows_choose_the_same_words():
 
 
 def test_slices_keep_every_row_and_give_long_texts_their_own():
-    batch = pa.record_batch({"text": ["a" * 3_000_000, None, "b", "c" * 1_500_000, "d" * 1_500_000]})
+    batch = pa.record_batch({"text": ["a" * 2 * SLICE_BYTES, None, "b", "c" * (SLICE_BYTES - 9), "d" * (SLICE_BYTES - 9)]})
     parts = list(slices(iter([batch, batch.slice(0, 0)])))
     assert pa.Table.from_batches(parts).column("text").to_pylist() == batch.column(0).to_pylist()
     assert [p.num_rows for p in parts] == [1, 3, 1]

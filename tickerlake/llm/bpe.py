@@ -40,8 +40,11 @@ class WordBpe:
 
     def __init__(self, definition: str):
         library = Tokenizer.from_str(definition)
-        self.normalizer, self.pre_tokenizer = library.normalizer, library.pre_tokenizer
+        self.normalizer, self.pre_tokenizer, self.model = library.normalizer, library.pre_tokenizer, library.model
         model = json.loads(definition)["model"]
+        # The file's own split pattern, narrowed to the letters and digits that lower-case ASCII words can have.
+        pattern = json.loads(definition)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.plain_pieces = re.compile(pattern.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9")).findall
         vocab, suffix = model["vocab"], model["end_of_word_suffix"]
         merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         special = {t["content"]: t["id"] for t in json.loads(definition)["added_tokens"]}
@@ -54,8 +57,6 @@ class WordBpe:
 
         joined = np.array([[vocab[a], vocab[b], vocab[a + b]] for a, b in merges], np.int64).reshape(-1, 3)
         self.size = size
-        self.merges = {(a, b): rank for rank, (a, b, _) in enumerate(joined.tolist())}
-        self.merged = joined[:, 2].tolist()
         keys = joined[:, 0] * size + joined[:, 1]
         order = np.argsort(keys, kind="stable")
         self.pair_keys, self.pair_ranks = keys[order], order
@@ -70,8 +71,6 @@ class WordBpe:
             own[c] &= own[a] and own[b]
         self.inner = {text: token for text, token in vocab.items() if own[token] and token not in closing}
         self.last = {text[: -len(suffix)]: token for text, token in vocab.items() if own[token] and token in closing}
-        self.base_last = {t: vocab[t + suffix] for t in vocab if len(t) == 1 and t + suffix in vocab}
-        self.base_inner = {t: vocab[t] for t in vocab if len(t) == 1}
         self.longest = max(map(len, chain(self.inner, self.last)), default=1)
         self.words: dict[str, tuple[int, ...]] = {}
 
@@ -129,23 +128,12 @@ class WordBpe:
 
     def merge(self, piece: str) -> list[int]:
         """Exact merging: always the lowest-ranked pair, leftmost first."""
-        parts = [self.base_inner[c] for c in piece[:-1]] + [self.base_last[piece[-1]]]
-        rank_of = self.merges.get
-        ranks = [rank_of(pair, NEVER) for pair in zip(parts, parts[1:])]
-        while ranks and (rank := min(ranks)) != NEVER:
-            i = ranks.index(rank)
-            parts[i : i + 2] = [self.merged[rank]]
-            del ranks[i]
-            if i:
-                ranks[i - 1] = rank_of((parts[i - 1], parts[i]), NEVER)
-            if i < len(ranks):
-                ranks[i] = rank_of((parts[i], parts[i + 1]), NEVER)
-        return parts
+        return [token.id for token in self.model.tokenize(piece)]
 
     def pieces(self, word: str) -> list[str | int]:
         """A word's pieces in the vocabulary's alphabet; ids stand for special tokens."""
-        if word.isascii() and word.isalpha():
-            return [word.lower()]
+        if word.isascii() and word.isprintable() and not ("<" in word and self.special_pattern and self.special_pattern.search(word)):
+            return [word.lower()] if word.isalpha() else self.plain_pieces(word.lower())
         out: list[str | int] = []
         for part in self.special_pattern.split(word) if self.special_pattern else [word]:
             if part in self.special:
@@ -219,6 +207,8 @@ def encode_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, ids, bpe.decode(ids)], names=[*batch.schema.names, "ids", "decoded"]
             )
+        # The worker process goes on to other work, which needs the memory.
+        bpe.words.clear()
 
     schema = T.StructType([*docs.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())])
     return docs.mapInArrow(run, schema)
