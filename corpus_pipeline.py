@@ -13,12 +13,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.llm import bpe, contamination, language, near_duplicates, personal_data
-from tickerlake.llm.frames import read_documents, saved
+from tickerlake.llm.frames import bound_batches, read_documents, saved
 from tickerlake.llm.jobs import VOCABULARY
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose text is in no language."""
+    bound_batches(spark)
     return language.in_known_language(docs)
 
 

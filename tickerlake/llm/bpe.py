@@ -41,13 +41,14 @@ class WordBpe:
     def __init__(self, definition: str):
         library = Tokenizer.from_str(definition)
         self.normalizer, self.pre_tokenizer, self.model = library.normalizer, library.pre_tokenizer, library.model
-        model = json.loads(definition)["model"]
+        parts = json.loads(definition)
+        model = parts["model"]
         # The file's own split pattern, narrowed to the letters and digits that lower-case ASCII words can have.
-        pattern = json.loads(definition)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        pattern = parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.plain_pieces = re.compile(pattern.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9")).findall
         vocab, suffix = model["vocab"], model["end_of_word_suffix"]
         merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
-        special = {t["content"]: t["id"] for t in json.loads(definition)["added_tokens"]}
+        special = {t["content"]: t["id"] for t in parts["added_tokens"]}
         size = max([*vocab.values(), *special.values()]) + 1
         tokens = [""] * size
         for text, token in (vocab | special).items():

@@ -13,7 +13,21 @@ from pyspark.sql import functions as F
 from tickerlake.session import new_work_dir
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def bound_batches(spark: SparkSession, rows: int = 1_000) -> None:
+    """Pass at most `rows` texts at a time between Spark and Python in this session.
+
+    Spark's default of 10,000 suits short rows; with whole texts it takes much of a small executor's memory.
+    """
+    if not 0 < int(spark.conf.get(BATCH_ROWS)) <= rows:
+        spark.conf.set(BATCH_ROWS, str(rows))
+
+
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table `documents` in a folder, to be worked on in small batches."""
+    bound_batches(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
 
 

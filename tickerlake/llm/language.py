@@ -28,7 +28,7 @@ UNKNOWN = "und"
 HOLD_OUT = 5
 FEATURES = 1 << 12
 SAMPLE = 2_000
-FEATURE_ROWS = 512
+FEATURE_ROWS = 256
 EPOCHS = 30
 PENALTY = 1e-4
 
