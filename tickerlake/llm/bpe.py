@@ -33,6 +33,9 @@ from tickerlake.llm.words import slices
 
 CACHED_WORDS = 300_000
 NEVER = np.iinfo(np.int64).max
+_ACCENTED = "ß-öø-ÿ"
+# Words of printable ASCII and accented Latin-1 letters: normalising them only lowers their case.
+_WESTERN = re.compile("[!-~À-ÖØ-öø-ÿ]+").fullmatch
 
 
 class WordBpe:
@@ -43,9 +46,11 @@ class WordBpe:
         self.normalizer, self.pre_tokenizer, self.model = library.normalizer, library.pre_tokenizer, library.model
         parts = json.loads(definition)
         model = parts["model"]
-        # The file's own split pattern, narrowed to the letters and digits that lower-case ASCII words can have.
+        # The file's own split pattern, narrowed to the letters and digits that lower-case western words can have.
         pattern = parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.plain_pieces = re.compile(pattern.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9")).findall
+        self.plain_pieces = re.compile(pattern.replace(r"\p{L}", f"a-z{_ACCENTED}").replace(r"\p{N}", "0-9")).findall
+        accented = re.findall(f"[{_ACCENTED}]", "".join(map(chr, range(256))))
+        self.byte_texts = {ord(c): self.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in accented}
         vocab, suffix = model["vocab"], model["end_of_word_suffix"]
         merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         special = {t["content"]: t["id"] for t in parts["added_tokens"]}
@@ -73,7 +78,13 @@ class WordBpe:
         self.inner = {text: token for text, token in vocab.items() if own[token] and token not in closing}
         self.last = {text[: -len(suffix)]: token for text, token in vocab.items() if own[token] and token in closing}
         self.longest = max(map(len, chain(self.inner, self.last)), default=1)
+        # The length of the longest token that begins with these four characters.
+        self.reach: dict[str, int] = {}
+        for text in self.inner:
+            if len(text) > 3:
+                self.reach[text[:4]] = max(self.reach.get(text[:4], 0), len(text))
         self.words: dict[str, tuple[int, ...]] = {}
+        self.encoded: dict[str, tuple[int, ...]] = {}
 
     def _edges(self, joined: np.ndarray) -> list[np.ndarray]:
         """Per token, the pieces that ever stood at its right and left edge, and the merge that absorbed each."""
@@ -118,7 +129,7 @@ class WordBpe:
             if end - at <= self.longest and (token := self.last.get(piece[at:])) is not None:
                 out.append(token)
                 return out
-            for to in range(min(end - 1, at + self.longest), at, -1):
+            for to in range(min(end - 1, at + self.reach.get(piece[at : at + 4], 3)), at, -1):
                 if (token := self.inner.get(piece[at:to])) is not None:
                     out.append(token)
                     at = to
@@ -133,8 +144,9 @@ class WordBpe:
 
     def pieces(self, word: str) -> list[str | int]:
         """A word's pieces in the vocabulary's alphabet; ids stand for special tokens."""
-        if word.isascii() and word.isprintable() and not ("<" in word and self.special_pattern and self.special_pattern.search(word)):
-            return [word.lower()] if word.isalpha() else self.plain_pieces(word.lower())
+        if _WESTERN(word) and not ("<" in word and self.special_pattern and self.special_pattern.search(word)):
+            found = [word.lower()] if word.isalpha() else self.plain_pieces(word.lower())
+            return found if word.isascii() else [p.translate(self.byte_texts) for p in found]
         out: list[str | int] = []
         for part in self.special_pattern.split(word) if self.special_pattern else [word]:
             if part in self.special:
@@ -146,7 +158,7 @@ class WordBpe:
     def learn(self, words: Iterable[str]) -> None:
         """Encode words not seen before and keep the results."""
         pieces = {word: self.pieces(word) for word in words}
-        distinct = list({p for parts in pieces.values() for p in parts if isinstance(p, str)})
+        distinct = list({p for parts in pieces.values() for p in parts if isinstance(p, str)}.difference(self.encoded))
         proposed = [self.propose(p) for p in distinct]
         sizes = np.array([len(p or ()) for p in proposed], np.int64)
         flat = np.fromiter(chain.from_iterable(p or () for p in proposed), np.int64, sizes.sum())
@@ -155,15 +167,26 @@ class WordBpe:
         pairs, index = np.unique(flat[side] * self.size + flat[side + 1], return_inverse=True)
         apart = self.compatible(pairs // self.size, pairs % self.size)[index]
         failed = {*owner[side][~apart].tolist(), *(i for i, p in enumerate(proposed) if p is None)}
-        encoded = {p: self.merge(p) if i in failed else proposed[i] for i, p in enumerate(distinct)}
+        encoded = self.encoded
+        encoded.update((p, tuple(self.merge(p) if i in failed else proposed[i])) for i, p in enumerate(distinct))
         for word, parts in pieces.items():
-            self.words[word] = tuple(chain.from_iterable([p] if isinstance(p, int) else encoded[p] for p in parts))
+            if len(parts) == 1 and isinstance(parts[0], str):
+                self.words[word] = encoded[parts[0]]
+            else:
+                self.words[word] = tuple(chain.from_iterable([p] if isinstance(p, int) else encoded[p] for p in parts))
+
+    def forget(self) -> None:
+        """Free the memory of all words and pieces encoded so far."""
+        self.words.clear()
+        self.encoded.clear()
 
     def encode(self, texts: list[str | None]) -> pa.ListArray:
         split = [words_of(t) if t else [] for t in texts]
         new = set(chain.from_iterable(split)).difference(self.words)
         if len(self.words) + len(new) > CACHED_WORDS:
             self.words.clear()
+            if len(self.encoded) > CACHED_WORDS:
+                self.encoded.clear()
             new = set(chain.from_iterable(split))
         self.learn(new)
         known = self.words.__getitem__
@@ -209,7 +232,7 @@ def encode_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                 [*batch.columns, ids, bpe.decode(ids)], names=[*batch.schema.names, "ids", "decoded"]
             )
         # The worker process goes on to other work, which needs the memory.
-        bpe.words.clear()
+        bpe.forget()
 
     schema = T.StructType([*docs.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())])
     return docs.mapInArrow(run, schema)
