@@ -11,6 +11,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tickerlake.functions.formatting import overview_json, overview_line
 from tickerlake.operators import ticker as tk
@@ -131,3 +132,11 @@ def test_text_uses_java_double_notation(spark):
 def test_breakdown_equals_fused_overview(prices, companies):
     fused = rows(overviews.all_stocks_overview(prices, companies, as_of=AS_OF))
     assert rows(overviews.breakdown_overview(prices, companies, as_of=AS_OF)) == fused
+
+
+def test_breakdown_keeps_symbols_whose_prices_are_all_null(spark, prices, companies):
+    unpriced = prices.where("symbol = 'BIG'").withColumn("value", F.lit(None).cast("double"))
+    history = prices.where("symbol <> 'BIG'").unionByName(unpriced)
+    got = rows(overviews.breakdown_overview(history, companies, as_of=AS_OF))
+    assert got == rows(overviews.all_stocks_overview(history, companies, as_of=AS_OF))
+    assert any("BIG" in row for row in got)

@@ -72,3 +72,32 @@ def test_year_predicate_prunes_store_partitions(spark, tables, scratch):
     df = single_stock_overview(read_price_store(spark, store), "QZV", as_of="2024-12-31")
     scan = next(line for line in plan(df).splitlines() if "Scan" in line and "store" in line)
     assert "PartitionFilters: [" in scan and "(year#" in scan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def scans(text: str, table: str) -> list[str]:
+    return [line for line in text.splitlines() if table in line and "Scan" in line]
+
+
+def test_request_reports_read_the_log_once(spark, tables):
+    assert len(scans(plan(jobs.approx_distinct_symbols_daily(spark, tables)), "stock_query")) == 1
+
+
+@pytest.mark.parametrize("name", ["request_unknown_symbols", "request_symbol_near_matches"])
+def test_known_symbols_leave_before_requests_are_counted(spark, tables, name):
+    lines = plan(getattr(jobs, name)(spark, tables)).splitlines()
+    log = next(i for i, line in enumerate(lines) if "stock_query" in line and "Scan" in line)
+    anti = max(i for i, line in enumerate(lines[:log]) if "LeftAnti" in line)
+    assert not any("Aggregate" in line for line in lines[anti:log])
+
+
+def test_overview_parts_read_prices_twice(spark, tables):
+    spark.conf.set("tickerlake.as_of", "2024-12-31")
+    try:
+        assert len(scans(plan(jobs.overview_projection(spark, tables)), "daily_price_record")) == 2
+    finally:
+        spark.conf.unset("tickerlake.as_of")
+
+
+def test_change_report_bounds_reach_the_scan(spark, tables):
+    (scan,) = scans(plan(jobs.ticker_corrections(spark, tables)), "daily_price_record")
+    assert "GreaterThanOrEqual(recorded_date" in scan

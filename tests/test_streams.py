@@ -19,7 +19,10 @@ from tickerlake.streaming.overview_stream import start_live_overview
 from tickerlake.streaming.request_streams import (
     read_clean_requests,
     read_request_answers,
+    read_request_counts,
+    release_open_hours,
     start_request_counts,
+    start_request_counts_any_order,
     start_request_dedup,
     start_request_overviews,
 )
@@ -154,8 +157,6 @@ def test_live_overview_equals_batch_result(spark, scratch):
 
 
 def test_any_order_counts_are_exact_for_shuffled_logs(spark, scratch):
-    from tickerlake.streaming.request_streams import read_request_counts, start_request_counts_any_order
-
     watch, out, ck = os.path.join(scratch, "log"), os.path.join(scratch, "counts"), os.path.join(scratch, "ck")
     first = [request(4, 70, "AAA"), request(1, 0, "AAA"), request(3, 20, "BBB", logged_after=7200)]
     second = [request(2, 10, None), request(1, 0, "AAA"), request(6, 65, None), request(5, 5, "CCC")]
@@ -169,3 +170,20 @@ def test_any_order_counts_are_exact_for_shuffled_logs(spark, scratch):
         (dt.datetime(2024, 3, 4, 11), "all", 1),
         (dt.datetime(2024, 3, 4, 11), "single", 1),
     ]
+
+
+def test_hourly_counts_correct_an_emitted_hour_and_release_the_last(spark, scratch):
+    watch, out, ck = os.path.join(scratch, "log"), os.path.join(scratch, "counts"), os.path.join(scratch, "ck")
+    seen = []
+    for name, rows in (
+        ("a", [request(1, 0, "AAA"), request(2, 60 * 5, "AAA")]),
+        ("b", [request(3, 10, "BBB"), request(1, 0, "AAA"), request(4, 20, "BBB", logged_after=7200)]),
+    ):
+        drop(spark, rows, REQUEST_SCHEMA, watch, name)
+        start_request_counts(spark, watch, out, checkpoint_path=ck, available_now=True).awaitTermination()
+        seen.append([tuple(r) for r in read_request_counts(spark, out).collect()])
+    ten, three = dt.datetime(2024, 3, 4, 10), dt.datetime(2024, 3, 4, 15)
+    assert seen == [[(ten, "single", 1)], [(ten, "single", 2)]]
+    for _ in range(2):
+        release_open_hours(spark, out)
+        assert sorted(tuple(r) for r in read_request_counts(spark, out).collect()) == [(ten, "single", 2), (three, "single", 1)]

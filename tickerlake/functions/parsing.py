@@ -2,8 +2,7 @@
 
 A ticker line is ``symbol|date|value|previous_value|value_change|percent_change|share_volume``
 with no header, quoting or escaping.  Everything here is a built-in Spark
-expression, so parsing runs inside whole-stage code generation on the
-executors, one column at a time, with no Python in the hot path.
+expression, so parsing runs on the executors with no Python in the hot path.
 """
 
 from __future__ import annotations
@@ -110,15 +109,9 @@ def reject_reason(fields: Column) -> Column:
 
 
 def typed_price_columns(fields: Column) -> list[Column]:
-    """The typed price row of a valid split line, in the store's column order."""
-    recorded_date = parse_date(field(fields, 1))
-    columns = [field(fields, 0).alias("symbol"), recorded_date.alias("recorded_date")]
+    """Key and measures of a valid split line, in the store's column order."""
+    columns = [field(fields, 0).alias("symbol"), parse_date(field(fields, 1)).alias("recorded_date")]
     for position, name in enumerate(PRICE_MEASURES[:4], start=2):
         columns.append(parse_price(field(fields, position)).alias(name))
     columns.append(parse_volume(field(fields, 6)).alias("share_volume"))
-    columns += [
-        F.year(recorded_date).alias("year"),
-        F.month(recorded_date).alias("month"),
-        F.dayofmonth(recorded_date).alias("day"),
-    ]
     return columns

@@ -225,12 +225,18 @@ def price_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _symbol_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return overview.symbol_extremes(price_date_filter(spark, tables_dir), companies_of(spark, tables_dir))
+
+
 def symbol_high(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return overview.symbol_high(price_enriched(spark, tables_dir))
+    """Per symbol, the enriched row with the highest price before the look-back start."""
+    return overview.extreme_row(_symbol_extremes(spark, tables_dir), "high")
 
 
 def symbol_low(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return overview.symbol_low(price_enriched(spark, tables_dir))
+    """Per symbol, the enriched row with the lowest price before the look-back start."""
+    return overview.extreme_row(_symbol_extremes(spark, tables_dir), "low")
 
 
 def symbol_volume_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -412,30 +418,24 @@ def price_company_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def high_low_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per symbol, its highest and lowest enriched rows joined one to one."""
-    enriched = price_enriched(spark, tables_dir)
-    highs = overview.symbol_high(enriched).select(
+    """Per symbol, its highest and lowest enriched rows side by side."""
+    return _symbol_extremes(spark, tables_dir).where(F.col("high").isNotNull()).select(
         "symbol",
         "company_name",
-        F.col("value").alias("thirty_day_high"),
-        F.col("recorded_date").alias("high_date"),
-    )
-    lows = overview.symbol_low(enriched).select(
-        "symbol", F.col("value").alias("thirty_day_low"), F.col("recorded_date").alias("low_date")
+        F.col("high.value").alias("thirty_day_high"),
+        F.col("high.recorded_date").alias("high_date"),
+        F.col("low.value").alias("thirty_day_low"),
+        F.col("low.recorded_date").alias("low_date"),
     )
-    return highs.join(lows, "symbol")
 
 
 def range_volume_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every symbol's volume totals with its high and low price, which are null if it has no price."""
-    totals = overview.symbol_volume_totals(price_enriched(spark, tables_dir))
-    names = overview.company_names(companies_of(spark, tables_dir))
-    prices = high_low_join(spark, tables_dir).drop("company_name")
-    return totals.join(prices, "symbol", "left").join(names, "symbol").select(
+    return _symbol_extremes(spark, tables_dir).select(
         "symbol",
         "company_name",
-        "thirty_day_low",
-        "thirty_day_high",
+        F.col("low.value").alias("thirty_day_low"),
+        F.col("high.value").alias("thirty_day_high"),
         "total_volume",
         "volume_rows",
     )

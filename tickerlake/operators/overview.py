@@ -145,66 +145,55 @@ def overview_from_selection(selected: DataFrame, companies: DataFrame | None, *,
     return joined.select(*overview_columns(F.col("company_name")))
 
 
-def symbol_volume_totals(enriched: DataFrame) -> DataFrame:
-    """Per symbol: exact 64-bit volume total, number of volumes and number of rows."""
-    return enriched.groupBy("symbol").agg(
+def volume_totals() -> list[Column]:
+    """Exact 64-bit volume total, number of volumes and number of rows."""
+    return [
         F.coalesce(F.sum(F.col("share_volume").cast("long")), F.lit(0)).alias("total_volume"),
         F.count("share_volume").alias("volume_rows"),
         F.count(F.lit(1)).alias("price_rows"),
-    )
+    ]
+
+
+def symbol_volume_totals(enriched: DataFrame) -> DataFrame:
+    """Per symbol: exact 64-bit volume total, number of volumes and number of rows."""
+    return enriched.groupBy("symbol").agg(*volume_totals())
 
 
-def _extreme_row(enriched: DataFrame, *, highest: bool) -> DataFrame:
-    """Arg-max / arg-min of value per symbol with deterministic tie-breaks.
+def symbol_extremes(selected: DataFrame, companies: DataFrame) -> DataFrame:
+    """Per symbol with a company: its name, volume totals, and the rows with its `high` and `low` price.
 
     Ties on value go to the greater volume for the high and the smaller one for
     the low (a null volume ranks below every number), then to the earliest day.
+    Both rows are null for a symbol without any price.
 
-    A max over a struct holding strings can only be aggregated by sorting every
-    row, so the pick runs in two hash-based steps instead: a map-side-combined
-    min/max of the value per symbol, then a join back on (symbol, value) that
-    keeps only the tied rows (the per-symbol side is one row per symbol, and
-    Spark broadcasts it when its measured size allows).  Only those few
-    candidates reach the struct tie-break.
+    A max over a struct is aggregated by sorting every row, so the picks run in
+    two steps: one hash aggregate of the highest and lowest value and the volume
+    totals, then a join back that keeps only the rows with one of those values.
+    Only those few reach the struct tie-break, and the names are attached last.
     """
-    valued = enriched.where(F.col("value").isNotNull())
-    extreme = F.max("value") if highest else F.min("value")
-    best_value = valued.groupBy(F.col("symbol").alias("best_symbol")).agg(extreme.alias("best_value"))
-    candidates = valued.join(
-        best_value,
-        (F.col("symbol") == F.col("best_symbol")) & (F.col("value") == F.col("best_value")),
-        "left_semi",
+    per_symbol = selected.groupBy(F.col("symbol").alias("best_symbol")).agg(
+        F.max("value").alias("highest"), F.min("value").alias("lowest"), *volume_totals()
     )
-    volume_known = F.col("share_volume").isNotNull()
-    volume = F.coalesce(F.col("share_volume"), F.lit(0))
-    day = F.unix_date(F.col("recorded_date"))
-    payload = [F.col("company_name"), F.col("recorded_date"), F.col("value"), F.col("share_volume")]
-    rank = [volume_known.alias("rank_known"), volume.alias("rank_volume")]
-    if highest:
-        best = F.max(F.struct(*rank, (-day).alias("rank_day"), *payload))
-    else:
-        best = F.min(F.struct(*rank, day.alias("rank_day"), *payload))
-    return (
-        candidates.groupBy("symbol")
-        .agg(best.alias("best"))
-        .select(
-            "symbol",
-            F.col("best.company_name").alias("company_name"),
-            F.col("best.recorded_date").alias("recorded_date"),
-            F.col("best.value").alias("value"),
-            F.col("best.share_volume").alias("share_volume"),
-        )
+    value = F.col("value")
+    candidates = selected.join(
+        per_symbol,
+        (F.col("symbol") == F.col("best_symbol"))
+        & ((value == F.col("highest")) | (value == F.col("lowest")) | F.col("highest").isNull()),
+    )
+    day = F.unix_date("recorded_date")
+    rank = [F.col("share_volume").isNotNull().alias("known"), F.coalesce("share_volume", F.lit(0)).alias("volume")]
+    row = ["recorded_date", "value", "share_volume"]
+    high = F.max(F.when(value == F.col("highest"), F.struct(*rank, (-day).alias("day"), *row)))
+    low = F.min(F.when(value == F.col("lowest"), F.struct(*rank, day.alias("day"), *row)))
+    picked = candidates.groupBy("symbol", "total_volume", "volume_rows", "price_rows").agg(high.alias("high"), low.alias("low"))
+    return picked.join(company_names(companies), "symbol")
+
+
+def extreme_row(extremes: DataFrame, which: str) -> DataFrame:
+    """The enriched price rows in column `which` ("high" or "low") of symbol_extremes."""
+    return extremes.where(F.col(which).isNotNull()).select(
+        "symbol", "company_name", f"{which}.recorded_date", f"{which}.value", f"{which}.share_volume"
     )
-
-
-def symbol_high(enriched: DataFrame) -> DataFrame:
-    """Per symbol, the enriched row with the highest price."""
-    return _extreme_row(enriched, highest=True)
-
-
-def symbol_low(enriched: DataFrame) -> DataFrame:
-    """Per symbol, the enriched row with the lowest price."""
-    return _extreme_row(enriched, highest=False)
 
 
 def price_enriched(prices: DataFrame, companies: DataFrame, *, as_of=None, days: int = DEFAULT_DAYS) -> DataFrame:

@@ -39,22 +39,29 @@ def request_symbol_counts(requests: DataFrame) -> DataFrame:
     )
 
 
+def unknown_requests(requests: DataFrame, prices: DataFrame) -> DataFrame:
+    """Single-stock requests whose symbol text equals no price symbol.
+
+    The price symbols are few, so known requests go before anything is shuffled
+    as long as Spark measures that side small enough to broadcast.
+    """
+    return requests.where(F.col("symbol").isNotNull()).join(price_symbols(prices), "symbol", "left_anti")
+
+
 def request_unknown_symbols(requests: DataFrame, prices: DataFrame) -> DataFrame:
     """Requested symbol texts that equal no price symbol exactly, with demand.
 
-    Requests are first reduced per (symbol, request_id), which both removes
-    repeated log rows and combines a hot symbol's rows map-side; only then are
-    the distinct symbol texts matched against the price symbols.
+    The unknown requests are reduced per (symbol, request_id), which removes
+    repeated log rows and combines a hot spelling's rows map-side.
     """
     per_request = (
-        requests.where(F.col("symbol").isNotNull())
+        unknown_requests(requests, prices)
         .groupBy("symbol", "request_id")
         .agg(F.min("requested_at").alias("requested_at"))
     )
-    per_symbol = per_request.groupBy("symbol").agg(
+    return per_request.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("requests"), F.min("requested_at").alias("first_requested_at")
     )
-    return per_symbol.join(price_symbols(prices), "symbol", "left_anti")
 
 
 @pandas_udf(T.StringType())
@@ -76,10 +83,9 @@ def request_symbol_near_matches(requests: DataFrame, prices: DataFrame) -> DataF
     """
     known = price_symbols(prices)
     per_symbol = (
-        requests.where(F.col("symbol").isNotNull())
+        unknown_requests(requests, prices)
         .groupBy("symbol")
         .agg(F.count_distinct("request_id").alias("requests"))
-        .join(known, "symbol", "left_anti")
     )
     return (
         per_symbol.withColumn("normalised", normalised_symbol(F.col("symbol")))
@@ -91,26 +97,16 @@ def request_symbol_near_matches(requests: DataFrame, prices: DataFrame) -> DataF
 def approx_distinct_symbols_daily(requests: DataFrame) -> DataFrame:
     """Per UTC day: distinct requests and distinct symbol texts requested.
 
-    Both counts are exact, which meets any error bound.  The request log is
-    first reduced to one row per request_id (shuffled on request_id, never
-    skewed); the distinct (day, symbol) pairs are then few, bounded by days x
-    symbols, so counting them exactly through a map-side-combined aggregate
-    is cheaper than merging a HyperLogLog sketch per day, whose dense
-    registers would dominate the shuffle.
+    Both counts are exact, which meets any error bound.  Repeated log rows are
+    identical, so a request belongs to one (day, symbol) pair.  Distinct
+    requests are counted per pair first; the pairs, bounded by days x symbols,
+    then roll up to days.  The log is read once.
     """
-    once = requests.select(
-        utc_day(F.col("requested_at")).alias("request_day"), "request_id", "symbol"
-    ).distinct()
-    per_day = once.groupBy("request_day").agg(F.count(F.lit(1)).alias("requests"))
-    symbols = (
-        once.where(F.col("symbol").isNotNull())
-        .select("request_day", "symbol")
-        .distinct()
-        .groupBy("request_day")
-        .agg(F.count(F.lit(1)).alias("distinct_symbols"))
+    pairs = requests.groupBy(utc_day(F.col("requested_at")).alias("request_day"), "symbol").agg(
+        F.count_distinct("request_id").alias("requests")
     )
-    return per_day.join(symbols, "request_day", "left").select(
-        "request_day", "requests", F.coalesce("distinct_symbols", F.lit(0)).alias("distinct_symbols")
+    return pairs.groupBy("request_day").agg(
+        F.sum("requests").alias("requests"), F.count("symbol").alias("distinct_symbols")
     )
 
 

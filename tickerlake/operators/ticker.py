@@ -9,9 +9,12 @@ very large file is summarised by many tasks.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.functions.dates import date_part_columns
 from tickerlake.functions.formatting import price_text
 from tickerlake.functions.parsing import (
     REASON_DATE,
@@ -19,14 +22,13 @@ from tickerlake.functions.parsing import (
     REASON_PRICE,
     REASON_VOLUME,
     bind,
-    field,
-    parse_date,
     checked_fields,
     split_fields,
     strip_line_break,
     typed_price_columns,
 )
 from tickerlake.schemas import PRICE_COLUMNS, PRICE_KEY, PRICE_MEASURES
+from tickerlake.session import new_work_dir
 
 # The four reasons a line is rejected, in the order the checks run.
 REASONS = [REASON_FIELD_COUNT, REASON_DATE, REASON_PRICE, REASON_VOLUME]
@@ -74,6 +76,7 @@ def parse_checked(checked: DataFrame) -> DataFrame:
         checked.where(F.col("reason").isNull())
         .select("file_name", "line_no", "received_at", typed.alias("typed"))
         .select("file_name", "line_no", "received_at", "typed.*")
+        .select("*", *date_part_columns(F.col("recorded_date")))
     )
 
 
@@ -157,7 +160,8 @@ def winning_rows(rows: DataFrame) -> DataFrame:
     Files apply by (received_at, file_name); within one file the greatest
     (value, previous_value, value_change, percent_change, share_volume) wins.
     Both rules are one max over a struct led by the arrival, so the choice is
-    a single two-phase aggregate on the key, with no sort of whole files.
+    a single two-phase aggregate on the key, which sorts rows by key but never
+    gathers whole files.
     """
     order = F.struct("received_at", "file_name", *PRICE_MEASURES)
     return (
@@ -190,25 +194,25 @@ def ticker_conflicting_keys(lines: DataFrame) -> DataFrame:
     return conflicting_keys(parse_checked(checked_lines(lines)))
 
 
-def corrections(stored: DataFrame, loaded: DataFrame, *, months: list[int] | None = None) -> DataFrame:
+def corrections(stored: DataFrame, loaded: DataFrame) -> DataFrame:
     """Change report of loaded rows against the store before the load.
 
     kind is 'insert' (no stored row), 'update' (any measure differs, null only
     equal to null) or 'same'.
 
-    Only the (year, month) partitions the loaded rows fall in can match.
-    `months` (year * 100 + month keys covering them, a set bounded by the
-    calendar) cuts the store to those partitions before the join: a partition
-    filter on a year/month-partitioned store, a pushed-down filter on a flat
-    table.  Without it the store is semi-joined with the loaded months.
+    Only the months of the loaded rows, a set bounded by the calendar, can
+    match.  They cut the store before the join: as partition filters where it
+    is laid out by year and month, and as date bounds that reach the scan of a
+    flat table.
     """
-    if months is not None:
-        stored = stored.where((F.col("year") * 100 + F.col("month")).isin(sorted(months)))
-    else:
-        touched = loaded.select(
-            F.year("recorded_date").alias("year"), F.month("recorded_date").alias("month")
-        ).distinct()
-        stored = stored.join(touched, ["year", "month"], "left_semi")
+    months = sorted((r["year"], r["month"]) for r in loaded.select("year", "month").distinct().collect())
+    if months:
+        year, month = months[-1]
+        stored = stored.where(
+            (F.col("recorded_date") >= F.lit(dt.date(*months[0], 1)))
+            & (F.col("recorded_date") <= F.last_day(F.lit(dt.date(year, month, 1))))
+            & (F.col("year") * 100 + F.col("month")).isin([y * 100 + m for y, m in months])
+        )
     old = stored.select(
         *PRICE_KEY, *[F.col(m).alias(f"old_{m}") for m in PRICE_MEASURES], F.lit(True).alias("stored")
     )
@@ -231,19 +235,15 @@ def corrections(stored: DataFrame, loaded: DataFrame, *, months: list[int] | Non
     )
 
 
-def line_months(lines: DataFrame) -> list[int]:
-    """year * 100 + month of every line's date field: a cheap superset of the
-    months a load of these lines can touch, read without the full checks.
-    One small aggregate; the result is bounded by the calendar."""
-    day = parse_date(field(split_fields(strip_line_break(F.col("line"))), 1))
-    keys = lines.select((F.year(day) * 100 + F.month(day)).alias("key")).where(F.col("key").isNotNull())
-    return [row["key"] for row in keys.distinct().collect()]
-
-
 def ticker_corrections(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """Change report of loading the fully valid files of `lines` into `stored`."""
-    loaded = winning_rows(accepted_rows(checked_lines(lines)))
-    return corrections(stored, loaded, months=line_months(lines))
+    """Change report of loading the fully valid files of `lines` into `stored`.
+
+    The winning rows are saved under the checkpoint folder, so they are picked once.
+    """
+    spark = lines.sparkSession
+    saved = new_work_dir(spark, "winners")
+    winning_rows(accepted_rows(checked_lines(lines))).write.parquet(saved)
+    return corrections(stored, spark.read.parquet(saved))
 
 
 def export_ticker_lines(prices: DataFrame) -> DataFrame:

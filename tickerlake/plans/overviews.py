@@ -91,26 +91,15 @@ def overview_as_text(overview: DataFrame) -> DataFrame:
 def breakdown_overview(prices: DataFrame, companies: DataFrame, *, as_of=None, days: int = DEFAULT_DAYS) -> DataFrame:
     """The all-stocks overview assembled from its stand-alone parts.
 
-    Enrich, take the highest and lowest rows and the volume totals per symbol,
-    and join the three one-to-one.  It equals all_stocks_overview with the
-    "before" period; that single-aggregate plan is the one to run, this one
-    documents and checks the decomposition.
+    It takes the highest and lowest rows and the volume totals per symbol.  It
+    equals all_stocks_overview with the "before" period; that single-aggregate
+    plan is the one to run, this one documents and checks the decomposition.
     """
-    enriched = ov.price_enriched(prices, companies, as_of=as_of, days=days)
-    highs = ov.symbol_high(enriched).select("symbol", F.col("value").alias("thirty_day_high"))
-    lows = ov.symbol_low(enriched).select("symbol", F.col("value").alias("thirty_day_low"))
-    totals = ov.symbol_volume_totals(enriched).join(
-        enriched.select("symbol", "company_name").distinct(), "symbol"
+    extremes = ov.symbol_extremes(ov.price_date_filter(prices, as_of=as_of, days=days), companies)
+    return extremes.select(
+        "symbol",
+        "company_name",
+        F.col("low.value").alias("thirty_day_low"),
+        F.col("high.value").alias("thirty_day_high"),
+        ov.average_volume().alias("thirty_day_average_volume"),
     )
-    return (
-        totals.join(highs, "symbol", "left")
-        .join(lows, "symbol", "left")
-        .select(
-            "symbol",
-            "company_name",
-            "thirty_day_low",
-            "thirty_day_high",
-            ov.average_volume().alias("thirty_day_average_volume"),
-        )
-    )
-

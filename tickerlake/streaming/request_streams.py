@@ -13,11 +13,11 @@ and in any order.
   overwrites rather than duplicates.  For a long-lived log, run with the
   RocksDB state store provider so the key set lives on local disk.
 
-* Hourly counts: an event-time aggregation with a watermark.  Rows logged more
-  than an hour after the request are dropped first; the watermark then lets
-  Spark drop a repeat of a request it has already counted, expire state, and
-  emit each hour once, when no on-time row can still change it.  This assumes
-  the log arrives in the order it was written.
+* Hourly counts: running totals per hour, exact however the log's rows are
+  ordered.  Only rows logged more than an hour after the request are left out,
+  which is judged row by row; no watermark drops anything.  An hour is emitted
+  when the log has passed the last moment at which a row for it could be
+  logged, and corrected if such a row comes after all.
 """
 
 from __future__ import annotations
@@ -111,42 +111,93 @@ def read_request_answers(spark: SparkSession, output_path: str) -> DataFrame:
     )
 
 
-def hourly_request_counts(stream: DataFrame, *, lateness_seconds: int = 3600) -> DataFrame:
-    """Distinct on-time requests per UTC hour and kind, finalised by the watermark."""
+def _running_counts(stream: DataFrame, lateness_seconds: int) -> DataFrame:
+    """Distinct on-time requests per UTC hour and kind so far, and when the last of them was logged."""
     on_time = stream.where(
         F.unix_micros("logged_at") - F.unix_micros("requested_at") <= F.lit(lateness_seconds * 1_000_000)
     )
-    delay = f"{int(lateness_seconds) + 60} seconds"
-    once = on_time.withWatermark("requested_at", delay).dropDuplicatesWithinWatermark(["request_id"])
     kind = F.when(F.col("symbol").isNull(), F.lit("all")).otherwise(F.lit("single"))
     return (
-        once.groupBy(F.window("requested_at", "1 hour").alias("hour"), kind.alias("kind"))
-        .agg(F.count(F.lit(1)).alias("requests"))
-        .select(F.col("hour.start").alias("hour_start"), "kind", "requests")
+        on_time.dropDuplicates(["request_id"])
+        .groupBy(utc_hour_start(F.col("requested_at")).alias("hour_start"), kind.alias("kind"))
+        .agg(F.count(F.lit(1)).alias("requests"), F.max("logged_at").alias("last_logged_at"))
     )
 
 
+def _replace_hours(spark: SparkSession, path: str, changed: DataFrame) -> None:
+    """Put changed hours in the place of the same hours in a table partitioned by UTC month.
+
+    A month holds two rows per hour at most, so it stays small however large the log grows.
+    """
+    changed = changed.withColumn(HOUR_MONTH, F.trunc(utc_day(F.col("hour_start")), "month"))
+    months = [r[HOUR_MONTH] for r in changed.select(HOUR_MONTH).distinct().collect()]
+    if not months:
+        return
+    finish_replacement(spark, path, 1)
+    if path_exists(spark, path):
+        kept = (
+            spark.read.parquet(path)
+            .where(F.col(HOUR_MONTH).isin(months))
+            .join(changed.select("hour_start", "kind"), ["hour_start", "kind"], "left_anti")
+        )
+        changed = kept.unionByName(changed)
+    replace_partitions(changed, path, [HOUR_MONTH])
+
+
+def _running_path(output_path: str) -> str:
+    return f"{output_path.rstrip('/')}-running"
+
+
+def _emit_hours(spark: SparkSession, output_path: str, lateness_seconds: int | None) -> None:
+    """Bring hours that are closed, or all if no lateness is given, from the running counts to the output."""
+    running = _running_path(output_path)
+    finish_replacement(spark, output_path, 1)
+    if not path_exists(spark, running):
+        return
+    hours = spark.read.parquet(running)
+    if lateness_seconds is not None:
+        log_time = hours.agg(F.max(F.unix_micros("last_logged_at"))).first()[0]
+        closes = F.unix_micros("hour_start") + F.lit((3600 + lateness_seconds) * 1_000_000)
+        hours = hours.where(closes <= F.lit(log_time))
+    hours = hours.select("hour_start", "kind", "requests")
+    if path_exists(spark, output_path):
+        emitted = spark.read.parquet(output_path).select("hour_start", "kind", "requests")
+        hours = hours.join(emitted, hours.columns, "left_anti")
+    _replace_hours(spark, output_path, hours)
+
+
 def start_request_counts(
     spark: SparkSession,
     source_dir: str,
     output_path: str,
     *,
     checkpoint_path: str,
+    lateness_seconds: int = 3600,
     files_per_batch: int = 1,
     available_now: bool = False,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
-    """Append each finished hour's counts to a Parquet table (exactly once)."""
-    counts = hourly_request_counts(read_request_stream(spark, source_dir, files_per_batch=files_per_batch))
-    writer = (
-        counts.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", output_path)
-        .option("checkpointLocation", checkpoint_path)
-    )
+    """Write each hour's counts when the hour closes, and correct them if a row that counts comes later.
+
+    From a log in logged order each hour is written once.  The counts of hours
+    still open are kept in a table beside the output; release_open_hours adds
+    them when the log has ended.
+    """
+    counts = _running_counts(read_request_stream(spark, source_dir, files_per_batch=files_per_batch), lateness_seconds)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        _replace_hours(spark, _running_path(output_path), batch)
+        _emit_hours(spark, output_path, lateness_seconds)
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint_path)
     return _trigger(writer, available_now, processing_time)
 
 
+def release_open_hours(spark: SparkSession, output_path: str) -> None:
+    """Write the counts of the hours still open, once the log has ended and its stream has stopped."""
+    _emit_hours(spark, output_path, None)
+
+
 def start_request_counts_any_order(
     spark: SparkSession,
     source_dir: str,
@@ -158,49 +209,17 @@ def start_request_counts_any_order(
     available_now: bool = False,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
-    """Hourly counts that stay exact whatever order the log arrives in.
-
-    Lateness is judged per row (logged_at - requested_at), repeats are dropped
-    by request_id in the state store, and each (hour, kind) count lives in
-    state as a running total (a few keys per hour).  Every micro-batch emits
-    the counts it changed; they replace the same rows in the output table,
-    which is partitioned by the hour's UTC month and rewritten only for the
-    months the batch touched (two rows per hour, so a month partition stays
-    small however large the log grows), and a replayed batch writes the same
-    result.  An
-    hour's row can still change while rows for it arrive; use
-    start_request_counts for counts emitted once, when the log arrives in
-    logged order.
+    """Hourly counts so far, open hours included, updated in place after every micro-batch.
+
+    A replayed batch writes the same result.  Use start_request_counts for
+    counts that appear only when their hour has closed.
     """
-    stream = read_request_stream(spark, source_dir, files_per_batch=files_per_batch)
-    on_time = stream.where(
-        F.unix_micros("logged_at") - F.unix_micros("requested_at") <= F.lit(lateness_seconds * 1_000_000)
-    )
-    kind = F.when(F.col("symbol").isNull(), F.lit("all")).otherwise(F.lit("single"))
-    counts = (
-        on_time.dropDuplicates(["request_id"])
-        .groupBy(utc_hour_start(F.col("requested_at")).alias("hour_start"), kind.alias("kind"))
-        .agg(F.count(F.lit(1)).alias("requests"))
-    )
+    counts = _running_counts(read_request_stream(spark, source_dir, files_per_batch=files_per_batch), lateness_seconds)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.withColumn(HOUR_MONTH, F.trunc(utc_day(F.col("hour_start")), "month"))
-        finish_replacement(spark, output_path, 1)
-        if path_exists(spark, output_path):
-            months = [r[HOUR_MONTH] for r in changed.select(HOUR_MONTH).distinct().collect()]
-            kept = (
-                spark.read.parquet(output_path)
-                .where(F.col(HOUR_MONTH).isin(months))
-                .join(changed.select("hour_start", "kind"), ["hour_start", "kind"], "left_anti")
-            )
-            changed = kept.unionByName(changed)
-        replace_partitions(changed, output_path, [HOUR_MONTH])
+        _replace_hours(spark, output_path, batch)
 
-    writer = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint_path)
-    )
+    writer = counts.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint_path)
     return _trigger(writer, available_now, processing_time)
 
 
