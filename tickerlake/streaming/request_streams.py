@@ -33,7 +33,7 @@ from tickerlake.session import path_exists
 from tickerlake.sources.partition_swap import finish_replacement, replace_partitions
 
 BATCH = "batch_id"
-HOUR_MONTH = "hour_month"
+HOUR_YEAR = "hour_year"
 
 
 def read_request_stream(spark: SparkSession, source_dir: str, *, files_per_batch: int = 1) -> DataFrame:
@@ -125,23 +125,23 @@ def _running_counts(stream: DataFrame, lateness_seconds: int) -> DataFrame:
 
 
 def _replace_hours(spark: SparkSession, path: str, changed: DataFrame) -> None:
-    """Put changed hours in the place of the same hours in a table partitioned by UTC month.
+    """Put changed hours in the place of the same hours in a table partitioned by UTC year.
 
-    A month holds two rows per hour at most, so it stays small however large the log grows.
+    A year holds two rows per hour at most, which one task can write however large the log grows.
     """
-    changed = changed.withColumn(HOUR_MONTH, F.trunc(utc_day(F.col("hour_start")), "month"))
-    months = [r[HOUR_MONTH] for r in changed.select(HOUR_MONTH).distinct().collect()]
-    if not months:
+    changed = changed.withColumn(HOUR_YEAR, F.trunc(utc_day(F.col("hour_start")), "year"))
+    years = [r[HOUR_YEAR] for r in changed.select(HOUR_YEAR).distinct().collect()]
+    if not years:
         return
     finish_replacement(spark, path, 1)
     if path_exists(spark, path):
         kept = (
             spark.read.parquet(path)
-            .where(F.col(HOUR_MONTH).isin(months))
+            .where(F.col(HOUR_YEAR).isin(years))
             .join(changed.select("hour_start", "kind"), ["hour_start", "kind"], "left_anti")
         )
         changed = kept.unionByName(changed)
-    replace_partitions(changed, path, [HOUR_MONTH])
+    replace_partitions(changed.repartition(HOUR_YEAR), path, [HOUR_YEAR])
 
 
 def _running_path(output_path: str) -> str:
