@@ -113,3 +113,22 @@ def test_shared_passages_name_both_documents(documents, prose):
     rows = shared_passages(documents(texts)).collect()
     assert {(r.doc_id, r.first_word, r.n_words, r.match_doc_id) for r in rows} == {(0, 40, 70, 2), (2, 0, 70, 0)}
     assert shared_passages(documents(texts).limit(0)).count() == 0
+
+
+def test_every_copy_of_a_shared_passage_is_found(documents, prose):
+    left, head, right = prose(1, 13), prose(2, 25), prose(3, 12)
+    whole = f"{left} {head} {right}"
+    rng = random.Random(5)
+    # Many texts share only one half of the passage, and one text holds it three times.
+    texts = [f"{prose(10, 30)} {whole} {prose(11, 30)}", f"{prose(12, 9)} {whole} {prose(13, 30)}"]
+    texts += [f"{prose(100 + i, 20)} {rng.choice([f'{left} {head}', f'{head} {right}'])} {prose(200 + i, 20)}" for i in range(60)]
+    texts += [f"{whole} {prose(14, 70)} {whole} {prose(15, 70)} {whole}", whole]
+    holders, expected = {}, set()
+    windows = [[tuple(w[at : at + 50]) for at in range(len(w) - 49)] for w in map(words_of, texts)]
+    for i, own in enumerate(windows):
+        for window in own:
+            holders.setdefault(window, set()).add(i)
+    for i, own in enumerate(windows):
+        expected |= {(i, at, 50, min(holders[window] - {i})) for at, window in enumerate(own) if holders[window] - {i}}
+    assert len(expected) == 6
+    assert {tuple(r) for r in shared_passages(documents(texts)).collect()} == expected

@@ -1,16 +1,16 @@
-"""Find passages of 50 or more words that documents share, with a sparse suffix array.
+"""Find passages of 50 or more words that documents share, with sparse suffixes.
 
-A full suffix array has a suffix for every word.  Here a document keeps only the
-suffixes that begin where some window of 50 words has its 25 words with the
-smallest hash.  Equal windows keep the same place, so every shared passage of 50
-words has a kept suffix in each document.
+A document keeps only the suffixes that begin where some window of 50 words has
+its 25 words with the smallest hash.  Equal windows keep the same place, so every
+window that two documents share has a kept suffix with the same first 25 words in
+both.  Those words stand at one place only for most of a corpus, which leaves few
+windows to compare.
 
-Kept suffixes are sorted across the cluster by their text, and neighbours are
-compared.  From the 25 words that two neighbours begin with, the match extends
-right and left; it counts from 50 words on.  A second sort, by the text to the
-left, finds partners whose longer common part lies there.  Ids are the last sort
-key, so even a passage that is in every document is split among tasks; the rows
-at the partitions' edges are compared separately.
+Each window that is left has its hash as key, and each key its smallest and
+largest id.  Where these differ, the window is shared, wherever it stands and
+however often.  Counting by key is combined before the shuffle, so a passage that
+is in every document does not gather in one task.  Overlapping windows of a
+document form one passage.
 
 Null and short texts share nothing.  Rows without an id are ignored.  Rows that
 repeat an id count as one document, and a document does not match itself.
@@ -22,7 +22,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,109 +32,56 @@ SHARED = 50
 UNIT = SHARED // 2
 
 
-def kept_suffixes(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the kept suffixes, and the hashes of the 25 words that they begin with."""
+def placed_windows(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start of every window of 50 words, where its kept suffix begins, and the hashes of the 25 words from any place."""
     order = windows(words.hashes, UNIT)
-    at = np.unique(chosen_positions(order, words.first, SHARED, UNIT)[1])
-    return at, order[at].view(np.int64)
+    return *chosen_positions(order, words.first, SHARED, UNIT), order.view(np.int64)
 
 
-def _binary(codes: np.ndarray) -> pa.Array:
-    """Rows of 16-bit codes as binaries that sort like the codes."""
-    offsets = np.arange(len(codes) + 1, dtype=np.int32) * codes.shape[1] * 2
-    return pa.BinaryArray.from_buffers(pa.binary(), len(codes), [None, pa.py_buffer(offsets), pa.py_buffer(codes.astype(">u2").tobytes())])
+def repeated_heads(docs: DataFrame) -> DataFrame:
+    """Hashes of the 25 words that kept suffixes begin with, where two or more begin with them."""
 
-
-_SUFFIX = "head long, after binary, before binary, doc_id long, start int"
-
-
-def suffix_rows(docs: DataFrame) -> DataFrame:
-    """Kept suffixes whose first 25 words stand at two or more places, with codes of the 25 words on either side."""
-
-    def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found, counts = np.unique(kept_suffixes(split_words(batch.column(1)))[1], return_counts=True)
+            _, kept, heads = placed_windows(split_words(batch.column(1)))
+            found, counts = np.unique(heads[np.unique(kept)], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], names=["head", "n"])
 
-    repeated = docs.mapInArrow(heads, "head long, n long").groupBy("head").agg(F.sum("n").alias("n")).where("n > 1")
-    wanted = KeyFilter(repeated, "head")
+    return docs.mapInArrow(run, "head long, n long").groupBy("head").agg(F.sum("n").alias("n")).where("n > 1")
+
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def window_rows(docs: DataFrame, heads: KeyFilter, keys: KeyFilter | None = None) -> DataFrame:
+    """Key, document and first word of the windows whose suffix, and whose own key if asked for, may be among the given ones."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = split_words(batch.column(1))
-            at, head = kept_suffixes(words)
-            likely = wanted(head)
-            at, head = at[likely], head[likely]
+            at, kept, head = placed_windows(words)
+            at = at[heads(head[kept])]
+            key = windows(words.hashes, SHARED).view(np.int64)[at]
+            if keys:
+                likely = keys(key)
+                at, key = at[likely], key[likely]
             text = words.text_of_word()[at]
-            # Code 0 stands outside the text and equals nothing.
-            codes = np.append(np.maximum(words.hashes >> np.uint64(48), 1), 0).astype(np.uint16)
-            after = at[:, None] + UNIT + np.arange(UNIT)
-            before = at[:, None] - 1 - np.arange(UNIT)
-            after = codes[np.where(after < words.first[text + 1][:, None], after, -1)]
-            before = codes[np.where(before >= words.first[text][:, None], before, -1)]
             start = (at - words.first[text]).astype(np.int32)
-            columns = [pa.array(head), _binary(after), _binary(before), batch.column(0).take(pa.array(text)), pa.array(start)]
-            yield pa.RecordBatch.from_arrays(columns, names=[f.split()[0] for f in _SUFFIX.split(", ")])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key), batch.column(0).take(pa.array(text)), pa.array(start)], names=["key", "doc_id", "start"]
+            )
 
-    return docs.mapInArrow(rows, _SUFFIX)
+    return docs.mapInArrow(run, "key long, doc_id long, start int")
 
 
-def _common(rows: np.ndarray) -> np.ndarray:
-    """How many leading codes each row shares with the row before it."""
-    same = (rows[1:] == rows[:-1]) & (rows[1:] != 0)
-    return np.where(same.all(axis=1), rows.shape[1], np.argmin(same, axis=1))
-
-
-def neighbour_matches(table: pa.Table) -> list[np.ndarray]:
-    """Columns doc_id, start, stop and match_doc_id for neighbours in sorted rows that share 50 words, both ways."""
-    head, doc, start = (table.column(c).to_numpy() for c in ("head", "doc_id", "start"))
-    after, before = (
-        _common(np.frombuffer(b"".join(table.column(c).to_pylist()), ">u2").reshape(-1, UNIT)) for c in ("after", "before")
-    )
-    hit = np.flatnonzero((head[1:] == head[:-1]) & (doc[1:] != doc[:-1]) & (after + before + UNIT >= SHARED))
-    sides = [(hit, hit + 1), (hit + 1, hit)]
-    return [
-        np.concatenate(c)
-        for c in zip(*[(doc[a], start[a] - before[hit], start[a] + UNIT + after[hit], doc[b]) for a, b in sides])
-    ]
-
-
-_MATCH = "doc_id long, start long, stop long, match_doc_id long"
-_EDGE = f"edge struct<part:int,last:boolean,{_SUFFIX.replace(' ', ':').replace(',:', ',')}>"
-
-
-def sorted_matches(suffixes: DataFrame, *order: str) -> DataFrame:
-    """Matches between neighbours when the suffixes are sorted by `order`."""
-    names = [f.split()[0] for f in _MATCH.split(", ")]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, last = TaskContext.get().partitionId(), None
-
-        def rows(found: list[np.ndarray], edges: list[dict]) -> pa.RecordBatch:
-            n = len(found[0])
-            columns = [pa.array([*c.tolist(), *[None] * len(edges)], pa.int64()) for c in found]
-            return pa.RecordBatch.from_arrays([*columns, pa.array([None] * n + edges, edge_type)], names=[*names, "edge"])
-
-        edge_type = pa.struct(
-            [("part", pa.int32()), ("last", pa.bool_()), ("head", pa.int64()), ("after", pa.binary()), ("before", pa.binary())]
-            + [("doc_id", pa.int64()), ("start", pa.int32())]
-        )
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            edges = [] if last else [{"part": part, "last": False} | batch.slice(0, 1).to_pylist()[0]]
-            table = pa.Table.from_batches([last, batch] if last else [batch])
-            last = batch.slice(batch.num_rows - 1)
-            yield rows(neighbour_matches(table), edges)
-        if last:
-            yield rows([np.zeros(0, np.int64)] * 4, [{"part": part, "last": True} | last.to_pylist()[0]])
-
-    ranged = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-    found = saved(ranged.mapInArrow(run, f"{_MATCH}, {_EDGE}"), "suffix-matches")
-    # Two rows for each partition: the last of one is the neighbour of the first of the next.
-    edges = found.where("edge IS NOT NULL").select("edge.*").orderBy("part", "last").toArrow()
-    columns = [c.tolist() for c in neighbour_matches(edges)] if edges.num_rows > 1 else [[]] * 4
-    return found.where("edge IS NULL").drop("edge").unionAll(suffixes.sparkSession.createDataFrame(list(zip(*columns)), _MATCH))
+def shared_windows(docs: DataFrame) -> DataFrame:
+    """`doc_id` and `start` of every window that another document holds too, and the smallest id of those documents."""
+    heads = KeyFilter(repeated_heads(docs), "head")
+    ids = window_rows(docs, heads).groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+    shared = saved(ids.where("least < most"), "shared-windows")
+    found = saved(window_rows(docs, heads, KeyFilter(shared, "key")).join(shared, "key"), "window-places")
+    # The document with the smallest id is matched with the next one.
+    following = found.where("doc_id > least AND doc_id < most").groupBy("key").agg(F.min("doc_id").alias("next"))
+    first = found.where("doc_id = least").join(following, "key", "left").withColumn("match_doc_id", F.coalesce("next", "most"))
+    others = found.where("doc_id > least").withColumn("match_doc_id", F.col("least"))
+    return first.select("doc_id", "start", "match_doc_id").unionAll(others.select("doc_id", "start", "match_doc_id"))
 
 
 def shared_passages(docs: DataFrame) -> DataFrame:
@@ -143,15 +89,11 @@ def shared_passages(docs: DataFrame) -> DataFrame:
 
     Documents that share nothing have no row.
     """
-    suffixes = saved(suffix_rows(texts(docs).where("doc_id IS NOT NULL")), "suffixes")
-    ways = [("head", "after", "before", "doc_id", "start"), ("head", "before", "after", "doc_id", "start")]
-    right, left = (sorted_matches(suffixes, *way) for way in ways)
-    by_start = Window.partitionBy("doc_id").orderBy("start", "stop")
-    reach = F.max("stop").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    matches = right.unionAll(left).groupBy("doc_id", "start", "stop").agg(F.min("match_doc_id").alias("match_doc_id"))
-    parts = matches.withColumn("new", F.when(F.col("start") <= reach, 0).otherwise(1)).withColumn("part", F.sum("new").over(by_start))
-    return (
-        parts.groupBy("doc_id", "part")
-        .agg(F.min("start").alias("first_word"), F.max("stop").alias("stop"), F.min("match_doc_id").alias("match_doc_id"))
-        .select("doc_id", "first_word", (F.col("stop") - F.col("first_word")).alias("n_words"), "match_doc_id")
-    )
+    found = shared_windows(texts(docs).where("doc_id IS NOT NULL"))
+    by_start = Window.partitionBy("doc_id").orderBy("start")
+    new = F.col("start") > F.lag("start", 1, -SHARED - 1).over(by_start) + SHARED
+    parts = found.withColumn("new", new.cast("int")).withColumn("part", F.sum("new").over(by_start))
+    start = F.min("start").cast("long")
+    return parts.groupBy("doc_id", "part").agg(
+        start.alias("first_word"), (F.max("start") + SHARED - start).alias("n_words"), F.min("match_doc_id").alias("match_doc_id")
+    ).select("doc_id", "first_word", "n_words", "match_doc_id")
