@@ -65,6 +65,15 @@ def test_words_that_only_stand_with_an_address_disclose_it(documents, prose):
     assert personal_data.redact(docs.limit(0)).count() == 0
 
 
+def test_disclosing_words_are_found_away_from_the_address(documents, prose):
+    # Invented address; the last text names "zebrafinch" without it.
+    texts = [f"{prose(i, 30)}\nask zebrafinch at q@w.example {prose(50 + i, 5)}\n{prose(90 + i, 30)}" for i in range(5)] + [prose(i, 99) for i in range(200, 240)]
+    texts.append(f"é🎉 {prose(7, 9)}\nwrite Zebrafinch or zebrafinch@w.example today")
+    masked = {r.doc_id: r.text for r in personal_data.redact(documents(texts)).collect()}
+    assert masked[45] == texts[45].replace("zebrafinch@w.example", "[EMAIL]").replace("Zebrafinch", "[TERM]")
+    assert "zebrafinch" not in "".join(masked.values())
+
+
 def test_quality_measures_and_verdicts(documents, spark, prose):
     good, bad = [prose(i, 200, 300) for i in range(40)], [" ".join(f"$x{i}{j}" for j in range(60)) for i in range(10)]
     repeated = "a b c d e f\n" * 3 + "last line # here"

@@ -5,8 +5,8 @@ a protected entity.  A word can reveal an entity without being one, so the
 corpus estimates how strongly: over all lines, the pointwise mutual information
 of word and entity, as a share of the information in the entity itself.  The
 share is 1 when the word stands only on lines with that entity.  Words above
-the disclosure threshold are found too, where they stand on a line with the
-entity that they reveal.
+the disclosure threshold are found too, wherever they stand: away from the entity
+they still give it away.
 
 Null text counts as empty and has no spans.  Repeated rows, repeated ids and
 null ids each get their own result.  Extra columns are ignored, or kept by `redact`.
@@ -157,6 +157,35 @@ def term_lines(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return counted.join(terms.select("term").distinct(), "term", "left_semi")
 
 
+def term_spans(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """Per `key` of `docs`, the spans of all its words that are among the given terms and outside of pattern matches."""
+    wanted = KeyFilter(terms, "term")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words = split_words(batch.column(1), lower=True)
+            hashes = words.hashes.view(np.int64)
+            picked = np.flatnonzero(wanted(hashes))
+            text = words.text_of_word()[picked]
+            # Spans count code points: all bytes but those that continue one.
+            points = np.concatenate(([0], np.cumsum((words.data & 0xC0) != 0x80)))
+            start, stop = (points[at[picked]] - points[words.offsets[text]] for at in (words.starts, words.ends))
+            free = np.ones(len(picked), bool)
+            for i in np.unique(text).tolist():
+                if found := pattern_spans(batch.column(1)[i].as_py()):
+                    own = slice(*np.searchsorted(text, (i, i + 1)))
+                    begins, _, ends = np.array(found).T
+                    reach = np.concatenate(([0], np.maximum.accumulate(ends)))
+                    free[own] = reach[np.searchsorted(begins, stop[own])] <= start[own]
+            columns = [batch.column(0).take(pa.array(text[free])), pa.array(hashes[picked[free]])]
+            columns += [pa.array(at[free].astype(np.int32)) for at in (start, stop)]
+            yield pa.RecordBatch.from_arrays(columns, names=["key", "term", "start", "stop"])
+
+    found = docs.mapInArrow(run, "key long, term long, start int, stop int").join(terms.distinct(), "term", "left_semi")
+    term = F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "stop")
+    return found.groupBy("key").agg(F.collect_set(term).alias("terms"))
+
+
 def find_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE, contexts: int = CONTEXTS) -> DataFrame:
     """Per row of `docs`: its `doc_id`, a `key` of id and text, and `spans`, sorted, with pattern matches and disclosing words.
 
@@ -180,11 +209,11 @@ def find_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE, contexts
         pairs.join(term_lines(plain, pairs), "term")
         .join(entities, "entity")
         .where((information > 0) & (shared >= disclosure * information))
-        .select("entity", "term")
+        .select("term")
+        .distinct()
     )
-    term = F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "stop")
-    terms = clues.join(revealing, ["entity", "term"]).groupBy("row").agg(F.collect_set(term).alias("terms"))
-    return found.join(terms, "row", "left").select(
+    terms = term_spans(plain.select(_key(F.col("doc_id"), F.col("text")), "text"), saved(revealing, "disclosing-terms"))
+    return found.join(terms, "key", "left").select(
         "key",
         "doc_id",
         F.array_sort(F.concat("spans", F.coalesce("terms", F.array().cast(f"array<{_SPAN}>")))).alias("spans"),
