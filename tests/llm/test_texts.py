@@ -74,6 +74,16 @@ def test_disclosing_words_are_found_away_from_the_address(documents, prose):
     assert "zebrafinch" not in "".join(masked.values())
 
 
+def test_lines_with_many_addresses_stay_small(documents, prose):
+    # Invented addresses; the long line stands in four texts, "heron" only there.
+    line = " ".join(f"{prose(i, 20, 10**6)} a{i}@w.example heron{i}" for i in range(200))
+    docs = documents([f"{line} {prose(500 + i, 3)}" for i in range(4)] + [prose(i, 99) + "\n" * 9 for i in range(600, 640)])
+    found = personal_data.find_patterns(docs.select("doc_id", docs["key"].cast("long"), "text")).toArrow()
+    assert found.nbytes < 3 * 4 * len(line)
+    masked = personal_data.redact(docs).where("doc_id = 0").first().text
+    assert "heron" not in masked and "@" not in masked and masked.count("[EMAIL]") == 200
+
+
 def test_quality_measures_and_verdicts(documents, spark, prose):
     good, bad = [prose(i, 200, 300) for i in range(40)], [" ".join(f"$x{i}{j}" for j in range(60)) for i in range(10)]
     repeated = "a b c d e f\n" * 3 + "last line # here"

@@ -14,6 +14,7 @@ null ids each get their own result.  Extra columns are ignored, or kept by `reda
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -71,8 +72,8 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(out)
 
 
-def _line_terms(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[str, str, list[tuple[int, int]]]]:
-    """For each line with entities: an entity's text, the line, and the spans of the words beside the entities."""
+def _entity_lines(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[str, list[str], list[str]]]:
+    """Each line with entities: its words joined by null characters, the entities' texts, and the words beside them."""
     lines: dict[int, list[tuple[int, int, int]]] = {}
     for span in spans:
         lines.setdefault(text.rfind("\n", 0, span[0]) + 1, []).append(span)
@@ -80,56 +81,49 @@ def _line_terms(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[str,
     for start, found in lines.items():
         stop = text.find("\n", start)
         line = text[start : stop if stop >= 0 else len(text)]
-        words, taken = [], 0
+        words, beside, taken = [], [], 0
         for m in _WORD.finditer(line):
+            words.append(m[0])
             while taken < len(found) and found[taken][2] <= start + m.start():
                 taken += 1
             if taken == len(found) or found[taken][0] >= start + m.end():
-                words.append((start + m.start(), start + m.end()))
-        if words:
-            out += [(text[a:b], line, words) for a, _, b in found]
+                beside.append(m[0])
+        if beside:
+            out.append(("\0".join(words), ["".join(text[a:b].split()) for a, _, b in found], beside))
     return out
 
 
 _SPAN = "struct<start:int,kind:int,stop:int>"
-_FOUND = f"row long, doc_id long, key long, n_lines long, spans array<{_SPAN}>, clues array<struct<entity:long,line:long,term:long,start:int,stop:int>>"
+_FOUND = f"doc_id long, key long, n_lines long, spans array<{_SPAN}>, lines array<struct<line:long, entities:array<long>, terms:array<long>>>"
 
 
-def _signed(hashes: np.ndarray) -> list[int]:
-    return hashes.view(np.int64).tolist()
+def _hashes(words: list[str], lower: bool = True) -> np.ndarray:
+    return split_words(pa.array(words, pa.string()), lower).hashes.view(np.int64)
 
 
 def find_patterns(docs: DataFrame) -> DataFrame:
-    """Per row its pattern spans, and the words that share a line with each entity."""
+    """Per row its pattern spans, and its different lines with entities: which entities and which other words each holds."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            spans, clues, lines = [], [], []
-            for text in batch.column(3).to_pylist():
+            spans, lines, n_lines = [], [], []
+            for text in batch.column(2).to_pylist():
                 text = text or ""
                 found = pattern_spans(text)
-                terms = _line_terms(text, found) if found else []
                 spans.append([{"start": a, "kind": k, "stop": b} for a, k, b in found])
-                lines.append(text.count("\n") + 1 if text else 0)
-                if not terms:
-                    clues.append([])
-                    continue
-                names = _signed(split_words(pa.array(["".join(e.split()) for e, _, _ in terms]), lower=True).hashes)
-                places = _signed(split_words(pa.array(["\0".join(_WORD.findall(x)) for _, x, _ in terms])).hashes)
-                words = iter(_signed(split_words(pa.array([text[a:b] for _, _, w in terms for a, b in w]), lower=True).hashes))
-                clues.append(
-                    [
-                        {"entity": e, "line": x, "term": next(words), "start": a, "stop": b}
-                        for e, x, (_, _, w) in zip(names, places, terms)
-                        for a, b in w
-                    ]
-                )
-            columns = [*batch.columns[:3], pa.array(lines, pa.int64())]
-            clue = pa.struct([(n, pa.int64()) for n in ("entity", "line", "term")] + [("start", pa.int32()), ("stop", pa.int32())])
+                n_lines.append(text.count("\n") + 1 if text else 0)
+                own = {}
+                for line, entities, terms in _entity_lines(text, found) if found else ():
+                    names = np.unique(_hashes(entities))
+                    # The same words can hold other entities when they are spaced differently.
+                    place = int(_hashes([line], lower=False)[0] ^ np.bitwise_xor.reduce(names))
+                    own[place] = {"line": place, "entities": names, "terms": np.unique(_hashes(terms))}
+                lines.append(list(own.values()))
+            line = pa.struct([("line", pa.int64()), ("entities", pa.list_(pa.int64())), ("terms", pa.list_(pa.int64()))])
             span = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("stop", pa.int32())])
             yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(spans, pa.list_(span)), pa.array(clues, pa.list_(clue))],
-                names=["row", "doc_id", "key", "n_lines", "spans", "clues"],
+                [*batch.columns[:2], pa.array(n_lines, pa.int64()), pa.array(spans, pa.list_(span)), pa.array(lines, pa.list_(line))],
+                names=["doc_id", "key", "n_lines", "spans", "lines"],
             )
 
     return docs.mapInArrow(run, _FOUND)
@@ -181,11 +175,50 @@ def term_spans(docs: DataFrame, terms: DataFrame) -> DataFrame:
             columns += [pa.array(at[free].astype(np.int32)) for at in (start, stop)]
             yield pa.RecordBatch.from_arrays(columns, names=["key", "term", "start", "stop"])
 
-    found = docs.mapInArrow(run, "key long, term long, start int, stop int").join(terms.distinct(), "term", "left_semi")
+    found = docs.mapInArrow(run, "key long, term long, start int, stop int").join(terms, "term", "left_semi")
     term = F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "stop")
     return found.groupBy("key").agg(F.collect_set(term).alias("terms"))
 
 
+def disclosing_terms(plain: DataFrame, found: DataFrame, disclosure: float, contexts: int) -> DataFrame:
+    """The words that disclose an entity.
+
+    Entities that stand on the same lines are compared once for all of them, and so are words.  So a
+    long line with many of both needs few comparisons, unless they also stand apart elsewhere.
+    """
+    total = float(max(found.agg(F.sum("n_lines")).first()[0] or 0, 1))
+    lines = found.select(F.explode("lines").alias("at")).select("at.*")
+
+    def standing(members: str, name: str) -> tuple[DataFrame, DataFrame]:
+        """On which lines each member stands and in how many texts; and a mark of its set of lines, with their number."""
+        places = saved(lines.select("line", F.explode(members).alias(name)).groupBy("line", name).agg(F.count("*").alias("n")), f"{name}-lines")
+        sets = places.groupBy(name).agg(F.bit_xor("line").alias("mark"), F.count("*").alias("contexts"), F.sum("n").alias("beside"))
+        return places, sets.where(F.col("contexts") >= contexts).drop("contexts")
+
+    entity_places, entities = standing("entities", "entity")
+    term_places, terms = standing("terms", "term")
+    entities = entities.groupBy("mark", F.col("beside").alias("entity_lines")).agg(F.min("entity").alias("entity")).drop("mark")
+    terms = saved(terms.join(term_lines(plain, terms), "term"), "terms-beside-entities")
+    # Even the rarest possible entity needs this share of a word's lines.
+    rarest = (1 - disclosure) * math.log(max(contexts, 1) / total) - 1e-9
+    likely = terms.where(F.log(F.col("beside") / F.col("lines")) >= rarest).groupBy("mark", "lines").agg(F.min("term").alias("term"))
+
+    def disclosed(together):
+        information = F.log(total / F.col("entity_lines"))
+        shared = F.log(total * together / (F.col("entity_lines") * F.col("lines")))
+        return (information > 0) & (shared >= disclosure * information)
+
+    pairs = (
+        entity_places.join(entities, "entity")
+        .join(term_places.drop("n").join(likely, "term"), "line")
+        .where(disclosed(F.least("entity_lines", "lines")))
+        .groupBy("entity", "entity_lines", "mark", "lines")
+        .agg(F.count("*").alias("contexts"), F.sum("n").alias("together"))
+        .where((F.col("contexts") >= contexts) & disclosed(F.col("together")))
+    )
+    return terms.join(pairs.select("mark", "lines").distinct(), ["mark", "lines"], "left_semi").select("term")
+
+
 def find_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE, contexts: int = CONTEXTS) -> DataFrame:
     """Per row of `docs`: its `doc_id`, a `key` of id and text, and `spans`, sorted, with pattern matches and disclosing words.
 
@@ -193,27 +226,10 @@ def find_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE, contexts
     entity's own information and they share at least `contexts` different lines.
     """
     plain = texts(docs)
-    found = saved(
-        find_patterns(plain.select(F.monotonically_increasing_id().alias("row"), "doc_id", _key(F.col("doc_id"), F.col("text")), "text")),
-        "personal-data",
-    )
-    total = found.agg(F.coalesce(F.sum("n_lines"), F.lit(0))).first()[0]
-    clues = found.select("row", F.explode("clues").alias("clue")).select("row", "clue.*")
-    places = clues.groupBy("entity", "term", "line").agg(F.count_distinct("row").alias("n"))
-    pairs = places.groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("n").alias("together"))
-    pairs = saved(pairs.where(F.col("contexts") >= contexts), "disclosing-pairs")
-    entities = clues.select("entity", "line", "row").distinct().groupBy("entity").agg(F.count("*").alias("entity_lines"))
-    information = F.log(F.lit(float(max(total, 1))) / F.col("entity_lines"))
-    shared = F.log(F.lit(float(max(total, 1))) * F.col("together") / (F.col("entity_lines") * F.col("lines")))
-    revealing = (
-        pairs.join(term_lines(plain, pairs), "term")
-        .join(entities, "entity")
-        .where((information > 0) & (shared >= disclosure * information))
-        .select("term")
-        .distinct()
-    )
-    terms = term_spans(plain.select(_key(F.col("doc_id"), F.col("text")), "text"), saved(revealing, "disclosing-terms"))
-    return found.join(terms, "key", "left").select(
+    keyed = plain.select("doc_id", _key(F.col("doc_id"), F.col("text")), "text")
+    found = saved(find_patterns(keyed), "personal-data")
+    revealing = saved(disclosing_terms(plain, found, disclosure, contexts), "disclosing-terms")
+    return found.join(term_spans(keyed.select("key", "text"), revealing), "key", "left").select(
         "key",
         "doc_id",
         F.array_sort(F.concat("spans", F.coalesce("terms", F.array().cast(f"array<{_SPAN}>")))).alias("spans"),
