@@ -137,6 +137,9 @@ def test_languages_of_held_out_texts(documents):
     assert held and all(rows[i].lang_pred == langs[i] for i in held)
     assert rows[300].lang_pred == rows[len(rows) - 1].lang_pred == "und" and all(0 <= r.score <= 1 for r in rows.values())
     assert language.in_known_language(docs).columns == docs.columns
+    for known in (docs, docs.withColumn("lang", F.lit(None).cast("string"))):
+        left = {r.doc_id for r in language.in_known_language(known).collect()}
+        assert left == {r.doc_id for r in docs.collect() if r.text and any(map(str.isalpha, r.text))}
     assert {r.lang_pred for r in language.predict_languages(docs.withColumn("lang", F.lit(None))).collect()} == {"und"}
 
 

@@ -210,13 +210,14 @@ def predict_languages(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     return found.select("doc_id", (~training_row(F.col("doc_id"))).alias("held_out"), "lang_pred", "score")
 
 
-def in_known_language(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
-    """The rows of `docs`, unchanged, whose text has a language."""
-    predict = _predictor(docs, sample)
+def in_known_language(docs: DataFrame) -> DataFrame:
+    """The rows of `docs`, unchanged, whose text holds a letter.
+
+    Scores do not decide this: real texts in languages without labels score as low as random letters.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, FEATURE_ROWS):
-            lang, _ = predict(batch.column(batch.schema.get_field_index("text")))
-            yield batch.filter(pa.array(lang != UNKNOWN))
+            yield batch.filter(pa.array(has_letter(batch.column(batch.schema.get_field_index("text")).to_pylist())))
 
     return docs.mapInArrow(run, docs.schema)
