@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerlake.llm import (
     bpe,
     contamination,
+    filter_audit,
     language,
     lattice,
     near_duplicates,
@@ -16,9 +17,11 @@ from tickerlake.llm import (
     personal_data,
     quality,
     repeated_passages,
+    spelling,
     suffixes,
+    web_pages,
 )
-from tickerlake.llm.frames import read_documents
+from tickerlake.llm.frames import bound_batches, read_documents
 
 VOCABULARY = "word_bpe_49k.json"
 PIECES = "piece_bpe_32k.model"
@@ -78,3 +81,19 @@ def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share with others."""
     return suffixes.shared_passages(read_documents(spark, tables_dir))
+
+
+def spelling_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of all documents with the commoner spelling that each may stand for."""
+    return spelling.spelling_variants(read_documents(spark, tables_dir))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five document filters remove, in every order and language."""
+    return filter_audit.audit_filters(read_documents(spark, tables_dir), _table(spark, tables_dir, "labels"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of each web page."""
+    bound_batches(spark)
+    return web_pages.main_texts(_table(spark, tables_dir, "pages"))
