@@ -31,8 +31,9 @@ from tokenizers import Tokenizer
 
 from tickerlake.llm.words import slices
 
-CACHED_WORDS = 300_000
-NEVER = np.iinfo(np.int64).max
+# Words and pieces kept at a time, which bounds the memory of a worker process.
+CACHED = 200_000
+NEVER = np.iinfo(np.int32).max
 _ACCENTED = "ß-öø-ÿ"
 # Words of printable ASCII and accented Latin-1 letters: normalising them only lowers their case.
 _WESTERN = re.compile("[!-~À-ÖØ-öø-ÿ]+").fullmatch
@@ -83,8 +84,9 @@ class WordBpe:
         for text in self.inner:
             if len(text) > 3:
                 self.reach[text[:4]] = max(self.reach.get(text[:4], 0), len(text))
+        # A piece of ASCII characters is encoded like the word of the same text, so both share one entry.
         self.words: dict[str, tuple[int, ...]] = {}
-        self.encoded: dict[str, tuple[int, ...]] = {}
+        self.other_pieces: dict[str, tuple[int, ...]] = {}
 
     def _edges(self, joined: np.ndarray) -> list[np.ndarray]:
         """Per token, the pieces that ever stood at its right and left edge, and the merge that absorbed each."""
@@ -97,7 +99,7 @@ class WordBpe:
             left[c], left_used[c] = [c, *left[a]], [NEVER, rank, *left_used[a][1:]]
 
         def table(rows: list[list[int]], fill: int) -> np.ndarray:
-            out = np.full((self.size, max(map(len, rows))), fill, np.int64)
+            out = np.full((self.size, max(map(len, rows))), fill, np.int32)
             for i, row in enumerate(rows):
                 out[i, : len(row)] = row
             return out
@@ -109,7 +111,7 @@ class WordBpe:
         apart = np.ones(len(a), bool)
         for i in range(self.right_edge.shape[1]):
             for j in range(self.left_edge.shape[1]):
-                x, y = self.right_edge[a, i], self.left_edge[b, j]
+                x, y = self.right_edge[a, i].astype(np.int64), self.left_edge[b, j]
                 both = np.flatnonzero((x >= 0) & (y >= 0) & apart)
                 if not len(both) or not len(self.pair_keys):
                     continue
@@ -158,7 +160,8 @@ class WordBpe:
     def learn(self, words: Iterable[str]) -> None:
         """Encode words not seen before and keep the results."""
         pieces = {word: self.pieces(word) for word in words}
-        distinct = list({p for parts in pieces.values() for p in parts if isinstance(p, str)}.difference(self.encoded))
+        distinct = {p for parts in pieces.values() for p in parts if isinstance(p, str)}
+        distinct = [p for p in distinct if p not in (self.words if p.isascii() else self.other_pieces)]
         proposed = [self.propose(p) for p in distinct]
         sizes = np.array([len(p or ()) for p in proposed], np.int64)
         flat = np.fromiter(chain.from_iterable(p or () for p in proposed), np.int64, sizes.sum())
@@ -167,26 +170,29 @@ class WordBpe:
         pairs, index = np.unique(flat[side] * self.size + flat[side + 1], return_inverse=True)
         apart = self.compatible(pairs // self.size, pairs % self.size)[index]
         failed = {*owner[side][~apart].tolist(), *(i for i, p in enumerate(proposed) if p is None)}
-        encoded = self.encoded
-        encoded.update((p, tuple(self.merge(p) if i in failed else proposed[i])) for i, p in enumerate(distinct))
+        for i, piece in enumerate(distinct):
+            known = self.words if piece.isascii() else self.other_pieces
+            known[piece] = tuple(self.merge(piece) if i in failed else proposed[i])
         for word, parts in pieces.items():
             if len(parts) == 1 and isinstance(parts[0], str):
-                self.words[word] = encoded[parts[0]]
+                self.words[word] = self.piece(parts[0])
             else:
-                self.words[word] = tuple(chain.from_iterable([p] if isinstance(p, int) else encoded[p] for p in parts))
+                self.words[word] = tuple(chain.from_iterable([p] if isinstance(p, int) else self.piece(p) for p in parts))
+
+    def piece(self, piece: str) -> tuple[int, ...]:
+        return (self.words if piece.isascii() else self.other_pieces)[piece]
 
     def forget(self) -> None:
         """Free the memory of all words and pieces encoded so far."""
         self.words.clear()
-        self.encoded.clear()
+        self.other_pieces.clear()
+        pa.default_memory_pool().release_unused()
 
     def encode(self, texts: list[str | None]) -> pa.ListArray:
         split = [words_of(t) if t else [] for t in texts]
         new = set(chain.from_iterable(split)).difference(self.words)
-        if len(self.words) + len(new) > CACHED_WORDS:
-            self.words.clear()
-            if len(self.encoded) > CACHED_WORDS:
-                self.encoded.clear()
+        if len(self.words) + len(self.other_pieces) + len(new) > CACHED:
+            self.forget()
             new = set(chain.from_iterable(split))
         self.learn(new)
         known = self.words.__getitem__
