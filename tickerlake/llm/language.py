@@ -18,6 +18,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -210,14 +211,19 @@ def predict_languages(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     return found.select("doc_id", (~training_row(F.col("doc_id"))).alias("held_out"), "lang_pred", "score")
 
 
-def in_known_language(docs: DataFrame) -> DataFrame:
-    """The rows of `docs`, unchanged, whose text holds a letter.
+def in_known_language(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """The rows of `docs` whose text holds a letter, with the predicted language where `lang` is null.
 
-    Scores do not decide this: real texts in languages without labels score as low as random letters.
+    Scores do not decide which rows stay: real texts in languages without labels score as low as random letters.
+    If no row has a language to learn from, null ones stay null.
     """
+    predict = _predictor(docs, sample)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, FEATURE_ROWS):
-            yield batch.filter(pa.array(has_letter(batch.column(batch.schema.get_field_index("text")).to_pylist())))
+            texts, at = batch.column(batch.schema.get_field_index("text")), batch.schema.get_field_index("lang")
+            named, _ = predict(texts)
+            langs = pc.coalesce(batch.column(at), pa.array(np.where(named == UNKNOWN, None, named), pa.string()))
+            yield batch.set_column(at, "lang", langs).filter(pa.array(has_letter(texts.to_pylist())))
 
     return docs.mapInArrow(run, docs.schema)
