@@ -132,3 +132,14 @@ def test_every_copy_of_a_shared_passage_is_found(documents, prose):
         expected |= {(i, at, 50, min(holders[window] - {i})) for at, window in enumerate(own) if holders[window] - {i}}
     assert len(expected) == 6
     assert {tuple(r) for r in shared_passages(documents(texts)).collect()} == expected
+
+
+def test_pairs_at_the_limit_are_found_at_any_similarity(documents, prose):
+    """Pairs whose sets share just enough: replacing the last words of a text takes one shingle for each from its set."""
+    for percent in (70, 80, 85):
+        texts, shared = [], -(-2 * 400 * percent // (100 + percent))
+        for seed in range(150):
+            text = prose(seed, 404, 10**6).split(" ")
+            texts += [" ".join(text), " ".join([*text[: shared + 4], *prose(seed + 1000, 400 - shared, 10**6).split(" ")])]
+        rows = near_duplicates(documents(texts), percent).collect()
+        assert all(r.component_id == r.doc_id - r.doc_id % 2 for r in rows), percent

@@ -35,13 +35,24 @@ from tickerlake.llm.words import mix, slices, split_words, windows
 SHINGLE = 5
 SIMILARITY = 85
 PLACES = 64
-BAND = 4
-LIKELY = 0.65
+# Share of pairs just similar enough that may never meet in a bucket.
+MISSED = 1e-4
 BLOCK_ROWS = 2048
 BLOCK_SHINGLES = 1 << 20
 STEP = 1 << 16
 
 
+def band_places(similarity: int) -> int:
+    """Most places a band can have (4 at most) so that similar pairs still agree on some whole band."""
+    return next(n for n in (4, 3, 2, 1) if n == 1 or (1 - (similarity / 100) ** n) ** (PLACES // n) <= MISSED)
+
+
+def likely_places(similarity: int) -> float:
+    """Equal places that similar pairs have but for one in 100,000: 4.5 standard deviations below the expected number."""
+    share = similarity / 100
+    return PLACES * share - 4.5 * (PLACES * share * (1 - share)) ** 0.5
+
+
 def shingle_sets(column: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of every text, sorted within it, and where each text's begin."""
     words = split_words(column, lower=lower)
@@ -91,16 +102,16 @@ def super_min_hash(hashes: np.ndarray, first: np.ndarray, places: int = PLACES)
 _SKETCH = "doc_id long, n_shingles long, set1 long, set2 long, signature binary, bands array<long>"
 
 
-def sketches(docs: DataFrame) -> DataFrame:
-    """Per row the size of its shingle set, a 128-bit key of the set, its signature and the signature's band keys."""
+def sketches(docs: DataFrame, band: int) -> DataFrame:
+    """Per row the size of its shingle set, a 128-bit key of the set, its signature and the keys of its bands of `band` places."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        factors = mix(np.arange(1, BAND + 1, dtype=np.uint64)) | np.uint64(1)
-        bands = np.arange(PLACES // BAND, dtype=np.uint64)
+        factors = mix(np.arange(1, band + 1, dtype=np.uint64)) | np.uint64(1)
+        bands = np.arange(PLACES // band, dtype=np.uint64)
         for batch in slices(batches):
             hashes, first = shingle_sets(batch.column(1))
             signature = super_min_hash(hashes, first)
-            keys = mix((mix(signature).reshape(len(signature), -1, BAND) * factors).sum(axis=2, dtype=np.uint64) + bands)
+            keys = mix((mix(signature[:, : len(bands) * band]).reshape(-1, len(bands), band) * factors).sum(axis=2, dtype=np.uint64) + bands)
             sums = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(h, dtype=np.uint64))) for h in (hashes, mix(hashes))]
             sets = [pa.array((s[first[1:]] - s[first[:-1]]).view(np.int64)) for s in sums]
             short = mix(signature).astype(np.uint16)
@@ -163,9 +174,14 @@ def _linked(members: DataFrame, prepare: Callable[[pa.Table], tuple[int, Callabl
     return members.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long")
 
 
-def _by_signature(table: pa.Table):
-    signature = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint16).reshape(-1, PLACES)
-    return len(signature), lambda at, rows: (signature[rows] == signature[at]).sum(axis=1) >= LIKELY * PLACES
+def _by_signature(similarity: int):
+    least = likely_places(similarity)
+
+    def prepare(table: pa.Table):
+        signature = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint16).reshape(-1, PLACES)
+        return len(signature), lambda at, rows: (signature[rows] == signature[at]).sum(axis=1) >= least
+
+    return prepare
 
 
 def _by_set(similarity: int):
@@ -218,7 +234,7 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     Two documents are linked if their shingle sets share at least `similarity` percent of their union.
     A component is named by its smallest id; that document alone is kept.
     """
-    sketch = saved(sketches(docs), "sketches")
+    sketch = saved(sketches(docs, band_places(similarity)), "sketches")
     same = ["n_shingles", "set1", "set2"]
     sets = sketch.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same)
     sets = saved(sets.agg(F.min(F.struct("doc_id", "signature", "bands")).alias("first")).select(*same, "first.*"), "distinct-sets")
@@ -227,7 +243,7 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     buckets = places.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = places.join(buckets, "band").join(sets.select(F.col("doc_id").alias("id"), "signature"), "id")
     cells = in_blocks(members, "band", F.ceil(F.col("size") / BLOCK_ROWS)).select("cell", "id", "signature")
-    likely = components(_linked(cells, _by_signature))
+    likely = components(_linked(cells, _by_signature(similarity)))
 
     family = likely.select(F.col("node").alias("id"), F.col("component").alias("family"))
     family = saved(family.unionAll(family.select(F.col("family").alias("id"), "family").distinct()), "families")
