@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from tickerlake.llm.frames import saved
+
 # Share of a page's text that its main container must hold.
 SHARE = 0.75
 
@@ -222,10 +224,11 @@ def main_texts(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars) of every page.
 
     Repeated rows and other columns do not matter.  The paths, one row for each
-    host, are broadcast only while Spark measures them as small.
+    host, are saved first: Spark then knows their size, and leaves the pages
+    where they are if the paths are small enough to broadcast.
     """
     pages = pages.select("page_id", "url", F.col("html").cast("string").alias("html"))
-    found = pages.withColumn("host", host_of(F.col("url"))).join(host_paths(pages), "host", "left")
+    found = pages.withColumn("host", host_of(F.col("url"))).join(saved(host_paths(pages), "host-paths"), "host", "left")
     return found.select("page_id", "url", text_at("html", "path").alias("text")).select(
         "*", F.length("text").cast("long").alias("n_chars")
     )
