@@ -20,6 +20,10 @@ JOBS = sorted(
 )
 
 
+# Reports whose doubles are sums over many rows, and the digits that any order of adding keeps.
+SUMMED = {"symbol_risk_report": 9}
+
+
 def test_every_reference_statement_has_a_job():
     assert len(JOBS) >= 50
 
@@ -28,5 +32,5 @@ def test_every_reference_statement_has_a_job():
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_reference_sql(spark, name, tables):
     folder = data_dir(tables)
-    problem = diff(getattr(jobs, name)(spark, folder), folder, reference_sql.statement(name))
+    problem = diff(getattr(jobs, name)(spark, folder), folder, reference_sql.statement(name), digits=SUMMED.get(name))
     assert problem is None, problem

@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions import parsing
 from tickerlake.functions.dates import DEFAULT_DAYS, as_date, date_part_columns
-from tickerlake.operators import asof, dimension, history, overview, requests, ticker
+from tickerlake.operators import asof, dimension, history, overview, requests, returns, ticker, versions
 from tickerlake.plans import overviews
+from tickerlake.plans.repair import repair_price_changes
 from tickerlake.session import new_work_dir
 from tickerlake.sources import tables
-from tickerlake.sources.price_store import load_price_table
+from tickerlake.sources.price_store import load_price_table, new_or_changed, read_price_store
 
 PRICES = "daily_price_record"
 COMPANIES = "company"
@@ -172,8 +173,9 @@ def selection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def overview_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-stocks overview as camel-case JSON, also written as JSON Lines files."""
     rendered = overviews.overview_as_json(all_stocks_overview(spark, tables_dir))
-    overviews.write_json_lines(rendered, output_dir(spark, "overview-json"))
-    return rendered
+    path = output_dir(spark, "overview-json")
+    overviews.write_json_lines(rendered, path)
+    return overviews.read_json_lines(spark, path)
 
 
 def overview_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -284,6 +286,22 @@ def price_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.price_consistency_check(prices_of(spark, tables_dir))
 
 
+def price_gaps_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.price_gaps_report(prices_of(spark, tables_dir))
+
+
+def symbol_risk_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return returns.symbol_risk_report(prices_of(spark, tables_dir))
+
+
+def price_change_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the price table, repair its previous values and changes in place, and read it back."""
+    store = output_dir(spark, "repaired-prices")
+    load_price_table(prices_of(spark, tables_dir), store)
+    repair_price_changes(spark, store)
+    return read_price_store(spark, store)
+
+
 def approx_volume_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.approx_volume_quantiles(prices_of(spark, tables_dir))
 
@@ -354,6 +372,10 @@ def approx_top_requested_symbols(spark: SparkSession, tables_dir: str) -> DataFr
     return requests.approx_top_requested_symbols(requests_of(spark, tables_dir))
 
 
+def request_latency_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return requests.request_latency_summary(requests_of(spark, tables_dir))
+
+
 def request_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.request_counts_by_hour(requests_of(spark, tables_dir))
 
@@ -397,6 +419,28 @@ def ticker_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ticker.ticker_corrections(ticker_lines_of(spark, tables_dir), prices_of(spark, tables_dir))
 
 
+def _saved(rows: DataFrame, purpose: str) -> DataFrame:
+    """The rows read back from the checkpoint folder, for results that a job reads several times."""
+    spark, path = rows.sparkSession, new_work_dir(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def price_history_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version that the price store ever held of a symbol and day, after loading the ticker lines."""
+    accepted = ticker.accepted_rows(ticker.checked_lines(ticker_lines_of(spark, tables_dir)))
+    loaded = _saved(versions.file_rows(accepted), "file-rows")
+    return versions.extend_versions(versions.first_versions(prices_of(spark, tables_dir)), loaded)
+
+
+def restated_request_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answered single-stock requests whose overview differs after loading the ticker lines."""
+    stored = prices_of(spark, tables_dir)
+    accepted = ticker.accepted_rows(ticker.checked_lines(ticker_lines_of(spark, tables_dir)))
+    changed = _saved(new_or_changed(ticker.winning_rows(accepted), stored), "changed-prices")
+    return asof.restated_request_answers(requests_of(spark, tables_dir), stored, changed)
+
+
 def price_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the price table into a year-partitioned store and read it back."""
     return load_price_table(prices_of(spark, tables_dir), output_dir(spark, "price-store"))

@@ -95,26 +95,62 @@ def _answers(rows: DataFrame, window: Window) -> DataFrame:
     )
 
 
-def request_overviews(requests: DataFrame, prices: DataFrame, *, prune_prices: bool = False) -> DataFrame:
-    """Per single-stock request: the year-to-start overview of its exact symbol.
+def _year_to_start(anchors: DataFrame, prices: DataFrame, *, prune: bool = False) -> DataFrame:
+    """The overview of each (symbol, start) from 1 January of start's year up to the day before start.
 
-    The selection is 1 January of start's year up to the day before start.
     Anchors sort before same-day prices, so a frame ending at the anchor holds
     exactly the earlier rows of that year.
     """
-    single = _single_requests(requests)
-    rows = _anchored(prices, _anchors(requests), F.col("start"), by_year=True, prune=prune_prices)
+    rows = _anchored(prices, anchors, F.col("start"), by_year=True, prune=prune)
     window = (
         Window.partitionBy("symbol", F.year("recorded_date"))
         .orderBy(F.col("recorded_date"), F.col("is_anchor").desc())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    answers = _answers(rows, window)
-    return single.join(answers, ["symbol", "start"], "left").select(
+    return _answers(rows, window)
+
+
+def request_overviews(requests: DataFrame, prices: DataFrame, *, prune_prices: bool = False) -> DataFrame:
+    """Per single-stock request: the year-to-start overview of its exact symbol."""
+    answers = _year_to_start(_anchors(requests), prices, prune=prune_prices)
+    return _single_requests(requests).join(answers, ["symbol", "start"], "left").select(
         "request_id", "symbol", "thirty_day_low", "thirty_day_high", "thirty_day_average_volume"
     )
 
 
+def restated_request_answers(requests: DataFrame, stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """Single-stock requests whose year-to-start overview a load has changed, with the old and the new answer.
+
+    `stored` is the price store before the load.  `changed` holds the loaded rows
+    that are new or differ from it, and should be saved, as it is read several
+    times.  A row can only change answers of its own symbol and year, so nothing
+    but these symbol-years is windowed, once as they were and once as they are.
+    """
+    symbol_years = changed.select("symbol", "year").distinct()
+    before = stored.join(symbol_years, ["symbol", "year"], "left_semi")
+    after = before.join(changed.select("symbol", "recorded_date"), ["symbol", "recorded_date"], "left_anti").unionByName(changed)
+    anchors = (
+        _anchors(requests)
+        .withColumn("year", F.year("start"))
+        .join(symbol_years, ["symbol", "year"], "left_semi")
+        .select("symbol", "start")
+    )
+    names = ["low", "high", "average_volume"]
+    old, new = (
+        _year_to_start(anchors, prices).toDF("symbol", "start", *[f"{time}_{name}" for name in names])
+        for time, prices in (("old", before), ("new", after))
+    )
+    differs = F.lit(False)
+    for name in names:
+        differs = differs | ~F.col(f"old_{name}").eqNullSafe(F.col(f"new_{name}"))
+    restated = old.join(new, ["symbol", "start"]).where(differs)
+    return (
+        _single_requests(requests)
+        .join(restated, ["symbol", "start"])
+        .select("request_id", "symbol", "start", *[f"{time}_{name}" for time in ("old", "new") for name in names])
+    )
+
+
 def request_overviews_trailing(
     requests: DataFrame, prices: DataFrame, *, days: int = DEFAULT_DAYS, prune_prices: bool = False
 ) -> DataFrame:

@@ -187,3 +187,66 @@ def approx_volume_quantiles(prices: DataFrame, *, accuracy: int = 10_000) -> Dat
             F.col("q")[1].cast("int").alias("p90_volume"),
         )
     )
+
+
+def price_gaps_report(prices: DataFrame) -> DataFrame:
+    """Per symbol and month, the weekdays without a price and the nearest known prices before and after each.
+
+    Each known price looks ahead to the next one, and only the days between are
+    expanded.  Two marks without a price, one day outside the symbol's first and
+    last row, turn missing days at either end into gaps like any other.
+    """
+    known = prices.where(F.col("value").isNotNull()).select("symbol", "recorded_date", "value")
+    ends = prices.groupBy("symbol").agg(F.min("recorded_date").alias("first"), F.max("recorded_date").alias("last"))
+    marks = ends.select(
+        "symbol",
+        F.explode(F.array(F.date_sub("first", 1), F.date_add("last", 1))).alias("recorded_date"),
+        F.lit(None).cast("double").alias("value"),
+    )
+    order = Window.partitionBy("symbol").orderBy("recorded_date")
+    day = F.explode(F.sequence(F.date_add("recorded_date", 1), F.date_sub("next_date", 1))).alias("day")
+    missing = (
+        known.unionByName(marks)
+        .select(
+            "symbol",
+            "recorded_date",
+            F.col("value").alias("before"),
+            F.lead("recorded_date").over(order).alias("next_date"),
+            F.lead("value").over(order).alias("after"),
+        )
+        .where(F.datediff("next_date", "recorded_date") > 1)
+        .select("symbol", "before", "after", day)
+        .where(F.weekday("day") < 5)
+    )
+    # A month has 23 weekdays at most, so these lists stay short.
+    days = F.array_sort(F.collect_list(F.struct("day", "before", "after")))
+    return (
+        missing.groupBy("symbol", F.year("day").alias("year"), F.month("day").alias("month"))
+        .agg(days.alias("days"))
+        .select(
+            "symbol",
+            "year",
+            "month",
+            F.col("days.day").alias("missing_days"),
+            F.col("days.before").alias("prices_before"),
+            F.col("days.after").alias("prices_after"),
+        )
+    )
+
+
+def repaired_changes(prices: DataFrame) -> DataFrame:
+    """All price rows with previous value and changes worked out anew from the stored prices.
+
+    The previous value is the symbol's last known price before the row.  Where
+    there is none, the delivered one stays, as the store may not reach back far
+    enough.  Changes are not rounded; the percentage of a previous value of 0 is null.
+    """
+    earlier = Window.partitionBy("symbol").orderBy("recorded_date").rowsBetween(Window.unboundedPreceding, -1)
+    known = F.last("value", ignorenulls=True).over(earlier)
+    previous = F.col("previous_value")
+    return (
+        prices.withColumn("previous_value", F.coalesce(known, previous))
+        .withColumn("value_change", F.col("value") - previous)
+        .withColumn("percent_change", F.when(previous != 0, F.col("value_change") / previous * 100))
+        .select(*prices.columns)
+    )

@@ -136,6 +136,24 @@ def request_counts_by_hour(requests: DataFrame, *, lateness_seconds: int = 3600)
     ).agg(F.count_distinct("request_id").alias("requests"))
 
 
+def request_latency_summary(requests: DataFrame) -> DataFrame:
+    """Per UTC day of the request: how many requests reached the log on time, minutes, hours or days late.
+
+    `longest_delay_us` is the lateness bound that would lose none of the day's requests.
+    """
+    delay = F.unix_micros("logged_at") - F.unix_micros("requested_at")
+    once = requests.select("request_id", utc_day(F.col("requested_at")).alias("request_day"), delay.alias("delay")).distinct()
+    minute, hour, day, delay = 60_000_000, 3_600_000_000, 86_400_000_000, F.col("delay")
+    return once.groupBy("request_day").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(delay <= minute).alias("on_time"),
+        F.count_if((delay > minute) & (delay <= hour)).alias("minutes_late"),
+        F.count_if((delay > hour) & (delay <= day)).alias("hours_late"),
+        F.count_if(delay > day).alias("days_late"),
+        F.max(delay).alias("longest_delay_us"),
+    )
+
+
 SERVICE_UTC_OFFSET_HOURS = -5
 
 

@@ -6,7 +6,7 @@ until the caller acts on the result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.functions.dates import DEFAULT_DAYS
@@ -83,6 +83,12 @@ def write_json_lines(rendered: DataFrame, path: str, *, mode: str = "overwrite")
     rendered.select("json").write.mode(mode).text(path)
 
 
+def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(symbol, json) of written JSON Lines files."""
+    lines = spark.read.text(path)
+    return lines.select(F.get_json_object("value", "$.symbol").alias("symbol"), F.col("value").alias("json"))
+
+
 def overview_as_text(overview: DataFrame) -> DataFrame:
     """(symbol, line): the one-line summary the service prints for an overview."""
     return overview.select("symbol", overview_line().alias("line"))

@@ -442,6 +442,51 @@ SELECT cs.symbol AS company_symbol, ps.symbol AS price_symbol
 FROM cs JOIN ps ON upper(regexp_replace(cs.symbol, '^\s+|\s+$', '', 'g')) = ps.symbol
 """
 
+_RETURNS = """usable AS (
+  SELECT symbol, recorded_date, value, value / lag(value) OVER w - 1 AS r, 1 - value / max(value) OVER w AS fall
+  FROM daily_price_record WHERE value > 0 AND isfinite(value)
+  WINDOW w AS (PARTITION BY symbol ORDER BY recorded_date)
+), market AS (
+  SELECT recorded_date, avg(r) AS m FROM usable WHERE r IS NOT NULL GROUP BY recorded_date
+)"""
+
+SYMBOL_RISK_REPORT = f"""
+WITH {_RETURNS}
+SELECT symbol, count(r) AS returns, stddev_samp(r) AS volatility,
+       CASE WHEN count(r) >= 2 AND var_pop(m) FILTER (WHERE r IS NOT NULL) > 0
+            THEN covar_pop(r, m) / var_pop(m) FILTER (WHERE r IS NOT NULL) END AS beta,
+       max(fall) AS max_drawdown
+FROM usable LEFT JOIN market USING (recorded_date) GROUP BY symbol
+"""
+
+PRICE_GAPS_REPORT = """
+WITH spans AS (
+  SELECT symbol, unnest(generate_series(min(recorded_date), max(recorded_date), INTERVAL 1 DAY))::DATE AS day
+  FROM daily_price_record GROUP BY symbol
+), known AS (SELECT symbol, recorded_date, value FROM daily_price_record WHERE value IS NOT NULL),
+missing AS (SELECT * FROM spans s ANTI JOIN known k ON s.symbol = k.symbol AND day = recorded_date WHERE isodow(day) < 6),
+dated AS (
+  SELECT m.symbol, day, b.value AS before, a.value AS after
+  FROM missing m ASOF LEFT JOIN known b ON m.symbol = b.symbol AND m.day > b.recorded_date
+  ASOF LEFT JOIN known a ON m.symbol = a.symbol AND m.day < a.recorded_date
+)
+SELECT symbol, CAST(year(day) AS INTEGER) AS year, CAST(month(day) AS INTEGER) AS month,
+       list(day ORDER BY day) AS missing_days, list(before ORDER BY day) AS prices_before,
+       list(after ORDER BY day) AS prices_after
+FROM dated GROUP BY ALL
+"""
+
+PRICE_CHANGE_REPAIR = """
+WITH known AS (
+  SELECT *, coalesce(last_value(value IGNORE NULLS) OVER (
+    PARTITION BY symbol ORDER BY recorded_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), previous_value) AS before
+  FROM daily_price_record
+)
+SELECT symbol, recorded_date, value, before AS previous_value, value - before AS value_change,
+       CASE WHEN before <> 0 THEN (value - before) / before * 100 END AS percent_change, share_volume, year, month, day
+FROM known
+"""
+
 # ---------------------------------------------------------------- requests
 
 _REQUESTS_ONCE = "req AS (SELECT DISTINCT request_id, requested_at, logged_at, symbol, start FROM stock_query)"
@@ -457,6 +502,17 @@ SELECT {_UTC_DAY.format(c='requested_at')} AS request_day, symbol, count(DISTINC
 FROM stock_query GROUP BY 1, 2
 """
 
+REQUEST_LATENCY_SUMMARY = f"""
+WITH {_REQUESTS_ONCE}, delays AS (
+  SELECT {_UTC_DAY.format(c='requested_at')} AS request_day, epoch_us(logged_at) - epoch_us(requested_at) AS us FROM req
+)
+SELECT request_day, count(*) AS requests, count(*) FILTER (us <= 60000000) AS on_time,
+       count(*) FILTER (us > 60000000 AND us <= 3600000000) AS minutes_late,
+       count(*) FILTER (us > 3600000000 AND us <= 86400000000) AS hours_late,
+       count(*) FILTER (us > 86400000000) AS days_late, max(us) AS longest_delay_us
+FROM delays GROUP BY request_day
+"""
+
 REQUEST_UNKNOWN_SYMBOLS = f"""
 SELECT symbol, count(DISTINCT request_id) AS requests, {_ts('min(requested_at)')} AS first_requested_at
 FROM stock_query
@@ -661,6 +717,26 @@ SELECT l.symbol, l.recorded_date,
 FROM loaded l LEFT JOIN daily_price_record d ON d.symbol = l.symbol AND d.recorded_date = l.recorded_date
 """
 
+PRICE_HISTORY_VERSIONS = f"""WITH {_PARSED}, moments AS (
+  SELECT symbol, recorded_date, NULL AS known_from, NULL AS file_name,
+         (value, previous_value, value_change, percent_change, share_volume) AS m
+  FROM daily_price_record
+  UNION ALL
+  SELECT symbol, recorded_date, received_at, file_name,
+         max((value, previous_value, value_change, percent_change, share_volume))
+  FROM parsed WHERE file_name NOT IN (SELECT file_name FROM checked WHERE reason IS NOT NULL)
+  GROUP BY ALL
+), marked AS (
+  SELECT *, row_number() OVER w = 1 OR m IS DISTINCT FROM lag(m) OVER w AS starts
+  FROM moments WINDOW w AS (PARTITION BY symbol, recorded_date ORDER BY known_from NULLS FIRST, file_name)
+)
+SELECT symbol, recorded_date, CAST(row_number() OVER w AS INTEGER) AS version, {_ts('known_from')} AS known_from,
+       {_ts('lead(known_from) OVER w')} AS known_until, file_name,
+       m[1] AS value, m[2] AS previous_value, m[3] AS value_change, m[4] AS percent_change, m[5] AS share_volume
+FROM marked WHERE starts
+WINDOW w AS (PARTITION BY symbol, recorded_date ORDER BY known_from NULLS FIRST, file_name)
+"""
+
 TICKER_INGEST = f"""WITH {_LOADED}, merged AS (
   SELECT * FROM loaded
   UNION ALL
@@ -673,6 +749,26 @@ SELECT *, CAST(year(recorded_date) AS INTEGER) AS year, CAST(month(recorded_date
 FROM merged
 """
 
+# The look-back still ends with the latest date stored before the load.
+LOAD_AND_ANSWER = f"""
+WITH after_load AS ({TICKER_INGEST}), {_PARAMS}
+SELECT symbol, company_name, min(value) AS thirty_day_low, max(value) AS thirty_day_high,
+       {_AVG_VOL} AS thirty_day_average_volume
+FROM after_load JOIN names USING (symbol), params
+WHERE recorded_date < start GROUP BY symbol, company_name
+"""
+
+RESTATED_REQUEST_ANSWERS = f"""
+WITH {_REQUESTS_ONCE}, after_load AS ({TICKER_INGEST}), old AS ({REQUEST_OVERVIEWS}),
+new AS ({REQUEST_OVERVIEWS.replace('daily_price_record', 'after_load')})
+SELECT request_id, req.symbol, req.start, old.thirty_day_low AS old_low, old.thirty_day_high AS old_high,
+       old.thirty_day_average_volume AS old_average_volume, new.thirty_day_low AS new_low,
+       new.thirty_day_high AS new_high, new.thirty_day_average_volume AS new_average_volume
+FROM req JOIN old USING (request_id) JOIN new USING (request_id)
+WHERE old_low IS DISTINCT FROM new_low OR old_high IS DISTINCT FROM new_high
+   OR old_average_volume IS DISTINCT FROM new_average_volume
+"""
+
 PRICE_UPSERT = TICKER_INGEST.replace(
     "FROM parsed p WHERE file_name NOT IN (SELECT file_name FROM rejected)", "FROM parsed p"
 )

@@ -64,14 +64,16 @@ def _take_places(spark: SparkSession, path: str, run: str, depth: int) -> None:
     _move(fs, ready, fs_path(spark, f"{path}/{DONE}{run}")[1])
 
 
-def replace_partitions(rows: DataFrame, path: str, columns: list[str], *, format: str = "parquet") -> None:
+def replace_partitions(
+    rows: DataFrame, path: str, columns: list[str], *, format: str = "parquet", options: dict[str, str] | None = None
+) -> None:
     """Replace the partitions that `rows` touch by exactly these rows.
 
     Call finish_replacement before reading what `rows` are merged with.
     """
     spark, run = rows.sparkSession, uuid.uuid4().hex
     path = path.rstrip("/")
-    rows.write.partitionBy(*columns).format(format).save(f"{path}/_writing-{run}")
+    rows.write.partitionBy(*columns).format(format).options(**(options or {})).save(f"{path}/_writing-{run}")
     fs, written = fs_path(spark, f"{path}/_writing-{run}")
     _move(fs, written, fs_path(spark, f"{path}/{READY}{run}")[1])
     _take_places(spark, path, run, len(columns))

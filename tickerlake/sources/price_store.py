@@ -7,8 +7,9 @@ cut-off prunes whole years, and a daily load rewrites only the months it
 touches instead of whole years.  Partitioning by symbol, as a keyed store
 would, makes many tiny files instead.
 
-Writes are single-writer.  An upsert rewrites only the (year, month)
-partitions a batch touches.  The merged months are written in full beside the
+Writes are single-writer.  An upsert first drops the rows that the store
+already holds, so loading the same files again writes nothing, and then rewrites
+only the (year, month) partitions that change.  The merged months are written in full beside the
 old ones before any of them changes places, and the next upsert first finishes
 a replacement that was stopped (see partition_swap), so a stopped load loses no
 stored row and can simply be run again.
@@ -24,8 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.functions.dates import date_part_columns
-from tickerlake.schemas import PRICE_COLUMNS, PRICE_KEY, PRICE_SCHEMA
-from tickerlake.session import path_exists
+from tickerlake.schemas import PRICE_COLUMNS, PRICE_KEY, PRICE_MEASURES, PRICE_SCHEMA
+from tickerlake.session import new_work_dir, path_exists, remove_own_path
 from tickerlake.sources.partition_swap import finish_replacement, replace_partitions
 from tickerlake.sources.tables import conform
 
@@ -77,12 +78,14 @@ def key_violations(prices: DataFrame) -> DataFrame:
     )
 
 
-def load_price_table(prices: DataFrame, path: str) -> DataFrame:
+def load_price_table(
+    prices: DataFrame, path: str | None, *, format: str = "parquet", options: dict[str, str] | None = None
+) -> DataFrame:
     """Initial load or full rewrite of the store from a price table.
 
     The key is checked first and nothing is written when it fails.  year,
     month and day are recomputed from recorded_date.  Returns the store as
-    read back.
+    read back.  A store with its own connector is appended to.
     """
     violations = key_violations(prices.select(*PRICE_KEY)).limit(1).collect()
     if violations:
@@ -90,11 +93,37 @@ def load_price_table(prices: DataFrame, path: str) -> DataFrame:
         raise DuplicateKeyError(
             f"price key ({row['symbol']!r}, {row['recorded_date']}) is null or repeated; nothing written"
         )
-    _arranged(with_date_parts(prices)).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(path)
-    return read_price_store(prices.sparkSession, path)
+    spark = prices.sparkSession
+    if format in FILE_FORMATS:
+        writer = _arranged(with_date_parts(prices)).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS)
+        writer.format(format).options(**(options or {})).save(path)
+    else:
+        _append(with_date_parts(prices), path, format, options)
+    return read_price_store(spark, path, format=format, options=options)
+
+
+FILE_FORMATS = ("parquet", "orc", "json", "csv")
+
 
+def _append(rows: DataFrame, path: str | None, format: str, options: dict[str, str] | None) -> None:
+    writer = rows.select(*PRICE_COLUMNS).write.format(format).options(**(options or {})).mode("append")
+    writer.save(path) if path else writer.save()
 
-FILE_FORMATS = ("parquet", "orc")
+
+def new_or_changed(updates: DataFrame, stored: DataFrame) -> DataFrame:
+    """The updates that `stored` does not hold already; a null equals only a null."""
+    old = stored.select(*[F.col(c).alias(f"old_{c}") for c in [*PRICE_KEY, *PRICE_MEASURES]])
+    same = F.lit(True)
+    for column in PRICE_KEY:
+        same = same & (F.col(column) == F.col(f"old_{column}"))
+    for column in PRICE_MEASURES:
+        same = same & F.col(column).eqNullSafe(F.col(f"old_{column}"))
+    return updates.join(old, same, "left_anti")
+
+
+def _months(rows: DataFrame) -> list[int]:
+    """Months of the rows as year * 100 + month, a set that the calendar bounds."""
+    return sorted(row[0] for row in rows.select(F.col("year") * 100 + F.col("month")).distinct().collect())
 
 
 def upsert_prices(
@@ -102,30 +131,37 @@ def upsert_prices(
 ) -> list[int]:
     """Replace or insert `updates` (one row per key) into the store at `path`.
 
-    For a file store, only the (year, month) partitions present in the batch
-    are read, merged and rewritten.  For a keyed store reached through its own
-    Spark connector (any other `format`), the rows are appended and the
-    store's primary key replaces existing rows.  Returns the years touched.
+    For a file store, only the (year, month) partitions that the batch changes
+    are merged and rewritten.  For a keyed store reached through its own Spark
+    connector (any other `format`), the rows are appended and the store's
+    primary key replaces existing rows.  Returns the years written.
     """
     spark = updates.sparkSession
     updates = with_date_parts(updates)
     if format not in FILE_FORMATS:
-        writer = updates.select(*PRICE_COLUMNS).write.format(format).options(**(options or {})).mode("append")
-        writer.save(path) if path else writer.save()
+        _append(updates, path, format, options)
         return sorted(r["year"] for r in updates.select("year").distinct().collect())
-    touched = [(r["year"], r["month"]) for r in updates.select(*PARTITION_COLUMNS).distinct().collect()]
-    if not touched:
-        return []
-    years = sorted({year for year, _ in touched})
     finish_replacement(spark, path, len(PARTITION_COLUMNS))
-    if path_exists(spark, path):
-        in_batch = F.lit(False)
-        for year, month in touched:
-            in_batch = in_batch | ((F.col("year") == year) & (F.col("month") == month))
-        current = read_price_store(spark, path, format=format).where(F.col("year").isin(years) & in_batch)
-        kept = current.join(updates.select(*PRICE_KEY), PRICE_KEY, "left_anti")
-        merged = kept.unionByName(updates)
-    else:
-        merged = updates
-    replace_partitions(_arranged(merged.select(*PRICE_COLUMNS)), path, PARTITION_COLUMNS, format=format)
-    return years
+    if not path_exists(spark, path):
+        years = sorted({month // 100 for month in _months(updates)})
+        if years:
+            replace_partitions(_arranged(updates), path, PARTITION_COLUMNS, format=format, options=options)
+        return years
+
+    def stored_in(months: list[int]) -> DataFrame:
+        # The years prune whole folders; the months within them are a partition filter too.
+        held = read_price_store(spark, path, format=format, options=options)
+        return held.where(F.col("year").isin({m // 100 for m in months}) & (F.col("year") * 100 + F.col("month")).isin(months))
+
+    work = new_work_dir(spark, "upsert")
+    try:
+        new_or_changed(updates, stored_in(_months(updates))).write.parquet(work)
+        changed = spark.read.schema(updates.schema).parquet(work)
+        months = _months(changed)
+        if months:
+            kept = stored_in(months).join(changed.select(*PRICE_KEY), PRICE_KEY, "left_anti")
+            merged = _arranged(kept.unionByName(changed).select(*PRICE_COLUMNS))
+            replace_partitions(merged, path, PARTITION_COLUMNS, format=format, options=options)
+    finally:
+        remove_own_path(spark, work)
+    return sorted({month // 100 for month in months})
