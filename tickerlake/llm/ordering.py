@@ -13,13 +13,17 @@ hash like one shared id.  Records that are equal throughout are interchangeable.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerlake.llm.frames import saved
+
 SHARDS = 16
 SEED = 17
 BUCKET_BYTES = 64 << 20
 BUCKET_ROWS = 200_000
+# Tasks that shuffle slots; another number gives another order.
+SLOT_TASKS = 64
 
 
 def shard_of(key: Column, shards: int, seed: int = SEED) -> Column:
@@ -58,22 +62,23 @@ def shuffled_shards(
     )
     order = F.struct(key.alias("doc_id"), "text_crc32", "size", "grown_shard", "record")
     held = dealt.groupBy("shard", "bucket").agg(F.sort_array(F.collect_list(order)).alias("rows"))
-    before = (
-        dealt.groupBy("shard", "bucket")
-        .agg(F.count("*").alias("n"))
-        .groupBy("shard")
-        .agg(F.collect_list(F.struct("bucket", "n")).alias("sizes"))
-    )
-    placed = held.join(before, "shard").select(
-        "shard",
-        F.aggregate(
-            F.filter("sizes", lambda s: s["bucket"] < F.col("bucket")), F.lit(0).cast("long"), lambda n, s: n + s["n"]
-        ).alias("start"),
-        F.posexplode(F.shuffle("rows", seed)).alias("place", "row"),
+    placed = held.join(shuffled_slots(dealt, seed), ["shard", "bucket"]).select(
+        "shard", F.explode(F.arrays_zip("rows", "slots")).alias("at")
     )
-    return placed.select(
-        "row.record", "row.size", "row.text_crc32", "shard", (F.col("start") + F.col("place")).alias("slot"), "row.grown_shard"
+    return placed.select("at.rows.record", "at.rows.size", "at.rows.text_crc32", "shard", F.col("at.slots").alias("slot"), "at.rows.grown_shard")
+
+
+def shuffled_slots(dealt: DataFrame, seed: int) -> DataFrame:
+    """(shard, bucket, slots): for each bucket the slots of its records, in random order."""
+    earlier = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = dealt.groupBy("shard", "bucket").agg(F.count("*").alias("n"))
+    slots = (
+        sizes.withColumn("start", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+        .repartition(SLOT_TASKS, "shard", "bucket")
+        .sortWithinPartitions("shard", "bucket")
+        .select("shard", "bucket", F.shuffle(F.sequence("start", F.col("start") + F.col("n") - 1), seed).alias("slots"))
     )
+    return saved(slots, "shuffled-slots")
 
 
 def write_shards(docs: DataFrame, path: str, **options: int) -> None:
