@@ -169,3 +169,30 @@ def test_every_record_gets_one_place(documents, prose, bucket_rows):
         assert [s for s, _ in sorted(own)] == list(range(len(own)))
         assert [i for _, i in sorted(own)] != sorted(i for _, i in own)
     assert ordering.shuffled_shards(docs.limit(0)).count() == 0
+
+
+def test_places_are_the_same_with_any_number_of_partitions(documents, spark, prose):
+    docs, before, found = documents([prose(i, 5) for i in range(500)]), spark.conf.get("spark.sql.shuffle.partitions"), []
+    for partitions in ("3", "64"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        rows = ordering.placements(ordering.shuffled_shards(docs.repartition(int(partitions)), shards=4, bucket_rows=20)).collect()
+        found.append({r.doc_id: (r.shard, r.slot) for r in rows})
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1] and len(found[0]) == 500
+
+
+def test_written_shards_hold_every_record_in_slot_order(documents, spark, prose, scratch):
+    docs = documents([*[prose(i, 5) for i in range(200)], *ODD_TEXTS])
+    ordering.write_shards(docs, f"{scratch}/shards", shards=3, bucket_rows=30)
+    written = spark.read.parquet(f"{scratch}/shards")
+    assert sorted(map(str, written.select(docs.columns).collect())) == sorted(map(str, docs.collect()))
+    for shard in range(3):
+        slots = [r._slot for r in written.where(F.col("_shard") == shard).select("_slot").collect()]
+        assert sorted(slots) == list(range(len(slots)))
+
+
+def test_short_benchmark_texts_match_exactly(documents, spark):
+    items = [(1, "two words"), (2, "one two three four five"), (3, "a b c d e f g"), (4, ""), (5, None)]
+    texts = ["Two  WORDS", "two words more", "x one two three four five y", "one two three FOUR six", "a b c d e f g", "a b c x e f g", *ODD_TEXTS]
+    found = contamination.find_contamination(documents(texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.first_word, r.n_words) for r in found} == {(0, 1, 0, 2), (2, 2, 1, 5), (4, 3, 0, 7)}

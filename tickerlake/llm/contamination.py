@@ -6,8 +6,10 @@ Seeds of the benchmark are held in memory in blocks of bounded size; every
 position of every document is looked up in each block.  A hit lines the two
 texts up, and the words around it must agree well enough to count.
 
-Benchmark texts of fewer than 8 words are too short to tell from ordinary prose
-and never match.  Null and empty texts match nothing.  Repeated benchmark texts
+Benchmark texts of fewer than 8 words match only if every word agrees.  Those of
+fewer than 5 words are too short for a seed and stand in ordinary prose by chance,
+so they match a document that consists of just these words.  Null and empty texts
+match nothing.  Repeated benchmark texts
 each match.  Rows without an id are matched like others.
 """
 
@@ -28,7 +30,8 @@ from tickerlake.llm.words import Words, mix, powers, slices, split_words
 MASKS = ("11111", "1101011", "1110101", "1011011")
 OVERLAP = 13
 AGREEMENT = 0.8
-SHORTEST = 8
+# Shorter benchmark texts must agree in every word.
+TOLERANT = 8
 BLOCK_WORDS = 500_000
 
 
@@ -50,21 +53,24 @@ class SeedIndex:
     first: np.ndarray
     seeds: np.ndarray
     places: np.ndarray
+    short: dict[bytes, list[int]]
 
     @classmethod
     def build(cls, items: pa.Array, column: pa.Array) -> SeedIndex:
         words = split_words(column, lower=True)
-        long = np.repeat(words.counts() >= SHORTEST, words.counts())
         found, places = [], []
         for mask in MASKS:
             own = seeds(words.hashes, mask)
             text = words.text_of_word()
-            at = np.flatnonzero((text[: len(own)] == text[len(mask) - 1 :]) & long[: len(own)])
+            at = np.flatnonzero((text[: len(own)] == text[len(mask) - 1 :]))
             found.append(own[at])
             places.append(at)
         values, places = np.concatenate(found), np.concatenate(places)
         order = np.argsort(values, kind="stable")
-        return cls(items, words.hashes, words.first, values[order], places[order])
+        short: dict[bytes, list[int]] = {}
+        for item in np.flatnonzero((words.counts() > 0) & (words.counts() < len(MASKS[0]))).tolist():
+            short.setdefault(words.hashes[words.first[item] : words.first[item + 1]].tobytes(), []).append(item)
+        return cls(items, words.hashes, words.first, values[order], places[order], short)
 
     def maybe(self) -> np.ndarray:
         bits = np.zeros(1 << 22, bool)
@@ -84,8 +90,12 @@ def matches(words: Words, index: SeedIndex, maybe: np.ndarray) -> list[tuple[int
         starts.append(np.repeat(hit, n))
         places.append(index.places[np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)])
     start, place = np.concatenate(starts), np.concatenate(places)
+    whole = []
+    for text in np.flatnonzero(words.counts() < len(MASKS[0])).tolist() if index.short else []:
+        own = words.hashes[words.first[text] : words.first[text + 1]]
+        whole += [(text, item, 0, len(own), len(own)) for item in index.short.get(own.tobytes(), ())]
     if not len(start):
-        return []
+        return whole
     item = np.searchsorted(index.first, place, "right") - 1
     lines = np.unique(np.stack([text_of[start], item, start - place]), axis=1)
     best: dict[tuple[int, int], tuple[int, int, int]] = {}
@@ -96,12 +106,12 @@ def matches(words: Words, index: SeedIndex, maybe: np.ndarray) -> list[tuple[int
         if b - a < size:
             continue
         same = np.concatenate(([0], np.cumsum(index.words[a:b] == words.hashes[a + shift : b + shift])))
-        good = np.flatnonzero(same[size:] - same[:-size] >= AGREEMENT * size)
+        good = np.flatnonzero(same[size:] - same[:-size] >= (AGREEMENT * size if size >= TOLERANT else size))
         if len(good):
             n = int(good[-1] - good[0]) + size
             found = (int(same[good[-1] + size] - same[good[0]]), n, int(a + shift + good[0] - words.first[text]))
             best[text, item] = max(best.get((text, item), found), found)
-    return [(t, i, at, n, agree) for (t, i), (agree, n, at) in sorted(best.items())]
+    return whole + [(t, i, at, n, agree) for (t, i), (agree, n, at) in sorted(best.items())]
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[SeedIndex]:
