@@ -22,6 +22,8 @@ and in any order.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -92,8 +94,11 @@ def start_request_overviews(
     stream = read_request_stream(spark, source_dir, files_per_batch=files_per_batch)
     fresh = stream.where(F.col("symbol").isNotNull()).dropDuplicates(["request_id"])
 
-    def answer(batch: DataFrame, batch_id: int) -> None:
-        answers = request_overviews(batch, prices, prune_prices=True).withColumn(BATCH, F.lit(int(batch_id)))
+    def answer(batch: DataFrame) -> None:
+        number = batch.select(BATCH).first()
+        if number is None:
+            return
+        answers = request_overviews(batch, prices, prune_prices=True).withColumn(BATCH, F.lit(number[0]))
         (
             answers.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -101,7 +106,7 @@ def start_request_overviews(
             .parquet(output_path)
         )
 
-    writer = fresh.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint_path)
+    writer = fresh.writeStream.foreachBatch(_once(answer)).option("checkpointLocation", checkpoint_path)
     return _trigger(writer, available_now, processing_time)
 
 
@@ -112,18 +117,32 @@ def read_request_answers(spark: SparkSession, output_path: str) -> DataFrame:
 
 
 def _running_counts(stream: DataFrame, lateness_seconds: int) -> DataFrame:
-    """Distinct on-time requests per UTC hour and kind so far, and when the last of them was logged."""
-    on_time = stream.where(
-        F.unix_micros("logged_at") - F.unix_micros("requested_at") <= F.lit(lateness_seconds * 1_000_000)
-    )
+    """Distinct on-time requests per UTC hour and kind so far, and when the last request of any kind was logged.
+
+    Requests logged too late count as none but still show how far the log has come.
+    """
+    on_time = F.unix_micros("logged_at") - F.unix_micros("requested_at") <= F.lit(lateness_seconds * 1_000_000)
     kind = F.when(F.col("symbol").isNull(), F.lit("all")).otherwise(F.lit("single"))
     return (
-        on_time.dropDuplicates(["request_id"])
+        stream.dropDuplicates(["request_id"])
         .groupBy(utc_hour_start(F.col("requested_at")).alias("hour_start"), kind.alias("kind"))
-        .agg(F.count(F.lit(1)).alias("requests"), F.max("logged_at").alias("last_logged_at"))
+        .agg(F.count_if(on_time).alias("requests"), F.max("logged_at").alias("last_logged_at"))
     )
 
 
+def _once(use: Callable[[DataFrame], None]) -> Callable[[DataFrame, int], None]:
+    """A micro-batch function that computes its batch once, however often `use` reads it."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn(BATCH, F.lit(int(batch_id))).persist()
+        try:
+            use(batch)
+        finally:
+            batch.unpersist()
+
+    return run
+
+
 def _replace_hours(spark: SparkSession, path: str, changed: DataFrame) -> None:
     """Put changed hours in the place of the same hours in a table partitioned by UTC year.
 
@@ -159,7 +178,7 @@ def _emit_hours(spark: SparkSession, output_path: str, lateness_seconds: int | N
         log_time = hours.agg(F.max(F.unix_micros("last_logged_at"))).first()[0]
         closes = F.unix_micros("hour_start") + F.lit((3600 + lateness_seconds) * 1_000_000)
         hours = hours.where(closes <= F.lit(log_time))
-    hours = hours.select("hour_start", "kind", "requests")
+    hours = hours.where("requests > 0").select("hour_start", "kind", "requests")
     if path_exists(spark, output_path):
         emitted = spark.read.parquet(output_path).select("hour_start", "kind", "requests")
         hours = hours.join(emitted, hours.columns, "left_anti")
@@ -185,11 +204,11 @@ def start_request_counts(
     """
     counts = _running_counts(read_request_stream(spark, source_dir, files_per_batch=files_per_batch), lateness_seconds)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        _replace_hours(spark, _running_path(output_path), batch)
+    def publish(batch: DataFrame) -> None:
+        _replace_hours(spark, _running_path(output_path), batch.drop(BATCH))
         _emit_hours(spark, output_path, lateness_seconds)
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint_path)
+    writer = counts.writeStream.outputMode("update").foreachBatch(_once(publish)).option("checkpointLocation", checkpoint_path)
     return _trigger(writer, available_now, processing_time)
 
 
@@ -216,10 +235,10 @@ def start_request_counts_any_order(
     """
     counts = _running_counts(read_request_stream(spark, source_dir, files_per_batch=files_per_batch), lateness_seconds)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        _replace_hours(spark, output_path, batch)
+    def publish(batch: DataFrame) -> None:
+        _replace_hours(spark, output_path, batch.where("requests > 0").drop(BATCH))
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint_path)
+    writer = counts.writeStream.outputMode("update").foreachBatch(_once(publish)).option("checkpointLocation", checkpoint_path)
     return _trigger(writer, available_now, processing_time)
 
 
