@@ -21,7 +21,7 @@ JOBS = sorted(
 
 
 # Reports whose doubles are sums over many rows, and the digits that any order of adding keeps.
-SUMMED = {"symbol_risk_report": 9}
+SUMMED = {"symbol_risk_report": 9, "momentum_backtest": 9}
 
 
 def test_every_reference_statement_has_a_job():

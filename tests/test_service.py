@@ -11,9 +11,12 @@ import os
 import pytest
 
 from tests.test_store_and_files import BASE, BATCH, parsed, write
+from tickerlake.operators import ticker as tk
+from tickerlake.plans.release import release_quarantined
 from tickerlake.plans.repair import repair_price_changes
 from tickerlake.plans.service import load_and_answer
-from tickerlake.schemas import COMPANY_SCHEMA
+from tickerlake.schemas import COMPANY_SCHEMA, TICKER_LINE_SCHEMA
+from tickerlake.sources.date_copy import fill_date_copy, follow_store, read_date_copy
 from tickerlake.sources.price_store import load_price_table, read_price_store, upsert_prices
 from tickerlake.sources.store import Store
 
@@ -91,3 +94,40 @@ def test_repair_carries_known_prices_forward_and_settles(spark, scratch):
         ("B", day[3]): (2.0, None, None, None, 4),
     }
     assert repair_price_changes(spark, store) == []
+
+
+def test_copy_by_date_follows_the_store(spark, scratch):
+    store, copy = Store(os.path.join(scratch, "store")), os.path.join(scratch, "by-date")
+    store.load_prices(parsed(spark, BASE))
+    fill_date_copy(store.prices(spark), copy)
+    loaded = parsed(spark, [*BATCH, BASE[0]])
+    store.upsert_prices(loaded)
+    written = follow_store(store.prices(spark), copy, loaded)
+    assert written == [dt.date(2017, 5, 29), dt.date(2017, 5, 31)]
+    assert sorted(map(tuple, read_date_copy(spark, copy).collect())) == sorted(map(tuple, store.prices(spark).collect()))
+    assert follow_store(store.prices(spark), copy, loaded) == []
+
+
+def test_released_rows_do_not_undo_later_deliveries(spark, scratch):
+    store = Store(os.path.join(scratch, "store"))
+    store.load_prices(parsed(spark, BASE))
+    row = "AAA|2017-05-{}|{}|8.0|0.0|0.0|10"
+    files = {
+        "1-bad": [row.format(30, 1.0), row.format(29, 2.0), "broken", BASE[3]],
+        "2-good": [row.format(30, 3.0)],
+        "3-bad": [row.format(28, 4.0), row.format(28, 5.0), ""],
+    }
+    lines = [(name, i, dt.datetime(2017, 7, 1), line) for name, own in files.items() for i, line in enumerate(own)]
+    checked = tk.checked_lines(spark.createDataFrame(lines, TICKER_LINE_SCHEMA))
+    store.upsert_prices(tk.winning_rows(tk.accepted_rows(checked)))
+    released = release_quarantined(checked, store, os.path.join(scratch, "report"))
+    found = {(r.symbol, r.recorded_date.day, r.file_name, r.kind, r.value) for r in released.collect()}
+    assert found == {("AAA", 29, "1-bad", "insert", 2.0), ("AAA", 28, "3-bad", "insert", 5.0), ("BIG", 1, "1-bad", "same", 5.0)}
+    after = sorted(map(tuple, store.prices(spark).collect()))
+    again = release_quarantined(checked, store, os.path.join(scratch, "again"))
+    assert {r.kind for r in again.collect()} == {"same"} and sorted(map(tuple, store.prices(spark).collect())) == after
+    # The store is now the one that applies every valid line.
+    lenient = Store(os.path.join(scratch, "lenient"))
+    lenient.load_prices(parsed(spark, BASE))
+    lenient.upsert_prices(tk.winning_rows(tk.parse_checked(checked)))
+    assert sorted(map(tuple, lenient.prices(spark).collect())) == after

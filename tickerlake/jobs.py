@@ -25,10 +25,13 @@ from tickerlake.functions import parsing
 from tickerlake.functions.dates import DEFAULT_DAYS, as_date, date_part_columns
 from tickerlake.operators import asof, dimension, history, overview, requests, returns, ticker, versions
 from tickerlake.plans import overviews
+from tickerlake.plans.release import release_quarantined
 from tickerlake.plans.repair import repair_price_changes
 from tickerlake.session import new_work_dir
 from tickerlake.sources import tables
+from tickerlake.sources.date_copy import follow_store, read_date_copy, fill_date_copy
 from tickerlake.sources.price_store import load_price_table, new_or_changed, read_price_store
+from tickerlake.sources.store import Store
 
 PRICES = "daily_price_record"
 COMPANIES = "company"
@@ -302,6 +305,10 @@ def price_change_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_price_store(spark, store)
 
 
+def momentum_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return returns.momentum_backtest(prices_of(spark, tables_dir))
+
+
 def approx_volume_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.approx_volume_quantiles(prices_of(spark, tables_dir))
 
@@ -441,6 +448,32 @@ def restated_request_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return asof.restated_request_answers(requests_of(spark, tables_dir), stored, changed)
 
 
+def _loaded_store(spark: SparkSession, tables_dir: str, purpose: str) -> tuple[Store, str, DataFrame]:
+    """A store filled from the price table, the folder around it, and the checked ticker lines, not loaded yet."""
+    work = output_dir(spark, purpose)
+    store = Store(f"{work}/store")
+    store.load_prices(prices_of(spark, tables_dir))
+    return store, work, _saved(ticker.checked_lines(ticker_lines_of(spark, tables_dir)), "checked-lines")
+
+
+def price_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and volume of each date, from a copy of the store by date that followed the load of the ticker lines."""
+    store, work, checked = _loaded_store(spark, tables_dir, "price-by-date")
+    fill_date_copy(store.prices(spark), f"{work}/by-date")
+    loaded = _saved(ticker.winning_rows(ticker.accepted_rows(checked)), "winners")
+    store.upsert_prices(loaded)
+    written = follow_store(store.prices(spark), f"{work}/by-date", loaded)
+    return history.volume_by_date(read_date_copy(spark, f"{work}/by-date"), written)
+
+
+def ticker_quarantine_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Good lines of rejected ticker files that were loaded after the accepted ones, and what each did to the store."""
+    store, work, checked = _loaded_store(spark, tables_dir, "release")
+    ticker.quarantined_lines(checked).where("reason is not null").write.parquet(f"{work}/quarantine")
+    store.upsert_prices(_saved(ticker.winning_rows(ticker.accepted_rows(checked)), "winners"))
+    return release_quarantined(checked, store, f"{work}/released")
+
+
 def price_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the price table into a year-partitioned store and read it back."""
     return load_price_table(prices_of(spark, tables_dir), output_dir(spark, "price-store"))

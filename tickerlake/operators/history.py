@@ -73,6 +73,14 @@ def market_daily_summary(prices: DataFrame) -> DataFrame:
     )
 
 
+def volume_by_date(prices: DataFrame, written: list) -> DataFrame:
+    """Per date: rows, total volume, and whether it is among the dates `written` again."""
+    return prices.groupBy("recorded_date").agg(
+        F.count(F.lit(1)).alias("price_rows"),
+        F.coalesce(F.sum(F.col("share_volume").cast("long")), F.lit(0)).alias("total_volume"),
+    ).withColumn("rewritten", F.col("recorded_date").isin(written))
+
+
 def latest_price_as_of(prices: DataFrame, *, as_of=None) -> DataFrame:
     """Each symbol's most recent non-null price on or before `as_of`.
 

@@ -67,3 +67,43 @@ def symbol_risk_report(prices: DataFrame) -> DataFrame:
             "max_drawdown",
         )
     )
+
+
+def momentum_backtest(prices: DataFrame, *, months_back: int = 12) -> DataFrame:
+    """Whether stocks that rose most over the past year do better in the next month.
+
+    Every month, the stocks are put in order of their rise over `months_back`
+    months and cut into tenths.  One row per month and tenth gives the number of
+    stocks, how many have a price in the following month, and their mean return
+    until then.  Only past prices decide a stock's tenth.
+    """
+    value, month = F.col("value"), F.year("recorded_date") * 12 + F.month("recorded_date") - 1
+    closes = (
+        prices.where((value > 0) & (value < float("inf")))
+        .groupBy("symbol", month.alias("month"))
+        .agg(F.max(F.struct("recorded_date", "value"))["value"].alias("close"))
+    )
+    history = Window.partitionBy("symbol").orderBy("month")
+
+    def close_at(months: int) -> Column:
+        return F.first("close").over(history.rangeBetween(months, months))
+
+    rises = closes.select(
+        "symbol", "month", (F.col("close") / close_at(-months_back)).alias("rise"), (close_at(1) / F.col("close") - 1).alias("next")
+    ).where(F.col("rise").isNotNull())
+    in_month = Window.partitionBy("month")
+    place = F.row_number().over(in_month.orderBy("rise", "symbol"))
+    tenth = F.ceil(10 * place / F.count(F.lit(1)).over(in_month)).cast("int")
+    return (
+        rises.select("month", "next", tenth.alias("tenth"))
+        .groupBy("month", "tenth")
+        .agg(F.count(F.lit(1)).alias("stocks"), F.count("next").alias("stocks_next"), F.avg("next").alias("next_return"))
+        .select(
+            F.floor(F.col("month") / 12).cast("int").alias("year"),
+            (F.col("month") % 12 + 1).cast("int").alias("month"),
+            "tenth",
+            "stocks",
+            "stocks_next",
+            "next_return",
+        )
+    )

@@ -154,8 +154,8 @@ def accepted_rows(checked: DataFrame) -> DataFrame:
     return parse_checked(checked.join(rejected, "file_name", "left_anti"))
 
 
-def winning_rows(rows: DataFrame) -> DataFrame:
-    """The row each key ends with after applying files in arrival order.
+def last_deliveries(rows: DataFrame) -> DataFrame:
+    """The row each key ends with after applying files in arrival order, and the file it came from.
 
     Files apply by (received_at, file_name); within one file the greatest
     (value, previous_value, value_change, percent_change, share_volume) wins.
@@ -167,17 +167,16 @@ def winning_rows(rows: DataFrame) -> DataFrame:
     return (
         rows.groupBy(*PRICE_KEY)
         .agg(F.max(order).alias("w"))
-        .select(
-            *PRICE_KEY,
-            *[F.col(f"w.{m}").alias(m) for m in PRICE_MEASURES],
-            F.year("recorded_date").alias("year"),
-            F.month("recorded_date").alias("month"),
-            F.dayofmonth("recorded_date").alias("day"),
-        )
-        .select(*PRICE_COLUMNS)
+        .select(*PRICE_KEY, *[F.col(f"w.{m}").alias(m) for m in PRICE_MEASURES], F.col("w.file_name").alias("file_name"))
+        .select("*", *date_part_columns(F.col("recorded_date")))
     )
 
 
+def winning_rows(rows: DataFrame) -> DataFrame:
+    """The price rows that last_deliveries leaves."""
+    return last_deliveries(rows).select(*PRICE_COLUMNS)
+
+
 def conflicting_keys(rows: DataFrame) -> DataFrame:
     """Keys one file delivers more than once with different parsed values."""
     return (

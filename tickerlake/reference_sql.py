@@ -459,6 +459,21 @@ SELECT symbol, count(r) AS returns, stddev_samp(r) AS volatility,
 FROM usable LEFT JOIN market USING (recorded_date) GROUP BY symbol
 """
 
+MOMENTUM_BACKTEST = """
+WITH closes AS (
+  SELECT symbol, date_trunc('month', recorded_date)::DATE AS m, max_by(value, recorded_date) AS v
+  FROM daily_price_record WHERE value > 0 AND isfinite(value) GROUP BY ALL
+), rises AS (
+  SELECT c.m, n.v / c.v - 1 AS next,
+         row_number() OVER (PARTITION BY c.m ORDER BY c.v / p.v, c.symbol) AS i, count(*) OVER (PARTITION BY c.m) AS n
+  FROM closes c JOIN closes p ON p.symbol = c.symbol AND p.m = c.m - INTERVAL 12 MONTH
+  LEFT JOIN closes n ON n.symbol = c.symbol AND n.m = c.m + INTERVAL 1 MONTH
+)
+SELECT CAST(year(m) AS INTEGER) AS year, CAST(month(m) AS INTEGER) AS month, CAST((10 * i + n - 1) // n AS INTEGER) AS tenth,
+       count(*) AS stocks, count(next) AS stocks_next, avg(next) AS next_return
+FROM rises GROUP BY ALL
+"""
+
 PRICE_GAPS_REPORT = """
 WITH spans AS (
   SELECT symbol, unnest(generate_series(min(recorded_date), max(recorded_date), INTERVAL 1 DAY))::DATE AS day
@@ -773,6 +788,33 @@ PRICE_UPSERT = TICKER_INGEST.replace(
     "FROM parsed p WHERE file_name NOT IN (SELECT file_name FROM rejected)", "FROM parsed p"
 )
 
+PRICE_BY_DATE = f"""
+WITH after_load AS ({TICKER_INGEST}), changed AS (
+  SELECT DISTINCT recorded_date FROM (SELECT * FROM after_load EXCEPT SELECT * FROM daily_price_record)
+)
+SELECT recorded_date, count(*) AS price_rows, CAST(coalesce(sum(share_volume), 0) AS BIGINT) AS total_volume,
+       recorded_date IN (SELECT recorded_date FROM changed) AS rewritten
+FROM after_load GROUP BY recorded_date
+"""
+
+TICKER_QUARANTINE_RELEASE = f"""
+WITH {_PARSED}, strict AS ({TICKER_INGEST}), last AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY symbol, recorded_date
+    ORDER BY received_at DESC, file_name DESC, value DESC, previous_value DESC,
+             value_change DESC, percent_change DESC, share_volume DESC) AS rn
+  FROM parsed
+)
+SELECT l.symbol, l.recorded_date, l.file_name,
+       CASE WHEN s.symbol IS NULL THEN 'insert'
+            WHEN (l.value, l.previous_value, l.value_change, l.percent_change, l.share_volume) IS NOT DISTINCT FROM
+                 (s.value, s.previous_value, s.value_change, s.percent_change, s.share_volume) THEN 'same'
+            ELSE 'update' END AS kind,
+       l.value, l.previous_value, l.value_change, l.percent_change, l.share_volume
+FROM last l LEFT JOIN strict s ON s.symbol = l.symbol AND s.recorded_date = l.recorded_date
+WHERE rn = 1 AND l.file_name IN (SELECT file_name FROM checked WHERE reason IS NOT NULL)
+"""
+
 PRICE_TABLE_LOAD = DATE_PARTS.replace(
     "SELECT symbol, recorded_date,",
     "SELECT symbol, recorded_date, value, previous_value, value_change, percent_change, share_volume,",
