@@ -103,13 +103,15 @@ def latest_price_as_of(prices: DataFrame, *, as_of=None) -> DataFrame:
 
 
 def symbol_coverage(prices: DataFrame) -> DataFrame:
-    """Per symbol: first and last day, rows, and weekdays in that span with no row."""
-    weekday_row = F.when(F.weekday("recorded_date") < 5, F.col("recorded_date"))
+    """Per symbol: first and last day, rows, and weekdays in that span with no row.
+
+    A symbol has one row a day, so its weekday rows are counted as they are.
+    """
     spans = prices.groupBy("symbol").agg(
         F.min("recorded_date").alias("first_date"),
         F.max("recorded_date").alias("last_date"),
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(weekday_row).alias("weekday_rows"),
+        F.count_if(F.weekday("recorded_date") < 5).alias("weekday_rows"),
     )
     return spans.select(
         "symbol",
