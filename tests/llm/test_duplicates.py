@@ -6,13 +6,14 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from tests.llm.conftest import ODD_TEXTS
 from tickerlake.llm.components import components, union_find
 from tickerlake.llm.near_duplicates import near_duplicates, super_min_hash, without_near_duplicates
 from tickerlake.llm import near_duplicates as near_module
 from tickerlake.llm.repeated_passages import remove_repeated_passages
-from tickerlake.llm.suffixes import shared_passages
+from tickerlake.llm.suffixes import ORDER, compare_neighbours, shared_passages
 
 
 def words_of(text):
@@ -134,6 +135,33 @@ def test_every_copy_of_a_shared_passage_is_found(documents, prose):
     assert {tuple(r) for r in shared_passages(documents(texts)).collect()} == expected
 
 
+def test_matches_do_not_depend_on_where_sorted_suffixes_are_cut(documents, prose, spark):
+    rng = random.Random(6)
+    rows = sorted((rng.randrange(4), rng.randrange(2), rng.randrange(5), i) for i in range(300))
+    rows += [(9, 9, i // 3, i) for i in range(40)] + [(10, 0, 1, i) for i in range(30)]
+    for size in (1, 2, 7, 1000):
+        parts = [pa.RecordBatch.from_pylist([dict(zip(ORDER, r)) for r in rows[at : at + size]]) for at in range(0, len(rows), size)]
+        found = [r for part in compare_neighbours(iter(parts)) for r in part.to_pylist()]
+        sure = {(r["doc_id"], r["start"]): r["match_doc_id"] for r in found if r["head"] is None}
+        expected = {}
+        for head, tail, doc_id, start in rows:
+            others = {r[2] for r in rows if r[:2] == (head, tail)} - {doc_id}
+            if others and (head, tail) != rows[0][:2]:
+                expected[doc_id, start] = min(others)
+        assert sure == expected
+        unsure = {(r["head"], r["tail"], r["doc_id"], r["start"]) for r in found if r["head"] is not None}
+        assert unsure == {r for r in rows if r[:2] in (rows[0][:2], (10, 0))}
+    # One passage in every text takes many tasks.
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    texts = [f"{prose(100 + i, i, 10**9)} {prose(1, 50)} {prose(300 + i, 9, 10**9)}" for i in range(200)]
+    found = {tuple(r) for r in shared_passages(documents(texts)).collect()}
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert found == {(i, i, 50, int(i == 0)) for i in range(200)}
+
+
 def test_pairs_at_the_limit_are_found_at_any_similarity(documents, prose):
     """Pairs whose sets share just enough: replacing the last words of a text takes one shingle for each from its set."""
     for percent in (70, 80, 85):

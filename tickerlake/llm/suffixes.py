@@ -1,16 +1,16 @@
-"""Find passages of 50 or more words that documents share, with sparse suffixes.
+"""Find passages of 50 or more words that documents share, with sorted sparse suffixes.
 
-A document keeps only the suffixes that begin where some window of 50 words has
-its 25 words with the smallest hash.  Equal windows keep the same place, so every
-window that two documents share has a kept suffix with the same first 25 words in
-both.  Those words stand at one place only for most of a corpus, which leaves few
-windows to compare.
+Content decides which suffixes are retained: some window of 50 words has its 25
+words with the smallest hash at their start.  Equal windows choose the same place,
+so a window that two documents share has a retained suffix with the same first 25
+words in both.  Those words stand at one place only for most of a corpus; around
+the places that are left, the suffixes that reach them are sorted.
 
-Each window that is left has its hash as key, and each key its smallest and
-largest id.  Where these differ, the window is shared, wherever it stands and
-however often.  Counting by key is combined before the shuffle, so a passage that
-is in every document does not gather in one task.  Overlapping windows of a
-document form one passage.
+Suffixes sort by their first 25 words, then by the next 25, each as one hash.
+Suffixes that share 50 words so follow each other without a gap, and comparing
+neighbours finds every match, however many documents hold it.  Sorting goes on by
+document and place, so that a passage which is in every document is spread over
+many tasks.  A match extends left and right over those that overlap it.
 
 Null and short texts share nothing.  Rows without an id are ignored.  Rows that
 repeat an id count as one document, and a document does not match itself.
@@ -30,6 +30,7 @@ from tickerlake.llm.words import Words, chosen_positions, slices, split_words, w
 
 SHARED = 50
 UNIT = SHARED // 2
+ORDER = ["head", "tail", "doc_id", "start"]
 
 
 def placed_windows(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -50,38 +51,86 @@ def repeated_heads(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "head long, n long").groupBy("head").agg(F.sum("n").alias("n")).where("n > 1")
 
 
-def window_rows(docs: DataFrame, heads: KeyFilter, keys: KeyFilter | None = None) -> DataFrame:
-    """Key, document and first word of the windows whose suffix, and whose own key if asked for, may be among the given ones."""
+def candidate_suffixes(docs: DataFrame, heads: KeyFilter) -> DataFrame:
+    """The suffixes from which a retained suffix with a repeated head is reached within 50 words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = split_words(batch.column(1))
             at, kept, head = placed_windows(words)
             at = at[heads(head[kept])]
-            key = windows(words.hashes, SHARED).view(np.int64)[at]
-            if keys:
-                likely = keys(key)
-                at, key = at[likely], key[likely]
             text = words.text_of_word()[at]
             start = (at - words.first[text]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key), batch.column(0).take(pa.array(text)), pa.array(start)], names=["key", "doc_id", "start"]
+                [pa.array(head[at]), pa.array(head[at + UNIT]), batch.column(0).take(pa.array(text)), pa.array(start)], names=ORDER
             )
 
-    return docs.mapInArrow(run, "key long, doc_id long, start int")
+    return docs.mapInArrow(run, "head long, tail long, doc_id long, start int")
+
+
+def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of sorted suffixes that follow or precede another document's equal 50 words, with that document.
+
+    Suffixes equal to the first or the last of a task may go on in another task.  Those come
+    without a match, but with their `head` and `tail`.  A `start` of -1 only tells that a
+    document has the words; its place is in another row.
+    """
+    first, held = None, [np.zeros(0, np.int64)] * 4
+
+    def rows(columns: list[np.ndarray], match: np.ndarray | None) -> pa.RecordBatch:
+        head, tail, doc_id, start = columns
+        none = pa.nulls(len(start), pa.int64())
+        keys = [none, none] if match is not None else [pa.array(head), pa.array(tail)]
+        values = [pa.array(doc_id), pa.array(start.astype(np.int32)), none if match is None else pa.array(match), *keys]
+        return pa.RecordBatch.from_arrays(values, names=["doc_id", "start", "match_doc_id", "head", "tail"])
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        columns = [np.concatenate((old, new.to_numpy(zero_copy_only=False))) for old, new in zip(held, batch.columns)]
+        head, tail, doc_id, start = columns
+        first = first or (head[0], tail[0])
+        begins = np.flatnonzero(np.concatenate(([True], (head[1:] != head[:-1]) | (tail[1:] != tail[:-1]))))
+        ends = np.append(begins[1:], len(head))
+        run = np.repeat(np.arange(len(begins)), ends - begins)
+        least = doc_id[begins][run]
+        # Where the second document of each run of equal suffixes begins, or the end of all rows.
+        others = np.append(np.flatnonzero(doc_id != least), len(head))
+        second = others[np.searchsorted(others, begins)]
+        shared = second < ends
+        match = np.where(doc_id != least, least, doc_id[np.where(shared, second, 0)][run])
+        unsure = (head == first[0]) & (tail == first[1])
+        sure = shared[run] & ~unsure & (start >= 0)
+        yield rows([c[sure] for c in columns], match[sure])
+        if unsure.any():
+            yield rows([c[unsure] for c in columns], None)
+        # The last run may go on.  Once it has two documents, they are all that later rows need to know.
+        if unsure[-1]:
+            held = [c[:0] for c in columns]
+        elif shared[-1]:
+            held = [c[[begins[-1], second[-1]]] for c in columns]
+            held[3] = np.array([-1, -1])
+        else:
+            held = [c[begins[-1] :] for c in columns]
+    if len(held[0]):
+        yield rows(held, None)
 
 
 def shared_windows(docs: DataFrame) -> DataFrame:
-    """`doc_id` and `start` of every window that another document holds too, and the smallest id of those documents."""
+    """`doc_id` and `start` of every 50 words that another document holds too, and the smallest id of those documents."""
     heads = KeyFilter(repeated_heads(docs), "head")
-    ids = window_rows(docs, heads).groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
-    shared = saved(ids.where("least < most"), "shared-windows")
-    found = saved(window_rows(docs, heads, KeyFilter(shared, "key")).join(shared, "key"), "window-places")
-    # The document with the smallest id is matched with the next one.
-    following = found.where("doc_id > least AND doc_id < most").groupBy("key").agg(F.min("doc_id").alias("next"))
-    first = found.where("doc_id = least").join(following, "key", "left").withColumn("match_doc_id", F.coalesce("next", "most"))
-    others = found.where("doc_id > least").withColumn("match_doc_id", F.col("least"))
-    return first.select("doc_id", "start", "match_doc_id").unionAll(others.select("doc_id", "start", "match_doc_id"))
+    ordered = candidate_suffixes(docs, heads).repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
+    found = saved(
+        ordered.mapInArrow(compare_neighbours, "doc_id long, start int, match_doc_id long, head long, tail long"), "suffix-matches"
+    )
+    # Each task leaves at most two different suffixes open, so the tables of their documents are small.
+    edges = found.where("head IS NOT NULL")
+    least = edges.groupBy("head", "tail").agg(F.min("doc_id").alias("least"))
+    edges = edges.join(F.broadcast(least), ["head", "tail"])
+    second = edges.where("doc_id > least").groupBy("head", "tail").agg(F.min("doc_id").alias("second"))
+    match = F.when(F.col("doc_id") > F.col("least"), F.col("least")).otherwise(F.col("second"))
+    closed = edges.where("start >= 0").join(F.broadcast(second), ["head", "tail"]).select("doc_id", "start", match.alias("match_doc_id"))
+    return found.where("head IS NULL").select("doc_id", "start", "match_doc_id").unionAll(closed)
 
 
 def shared_passages(docs: DataFrame) -> DataFrame:
