@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import hashlib
 import math
 import os
 import random
@@ -74,6 +75,50 @@ def test_disclosing_words_are_found_away_from_the_address(documents, prose):
     assert "zebrafinch" not in "".join(masked.values())
 
 
+def test_words_that_go_with_one_mail_domain_disclose_it(documents, prose):
+    # Invented people and addresses.  Each address stands once; all that repeats is the domain of a firm and that of a large provider.
+    texts = [f"{prose(i, 12, 200)}\n{prose(300 + i, 4, 200)} person{i} of Quillmark via n{i}x@qm.example {prose(600 + i, 4, 200)}" for i in range(12)]
+    texts += [f"{prose(900 + i, 9, 200)}\n{prose(i, 5, 200)} guest{i % 90} m{i}y@post.example {prose(i, 5, 200)}" for i in range(20, 320)]
+    texts += ["Someone from quillmark called."]
+    masked = {r.doc_id: r.text for r in personal_data.redact(documents(texts)).collect()}
+    for i, text in enumerate(texts):
+        hidden = re.sub(r"\S+@\S+", "[EMAIL]", text)
+        # "of" and "via" stand in the firm's lines alone.
+        assert masked[i] == re.sub(r"\b([Qq]uillmark|of|via)\b", "[TERM]", hidden)
+
+
+def spans_by_plain_patterns(text):
+    """Spans as the definitions of the four kinds put them, each kind on its own."""
+
+    def digits(match):
+        return re.sub("[^0-9]", "", match)
+
+    def luhn(number):
+        return sum(sum(divmod(int(d) * (1 + at % 2), 10)) for at, d in enumerate(reversed(number))) % 10 == 0
+
+    kinds = [
+        (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(part) < 256 for part in m.split("."))),
+        (r"[0-9]([\x20-]?[0-9])+", lambda m: 14 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 10 <= len(digits(m)) <= 15),
+    ]
+    return sorted((m.start(), kind, m.end()) for kind, (pattern, holds) in enumerate(kinds) for m in re.finditer(pattern, text) if holds(m[0]))
+
+
+def test_spans_and_digests_equal_plain_patterns(documents):
+    rng = random.Random(8)
+    # Random text from the characters that matter, with made-up numbers and addresses in between.
+    parts = ["4111 1111-1111 1111", "a@b.c", "10.2.3.4", "+1 (555) 010-0199", "@", ".", "..", " ", "\n", "-", "+", "7", "300", "é", "x_y", "0" * 15]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(25))) for _ in range(1500)] + ODD_TEXTS
+    rows = {r.doc_id: r for r in personal_data.span_digests(personal_data.find_personal_data(documents(texts), contexts=10**6)).collect()}
+    for i, text in enumerate(texts):
+        found = spans_by_plain_patterns(text or "")
+        written = ",".join(f"{personal_data.KINDS[kind]}:{a}:{b}" for a, kind, b in found)
+        counts = tuple(sum(kind == k for _, k, _ in found) for kind in range(4))
+        assert (rows[i].n_email, rows[i].n_ip, rows[i].n_card, rows[i].n_phone) == counts, text
+        assert rows[i].spans == written and rows[i].base_sha256 == hashlib.sha256(written.encode()).hexdigest()
+
+
 def test_lines_with_many_addresses_stay_small(documents, prose):
     # Invented addresses; the long line stands in four texts, "heron" only there.
     line = " ".join(f"{prose(i, 20, 10**6)} a{i}@w.example heron{i}" for i in range(200))

@@ -1,10 +1,15 @@
 """Find personal data in texts, and the words that give it away.
 
 Addresses, card and phone numbers are found by pattern.  Each matched value is
-a protected entity.  A word can reveal an entity without being one, so the
+a protected entity, and so is what the values of one owner have in common: a mail
+domain, a name, a network or a block of phone numbers.  Most values stand in a
+corpus once or twice, which is too rarely to learn from; what they share repeats.
+A word can reveal an entity without being one, so the
 corpus estimates how strongly: over all lines, the pointwise mutual information
 of word and entity, as a share of the information in the entity itself.  The
-share is 1 when the word stands only on lines with that entity.  Words above
+share is 1 when the word stands only on lines with that entity.  A word and an
+entity must also meet more often than chance explains in a corpus of that many
+lines, so a common domain does not taint the rare words around it.  Words above
 the disclosure threshold are found too, wherever they stand: away from the entity
 they still give it away.
 
@@ -72,8 +77,22 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(out)
 
 
+def protected(kind: int, value: str) -> list[str]:
+    """The entities that a matched value stands for: itself, and what it has in common with others of its owner."""
+    value = "".join(value.split())
+    if KINDS[kind] == "email":
+        name, domain = value.lower().rsplit("@", 1)
+        name = name.strip("0123456789._%+-")
+        return [value, f"@{domain}", *([f"{name}@"] if name else [])]
+    if KINDS[kind] == "ip":
+        return [value, value[: value.rindex(".") + 1]]
+    if KINDS[kind] == "phone":
+        return [value, f"+{_NOT_DIGIT.sub('', value)[:-4]}"]
+    return [value]
+
+
 def _entity_lines(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[str, list[str], list[str]]]:
-    """Each line with entities: its words joined by null characters, the entities' texts, and the words beside them."""
+    """Each line with entities: its words joined by null characters, the entities' names, and the words beside them."""
     lines: dict[int, list[tuple[int, int, int]]] = {}
     for span in spans:
         lines.setdefault(text.rfind("\n", 0, span[0]) + 1, []).append(span)
@@ -89,7 +108,7 @@ def _entity_lines(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[st
             if taken == len(found) or found[taken][0] >= start + m.end():
                 beside.append(m[0])
         if beside:
-            out.append(("\0".join(words), ["".join(text[a:b].split()) for a, _, b in found], beside))
+            out.append(("\0".join(words), [name for a, kind, b in found for name in protected(kind, text[a:b])], beside))
     return out
 
 
@@ -203,18 +222,18 @@ def disclosing_terms(plain: DataFrame, found: DataFrame, disclosure: float, cont
     rarest = (1 - disclosure) * math.log(max(contexts, 1) / total) - 1e-9
     likely = terms.where(F.log(F.col("beside") / F.col("lines")) >= rarest).groupBy("mark", "lines").agg(F.min("term").alias("term"))
 
-    def disclosed(together):
+    def disclosed(together, meetings):
         information = F.log(total / F.col("entity_lines"))
         shared = F.log(total * together / (F.col("entity_lines") * F.col("lines")))
-        return (information > 0) & (shared >= disclosure * information)
+        return (information > 0) & (shared >= disclosure * information) & (meetings * shared >= math.log(total))
 
     pairs = (
         entity_places.join(entities, "entity")
         .join(term_places.drop("n").join(likely, "term"), "line")
-        .where(disclosed(F.least("entity_lines", "lines")))
+        .where(disclosed(*[F.least("entity_lines", "lines")] * 2))
         .groupBy("entity", "entity_lines", "mark", "lines")
         .agg(F.count("*").alias("contexts"), F.sum("n").alias("together"))
-        .where((F.col("contexts") >= contexts) & disclosed(F.col("together")))
+        .where((F.col("contexts") >= contexts) & disclosed(F.col("together"), F.col("contexts")))
     )
     return terms.join(pairs.select("mark", "lines").distinct(), ["mark", "lines"], "left_semi").select("term")
 
@@ -223,7 +242,8 @@ def find_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE, contexts
     """Per row of `docs`: its `doc_id`, a `key` of id and text, and `spans`, sorted, with pattern matches and disclosing words.
 
     A word discloses an entity if their mutual information is at least `disclosure` times the
-    entity's own information and they share at least `contexts` different lines.
+    entity's own information, they share at least `contexts` different lines, and these
+    together tell more than it takes to name one line of the corpus.
     """
     plain = texts(docs)
     keyed = plain.select("doc_id", _key(F.col("doc_id"), F.col("text")), "text")
