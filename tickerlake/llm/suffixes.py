@@ -72,10 +72,10 @@ def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     """Rows of sorted suffixes that follow or precede another document's equal 50 words, with that document.
 
     Suffixes equal to the first or the last of a task may go on in another task.  Those come
-    without a match, but with their `head` and `tail`.  A `start` of -1 only tells that a
-    document has the words; its place is in another row.
+    without a match, but with their `head` and `tail`.  At most four rows of a task have a
+    `start` of -1: they tell the first two documents that have its first and its last words.
     """
-    first, held = None, [np.zeros(0, np.int64)] * 4
+    first, first_ids, held = None, [], [np.zeros(0, np.int64)] * 4
 
     def rows(columns: list[np.ndarray], match: np.ndarray | None) -> pa.RecordBatch:
         head, tail, doc_id, start = columns
@@ -104,6 +104,7 @@ def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield rows([c[sure] for c in columns], match[sure])
         if unsure.any():
             yield rows([c[unsure] for c in columns], None)
+            first_ids = np.unique([*first_ids, *np.unique(doc_id[unsure])[:2]])[:2]
         # The last run may go on.  Once it has two documents, they are all that later rows need to know.
         if unsure[-1]:
             held = [c[:0] for c in columns]
@@ -112,8 +113,32 @@ def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             held[3] = np.array([-1, -1])
         else:
             held = [c[begins[-1] :] for c in columns]
-    if len(held[0]):
-        yield rows(held, None)
+    if first:
+        last_ids = np.unique(held[2])
+        yield rows([c[held[3] >= 0] for c in held], None)
+        yield rows([np.repeat(key, len(first_ids)) for key in first] + [first_ids, np.full(len(first_ids), -1)], None)
+        yield rows([c[: len(last_ids)] for c in held[:2]] + [last_ids, np.full(len(last_ids), -1)], None)
+
+
+def match_open_rows(found: DataFrame) -> DataFrame:
+    """The rows that tasks left without a match, with the smallest other document that has the same words.
+
+    Up to four documents of each task decide that, so they are few enough to go to every task.
+    """
+    holders: dict[tuple[int, int], set[int]] = {}
+    for row in found.where("start < 0").select("head", "tail", "doc_id").collect():
+        holders.setdefault((row["head"], row["tail"]), set()).add(row["doc_id"])
+    least = {key: sorted(ids)[:2] for key, ids in holders.items() if len(ids) > 1}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc_id, start, head, tail = (batch.column(name).to_pylist() for name in ("doc_id", "start", "head", "tail"))
+            match = [next((x for x in least.get(key, ()) if x != own), None) for own, key in zip(doc_id, zip(head, tail))]
+            columns = [batch.column("doc_id"), batch.column("start"), pa.array(match, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "match_doc_id"])
+
+    opened = found.where("head IS NOT NULL AND start >= 0")
+    return opened.mapInArrow(run, "doc_id long, start int, match_doc_id long").where("match_doc_id IS NOT NULL")
 
 
 def shared_windows(docs: DataFrame) -> DataFrame:
@@ -123,14 +148,7 @@ def shared_windows(docs: DataFrame) -> DataFrame:
     found = saved(
         ordered.mapInArrow(compare_neighbours, "doc_id long, start int, match_doc_id long, head long, tail long"), "suffix-matches"
     )
-    # Each task leaves at most two different suffixes open, so the tables of their documents are small.
-    edges = found.where("head IS NOT NULL")
-    least = edges.groupBy("head", "tail").agg(F.min("doc_id").alias("least"))
-    edges = edges.join(F.broadcast(least), ["head", "tail"])
-    second = edges.where("doc_id > least").groupBy("head", "tail").agg(F.min("doc_id").alias("second"))
-    match = F.when(F.col("doc_id") > F.col("least"), F.col("least")).otherwise(F.col("second"))
-    closed = edges.where("start >= 0").join(F.broadcast(second), ["head", "tail"]).select("doc_id", "start", match.alias("match_doc_id"))
-    return found.where("head IS NULL").select("doc_id", "start", "match_doc_id").unionAll(closed)
+    return found.where("head IS NULL").select("doc_id", "start", "match_doc_id").unionAll(match_open_rows(found))
 
 
 def shared_passages(docs: DataFrame) -> DataFrame:
