@@ -120,27 +120,6 @@ def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield rows([c[: len(last_ids)] for c in held[:2]] + [last_ids, np.full(len(last_ids), -1)], None)
 
 
-def match_open_rows(found: DataFrame) -> DataFrame:
-    """The rows that tasks left without a match, with the smallest other document that has the same words.
-
-    Up to four documents of each task decide that, so they are few enough to go to every task.
-    """
-    holders: dict[tuple[int, int], set[int]] = {}
-    for row in found.where("start < 0").select("head", "tail", "doc_id").collect():
-        holders.setdefault((row["head"], row["tail"]), set()).add(row["doc_id"])
-    least = {key: sorted(ids)[:2] for key, ids in holders.items() if len(ids) > 1}
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            doc_id, start, head, tail = (batch.column(name).to_pylist() for name in ("doc_id", "start", "head", "tail"))
-            match = [next((x for x in least.get(key, ()) if x != own), None) for own, key in zip(doc_id, zip(head, tail))]
-            columns = [batch.column("doc_id"), batch.column("start"), pa.array(match, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "match_doc_id"])
-
-    opened = found.where("head IS NOT NULL AND start >= 0")
-    return opened.mapInArrow(run, "doc_id long, start int, match_doc_id long").where("match_doc_id IS NOT NULL")
-
-
 def shared_windows(docs: DataFrame) -> DataFrame:
     """`doc_id` and `start` of every 50 words that another document holds too, and the smallest id of those documents."""
     heads = KeyFilter(repeated_heads(docs), "head")
@@ -148,7 +127,12 @@ def shared_windows(docs: DataFrame) -> DataFrame:
     found = saved(
         ordered.mapInArrow(compare_neighbours, "doc_id long, start int, match_doc_id long, head long, tail long"), "suffix-matches"
     )
-    return found.where("head IS NULL").select("doc_id", "start", "match_doc_id").unionAll(match_open_rows(found))
+    # Up to four documents of each task settle what tasks left open, so this table is small.
+    holders = found.where("start < 0").groupBy("head", "tail").agg(F.array_sort(F.collect_set("doc_id")).alias("ids"))
+    least, second = F.get("ids", F.lit(0)), F.get("ids", F.lit(1))
+    match = F.coalesce("match_doc_id", F.when(F.col("doc_id") == least, second).otherwise(least))
+    settled = found.where("start >= 0").join(F.broadcast(holders), ["head", "tail"], "left")
+    return settled.select("doc_id", "start", match.alias("match_doc_id")).where("match_doc_id IS NOT NULL")
 
 
 def shared_passages(docs: DataFrame) -> DataFrame:
