@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions import parsing
 from tickerlake.functions.dates import DEFAULT_DAYS, as_date, date_part_columns
-from tickerlake.operators import asof, dimension, history, overview, requests, returns, ticker, versions
+from tickerlake.operators import asof, dimension, history, overview, peers, requests, returns, ticker, versions
 from tickerlake.plans import overviews
 from tickerlake.plans.release import release_quarantined
-from tickerlake.plans.repair import repair_price_changes
+from tickerlake.plans.repair import repair_price_changes, repair_symbols
 from tickerlake.session import new_work_dir
 from tickerlake.sources import tables
 from tickerlake.sources.date_copy import follow_store, read_date_copy, fill_date_copy
@@ -305,6 +305,10 @@ def price_change_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_price_store(spark, store)
 
 
+def symbol_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return peers.symbol_peers(prices_of(spark, tables_dir))
+
+
 def momentum_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return returns.momentum_backtest(prices_of(spark, tables_dir))
 
@@ -474,6 +478,16 @@ def ticker_quarantine_release(spark: SparkSession, tables_dir: str) -> DataFrame
     return release_quarantined(checked, store, f"{work}/released")
 
 
+def symbol_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the ticker lines, fold misspelled symbols of prices and companies into the right ones, and report each price moved."""
+    store, work, checked = _loaded_store(spark, tables_dir, "symbol-repair")
+    store.load_companies(companies_of(spark, tables_dir))
+    accepted = ticker.accepted_rows(checked)
+    store.upsert_prices(_saved(ticker.winning_rows(accepted), "winners"))
+    deliveries = versions.deliveries(prices_of(spark, tables_dir), versions.file_rows(accepted))
+    return repair_symbols(spark, store, deliveries, f"{work}/repair")
+
+
 def price_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the price table into a year-partitioned store and read it back."""
     return load_price_table(prices_of(spark, tables_dir), output_dir(spark, "price-store"))

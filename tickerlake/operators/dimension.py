@@ -71,6 +71,20 @@ def cleaned_symbol(symbol) -> F.Column:
     return F.upper(F.regexp_replace(symbol, r"^\s+|\s+\z", ""))
 
 
+def misspelled_symbols(prices: DataFrame, companies: DataFrame) -> DataFrame:
+    """(misspelled, symbol): spellings of a stored symbol that differ by case, or by white space or double quotes around it."""
+    known = price_symbols(prices)
+    clean = F.upper(F.regexp_replace("symbol", r'^[\s"]+|[\s"]+\z', ""))
+    return (
+        known.union(companies.select("symbol"))
+        .distinct()
+        .select(F.col("symbol").alias("misspelled"), clean.alias("symbol"))
+        .where(F.col("misspelled") != F.col("symbol"))
+        .join(known, "symbol", "left_semi")
+        .select("misspelled", "symbol")
+    )
+
+
 def company_symbol_near_matches(companies: DataFrame, prices: DataFrame) -> DataFrame:
     """Company symbols that miss every price symbol only by case or surrounding spaces."""
     known = price_symbols(prices)

@@ -42,6 +42,12 @@ def first_versions(prices: DataFrame) -> DataFrame:
     )
 
 
+def deliveries(prices: DataFrame, loaded: DataFrame) -> DataFrame:
+    """All that a store was ever given: the prices it began with, and the rows of each file from file_rows."""
+    columns = [*PRICE_KEY, "known_from", "file_name", *PRICE_MEASURES]
+    return first_versions(prices).select(*columns).unionByName(loaded.select(*columns))
+
+
 def extend_versions(history: DataFrame, loaded: DataFrame) -> DataFrame:
     """The history after further files have been applied in order of arrival, then name.
 

@@ -459,6 +459,21 @@ SELECT symbol, count(r) AS returns, stddev_samp(r) AS volatility,
 FROM usable LEFT JOIN market USING (recorded_date) GROUP BY symbol
 """
 
+SYMBOL_PEERS = """
+WITH own AS (
+  SELECT symbol, recorded_date, ln(value / lag(value) OVER (PARTITION BY symbol ORDER BY recorded_date)) AS r
+  FROM daily_price_record WHERE value > 0 AND value < 'Infinity'
+), pairs AS (
+  SELECT a.symbol, b.symbol AS peer, round(corr(a.r, b.r), 6) AS correlation, count(*) AS days
+  FROM own a JOIN own b ON a.recorded_date = b.recorded_date AND a.symbol <> b.symbol
+  WHERE a.r IS NOT NULL AND b.r IS NOT NULL
+  GROUP BY a.symbol, b.symbol HAVING count(*) >= 60 AND min(a.r) < max(a.r) AND min(b.r) < max(b.r)
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY symbol ORDER BY correlation DESC, peer) AS INTEGER) AS rank FROM pairs
+)
+SELECT symbol, rank, peer, correlation, days FROM ranked WHERE rank <= 5
+"""
+
 MOMENTUM_BACKTEST = """
 WITH closes AS (
   SELECT symbol, date_trunc('month', recorded_date)::DATE AS m, max_by(value, recorded_date) AS v
@@ -815,6 +830,30 @@ FROM last l LEFT JOIN strict s ON s.symbol = l.symbol AND s.recorded_date = l.re
 WHERE rn = 1 AND l.file_name IN (SELECT file_name FROM checked WHERE reason IS NOT NULL)
 """
 
+_CLEAN_SYMBOL = "upper(regexp_replace(symbol, '^[\\s\"]+|[\\s\"]+$', '', 'g'))"
+
+# The load is stated a second time over lines and stored rows that carry the right symbols.
+SYMBOL_REPAIR = f"""
+WITH before AS ({TICKER_INGEST}), wrong AS (
+  SELECT symbol AS misspelled, {_CLEAN_SYMBOL} AS fixed FROM (SELECT symbol FROM before UNION SELECT symbol FROM company)
+  WHERE symbol <> fixed AND fixed IN (SELECT symbol FROM before)
+), right_record AS (
+  SELECT coalesce(fixed, symbol) AS symbol, d.* EXCLUDE (symbol) FROM daily_price_record d LEFT JOIN wrong ON misspelled = symbol
+  QUALIFY row_number() OVER (
+    PARTITION BY coalesce(fixed, symbol), recorded_date
+    ORDER BY fixed IS NOT NULL, value DESC NULLS LAST, previous_value DESC NULLS LAST, value_change DESC NULLS LAST,
+             percent_change DESC NULLS LAST, share_volume DESC NULLS LAST) = 1
+), after AS ({
+    TICKER_INGEST.replace("daily_price_record", "right_record").replace(
+        "fields[1] AS symbol", "coalesce((SELECT fixed FROM wrong WHERE misspelled = fields[1]), fields[1]) AS symbol"
+    )
+})
+SELECT misspelled, b.recorded_date, fixed AS symbol, o.value AS old_value, n.value AS new_value
+FROM before b JOIN wrong ON misspelled = b.symbol
+LEFT JOIN before o ON o.symbol = fixed AND o.recorded_date = b.recorded_date
+LEFT JOIN after n ON n.symbol = fixed AND n.recorded_date = b.recorded_date
+"""
+
 PRICE_TABLE_LOAD = DATE_PARTS.replace(
     "SELECT symbol, recorded_date,",
     "SELECT symbol, recorded_date, value, previous_value, value_change, percent_change, share_volume,",

@@ -127,7 +127,12 @@ def _months(rows: DataFrame) -> list[int]:
 
 
 def upsert_prices(
-    updates: DataFrame, path: str | None, *, format: str = "parquet", options: dict[str, str] | None = None
+    updates: DataFrame,
+    path: str | None,
+    *,
+    superseded: DataFrame | None = None,
+    format: str = "parquet",
+    options: dict[str, str] | None = None,
 ) -> list[int]:
     """Replace or insert `updates` (one row per key) into the store at `path`.
 
@@ -135,10 +140,15 @@ def upsert_prices(
     are merged and rewritten.  For a keyed store reached through its own Spark
     connector (any other `format`), the rows are appended and the store's
     primary key replaces existing rows.  Returns the years written.
+
+    `superseded` holds keys that leave a file store in the same step.  Each needs
+    an update on its date, under another symbol, so that no month becomes empty.
     """
     spark = updates.sparkSession
     updates = with_date_parts(updates)
     if format not in FILE_FORMATS:
+        if superseded is not None:
+            raise ValueError(f"a store of format {format!r} cannot remove rows")
         _append(updates, path, format, options)
         return sorted(r["year"] for r in updates.select("year").distinct().collect())
     finish_replacement(spark, path, len(PARTITION_COLUMNS))
@@ -155,11 +165,16 @@ def upsert_prices(
 
     work = new_work_dir(spark, "upsert")
     try:
-        new_or_changed(updates, stored_in(_months(updates))).write.parquet(work)
-        changed = spark.read.schema(updates.schema).parquet(work)
-        months = _months(changed)
+        touched = _months(updates)
+        new_or_changed(updates, stored_in(touched)).write.parquet(f"{work}/changed")
+        changed = spark.read.schema(updates.schema).parquet(f"{work}/changed")
+        months, leaving = _months(changed), changed.select(*PRICE_KEY)
+        if superseded is not None:
+            stored_in(touched).join(superseded.select(*PRICE_KEY), PRICE_KEY, "left_semi").write.parquet(f"{work}/superseded")
+            old = spark.read.schema(updates.schema).parquet(f"{work}/superseded")
+            months, leaving = sorted({*months, *_months(old)}), leaving.unionByName(old.select(*PRICE_KEY))
         if months:
-            kept = stored_in(months).join(changed.select(*PRICE_KEY), PRICE_KEY, "left_anti")
+            kept = stored_in(months).join(leaving, PRICE_KEY, "left_anti")
             merged = _arranged(kept.unionByName(changed).select(*PRICE_COLUMNS))
             replace_partitions(merged, path, PARTITION_COLUMNS, format=format, options=options)
     finally:

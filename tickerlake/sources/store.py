@@ -54,7 +54,7 @@ class Store:
         else:
             writer.mode("append").save()
 
-    def upsert_prices(self, updates: DataFrame) -> list[int]:
-        """Replace or insert price rows by key; returns the years written."""
+    def upsert_prices(self, updates: DataFrame, superseded: DataFrame | None = None) -> list[int]:
+        """Replace or insert price rows by key, and drop those they supersede; returns the years written."""
         path, how = self.place("daily_price_record")
-        return upsert_prices(updates, path, **how)
+        return upsert_prices(updates, path, superseded=superseded, **how)
