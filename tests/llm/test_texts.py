@@ -142,6 +142,27 @@ def test_quality_measures_and_verdicts(documents, spark, prose):
     assert quality.judge(docs, labels.limit(0)).where("ratio != 0").count() == 0
 
 
+def test_quality_counts_equal_plain_ones(documents, spark):
+    rng = random.Random(3)
+    texts = ["".join(rng.choice(["a", "b", "é#", "$|", "🎉", " ", "  ", "\n", "\t", "\x85"]) + " " * rng.randrange(2) for _ in range(rng.randrange(70))) for _ in range(800)]
+    no_labels = spark.createDataFrame([], "doc_id long, quality int")
+    rows = {r.doc_id: r for r in quality.judge(documents(texts + ODD_TEXTS), no_labels).collect()}
+    verdicts = set()
+    for i, text in enumerate(t or "" for t in texts + ODD_TEXTS):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        passages = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+        counts = collections.Counter(passages)
+        repeated = {at + j for at, passage in enumerate(passages) if counts[passage] > 1 for j in range(5)}
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        expected = (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated))
+        assert tuple(rows[i])[1:6] == expected, text
+        failed = len(words) < 10 or 100 * len(repeated) > 20 * len(words)
+        # Without trusted texts, the plain rules alone decide.
+        assert (rows[i].base_failed, rows[i].kept) == (failed, not failed)
+        verdicts.add(failed)
+    assert verdicts == {True, False}
+
+
 def test_base_score_and_lattice_match_plain_sums(documents, prose):
     texts = [prose(i, 50, 60) for i in range(40)] + ODD_TEXTS
     rows = {r.doc_id: r for r in lattice.score_texts(documents(texts), PIECES).collect()}
