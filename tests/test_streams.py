@@ -187,3 +187,17 @@ def test_hourly_counts_correct_an_emitted_hour_and_release_the_last(spark, scrat
     for _ in range(2):
         release_open_hours(spark, out)
         assert sorted(tuple(r) for r in read_request_counts(spark, out).collect()) == [(ten, "single", 2), (three, "single", 1)]
+
+
+def test_small_files_share_a_micro_batch(spark, scratch):
+    watch, out = os.path.join(scratch, "log"), os.path.join(scratch, "counts")
+    for i in range(4):
+        drop(spark, [request(i, 10 * i, "AAA")], REQUEST_SCHEMA, watch, f"part-{i}")
+    for files, batches in ((None, 1), (2, 2)):
+        query = start_request_counts(
+            spark, watch, f"{out}-{files}", checkpoint_path=f"{out}-{files}-ck", files_per_batch=files, available_now=True
+        )
+        query.awaitTermination()
+        assert len([p for p in query.recentProgress if p["numInputRows"]]) == batches
+        release_open_hours(spark, f"{out}-{files}")
+        assert [tuple(r) for r in read_request_counts(spark, f"{out}-{files}").collect()] == [(T0, "single", 4)]

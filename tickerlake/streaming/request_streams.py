@@ -33,19 +33,16 @@ from tickerlake.operators.asof import request_overviews
 from tickerlake.schemas import REQUEST_COLUMNS, REQUEST_SCHEMA
 from tickerlake.session import path_exists
 from tickerlake.sources.partition_swap import finish_replacement, replace_partitions
+from tickerlake.streaming.batches import limit_batches, planned_by_size
 
 BATCH = "batch_id"
 HOUR_YEAR = "hour_year"
 
 
-def read_request_stream(spark: SparkSession, source_dir: str, *, files_per_batch: int = 1) -> DataFrame:
+def read_request_stream(spark: SparkSession, source_dir: str, *, files_per_batch: int | None = None) -> DataFrame:
     """The request log as a stream of Parquet files, oldest first."""
-    return (
-        spark.readStream.schema(REQUEST_SCHEMA)
-        .option("maxFilesPerTrigger", int(files_per_batch))
-        .option("maxFileAge", "36500d")
-        .parquet(source_dir)
-    )
+    reader = limit_batches(spark.readStream.schema(REQUEST_SCHEMA), files_per_batch)
+    return reader.option("maxFileAge", "36500d").parquet(source_dir)
 
 
 def _trigger(writer, available_now: bool, processing_time: str):
@@ -59,7 +56,7 @@ def start_request_dedup(
     output_path: str,
     *,
     checkpoint_path: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = False,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
@@ -86,7 +83,7 @@ def start_request_overviews(
     output_path: str,
     *,
     checkpoint_path: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = False,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
@@ -136,7 +133,8 @@ def _once(use: Callable[[DataFrame], None]) -> Callable[[DataFrame, int], None]:
     def run(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn(BATCH, F.lit(int(batch_id))).persist()
         try:
-            use(batch)
+            with planned_by_size(batch.sparkSession):
+                use(batch)
         finally:
             batch.unpersist()
 
@@ -192,7 +190,7 @@ def start_request_counts(
     *,
     checkpoint_path: str,
     lateness_seconds: int = 3600,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = False,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
@@ -224,7 +222,7 @@ def start_request_counts_any_order(
     *,
     checkpoint_path: str,
     lateness_seconds: int = 3600,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = False,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
