@@ -201,3 +201,14 @@ def test_small_files_share_a_micro_batch(spark, scratch):
         assert len([p for p in query.recentProgress if p["numInputRows"]]) == batches
         release_open_hours(spark, f"{out}-{files}")
         assert [tuple(r) for r in read_request_counts(spark, f"{out}-{files}").collect()] == [(T0, "single", 4)]
+
+
+def test_answers_of_a_small_micro_batch_make_one_file(spark, scratch):
+    watch, out = os.path.join(scratch, "log"), os.path.join(scratch, "answers")
+    drop(spark, [request(i, i, f"S{i}") for i in range(40)], REQUEST_SCHEMA, watch, "a")
+    prices = spark.createDataFrame([], PRICE_SCHEMA)
+    start_request_overviews(
+        spark, watch, prices, out, checkpoint_path=os.path.join(scratch, "ck"), available_now=True
+    ).awaitTermination()
+    assert read_request_answers(spark, out).count() == 40
+    assert len([f for f in os.listdir(os.path.join(out, "batch_id=0")) if f.endswith(".parquet")]) == 1

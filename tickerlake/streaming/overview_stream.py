@@ -16,15 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tickerlake.functions.dates import DEFAULT_DAYS
 from tickerlake.operators import overview as ov
 from tickerlake.schemas import PRICE_SCHEMA
+from tickerlake.streaming.batches import limit_batches
 
 
-def read_price_stream(spark: SparkSession, source_dir: str, *, files_per_batch: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(PRICE_SCHEMA)
-        .option("maxFilesPerTrigger", int(files_per_batch))
-        .option("maxFileAge", "36500d")
-        .parquet(source_dir)
-    )
+def read_price_stream(spark: SparkSession, source_dir: str, *, files_per_batch: int | None = None) -> DataFrame:
+    reader = limit_batches(spark.readStream.schema(PRICE_SCHEMA), files_per_batch)
+    return reader.option("maxFileAge", "36500d").parquet(source_dir)
 
 
 def live_overview(prices: DataFrame, companies: DataFrame, *, as_of, days: int = DEFAULT_DAYS) -> DataFrame:
@@ -45,7 +42,7 @@ def start_live_overview(
     as_of,
     days: int = DEFAULT_DAYS,
     checkpoint_path: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = False,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
