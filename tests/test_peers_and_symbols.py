@@ -52,6 +52,14 @@ def test_peers_match_a_plain_version(spark, monkeypatch, block):
     assert peers.symbol_peers(table.limit(0)).collect() == []
 
 
+def test_histories_are_shuffled_once_however_many_blocks_there_are(spark, monkeypatch):
+    monkeypatch.setattr(peers, "BLOCK", 2)
+    rows = [(s, FIRST + dt.timedelta(i), 1.0 + (i * k) % 7) for k, s in enumerate("ABCDEFGH", 1) for i in range(20)]
+    table = spark.createDataFrame(rows, "symbol string, recorded_date date, value double")
+    plan = peers.symbol_peers(table, min_days=5)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Generate explode" not in plan
+
+
 def test_repaired_store_is_what_rightly_spelled_files_leave(spark, scratch):
     rng = random.Random(7)
     spellings = {"AB": "AB", "ab": "AB", ' "Ab" ': "AB", "CD": "CD", "cd\t": "CD", "only": "only", "EF": "EF"}

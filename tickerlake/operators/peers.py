@@ -1,22 +1,26 @@
 """The symbols whose prices move most closely with a symbol's own.
 
 Every pair of symbols has to be compared, so the work is laid out as blocks of a
-matrix.  A hash deals the symbols to blocks, a task compares two blocks with a few
-matrix products, and each symbol leaves at most `k` rows per block.  What is
-shuffled grows with the number of symbols times the number of blocks, not with
-the number of pairs.  A symbol's history is one row, bounded by the calendar.
+matrix.  A hash deals the symbols to blocks, and a block with all its histories is
+one row.  The blocks are saved once and paired by a cross join, which reads them
+where they lie, so what is shuffled and written grows with the number of symbols and
+not with the number of pairs.  A task compares two blocks with a few matrix
+products, and each symbol leaves at most `k` rows per block.  A symbol's history is
+bounded by the calendar.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK = 256
+from tickerlake.session import checkpoint_root
+
+BLOCK = 512
 # Below this share of the sum of squares, a variance may be nothing but rounding.
 DOUBTFUL = 1e-6
 
@@ -62,7 +66,7 @@ def correlations(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.clip(found, -1, 1), days.astype(np.int64)
 
 
-def compare_blocks(k: int, min_days: int) -> Callable[[tuple[pa.Scalar, ...], pa.Table], pa.Table]:
+def compare_blocks(k: int, min_days: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A function that gives each symbol of two blocks its `k` closest symbols in the other block."""
 
     def best(names: np.ndarray, others: np.ndarray, found: np.ndarray, days: np.ndarray) -> list[tuple]:
@@ -74,30 +78,36 @@ def compare_blocks(k: int, min_days: int) -> Callable[[tuple[pa.Scalar, ...], pa
             rows += [(name, others[j], float(values[j]), int(common[j])) for j in chosen]
         return rows
 
-    def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        table = table.sort_by("symbol")
-        names = np.array(table["symbol"].to_pylist(), object)
-        block = table["block"].to_numpy()
-        dates = table["dates"].combine_chunks()
-        days, column = np.unique(dates.flatten().cast(pa.int32()).to_numpy(), return_inverse=True)
-        returns = np.full((len(names), len(days)), np.nan)
-        row = np.repeat(np.arange(len(names)), dates.value_lengths().to_numpy())
-        returns[row, column] = table["returns"].combine_chunks().flatten().to_numpy()
-        first, second = (np.flatnonzero(block == part.as_py()) for part in key)
-        found, common = correlations(returns[first], returns[second])
+    def compare(first: pa.Table, second: pa.Table, same: bool) -> list[tuple]:
+        sides = [side.sort_by("symbol").combine_chunks() for side in (first, second)]
+        names = [np.array(side["symbol"].to_pylist(), object) for side in sides]
+        dates = [side["dates"].combine_chunks() for side in sides]
+        dated = [held.flatten().cast(pa.int32()).to_numpy() for held in dates]
+        days = np.unique(np.concatenate(dated))
+        returns = [np.full((len(side), len(days)), np.nan) for side in sides]
+        for matrix, side, held, on in zip(returns, sides, dates, dated):
+            row = np.repeat(np.arange(len(side)), held.value_lengths().to_numpy())
+            matrix[row, np.searchsorted(days, on)] = side["returns"].combine_chunks().flatten().to_numpy()
+        found, common = correlations(*returns)
         found = np.round(found, 6) + 0.0  # no negative zero
-        if key[0] == key[1]:
+        if same:
             # One value for both sides of a pair, and none for a symbol with itself.
             found = np.triu(found, 1) + np.triu(found, 1).T
             np.fill_diagonal(found, np.nan)
-            rows = best(names[first], names[first], found, common)
-        else:
-            rows = best(names[first], names[second], found, common) + best(names[second], names[first], found.T, common.T)
-        columns = list(zip(*rows)) or [[]] * 4
+            return best(*names, found, common)
+        return best(*names, found, common) + best(*reversed(names), found.T, common.T)
+
+    def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = [pa.string(), pa.string(), pa.float64(), pa.int64()]
-        return pa.table([pa.array(c, t) for c, t in zip(columns, types)], names=["symbol", "peer", "correlation", "days"])
+        for batch in batches:
+            for i in range(batch.num_rows):
+                first, second = (pa.Table.from_struct_array(batch[side][i].values) for side in ("first", "second"))
+                columns = list(zip(*compare(first, second, batch["same"][i].as_py()))) or [[]] * 4
+                yield pa.record_batch(
+                    [pa.array(c, t) for c, t in zip(columns, types)], names=["symbol", "peer", "correlation", "days"]
+                )
 
-    return compare
+    return compare_all
 
 
 def symbol_peers(prices: DataFrame, *, k: int = 5, min_days: int = 60) -> DataFrame:
@@ -115,17 +125,20 @@ def symbol_peers(prices: DataFrame, *, k: int = 5, min_days: int = 60) -> DataFr
     history = (
         returns.groupBy("symbol")
         .agg(F.collect_list(F.struct("recorded_date", "log_return")).alias("days"))
-        .select(
-            "symbol",
-            block.alias("block"),
-            F.col("days.recorded_date").alias("dates"),
-            F.col("days.log_return").alias("returns"),
-            F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other"),
-        )
+        .select("symbol", F.col("days.recorded_date").alias("dates"), F.col("days.log_return").alias("returns"))
+    )
+    checkpoint_root(prices.sparkSession)
+    held = (
+        history.groupBy(block.alias("block"))
+        .agg(F.collect_list(F.struct("symbol", "dates", "returns")).alias("members"))
+        .coalesce(blocks)
+        .checkpoint()
     )
+    first, second = held.toDF("block", "first"), held.toDF("other", "second")
     best = (
-        history.groupBy(F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
-        .applyInArrow(compare_blocks(k, min_days), "symbol string, peer string, correlation double, days long")
+        first.join(second, F.col("block") <= F.col("other"))
+        .select("first", "second", (F.col("block") == F.col("other")).alias("same"))
+        .mapInArrow(compare_blocks(k, min_days), "symbol string, peer string, correlation double, days long")
     )
     order = Window.partitionBy("symbol").orderBy(F.desc("correlation"), "peer")
     return best.select("symbol", F.row_number().over(order).alias("rank"), "peer", "correlation", "days").where(F.col("rank") <= k)
