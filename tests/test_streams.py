@@ -212,3 +212,14 @@ def test_answers_of_a_small_micro_batch_make_one_file(spark, scratch):
     ).awaitTermination()
     assert read_request_answers(spark, out).count() == 40
     assert len([f for f in os.listdir(os.path.join(out, "batch_id=0")) if f.endswith(".parquet")]) == 1
+
+
+def test_many_ticker_files_share_a_micro_batch(spark, scratch):
+    watch, store = os.path.join(scratch, "inbound"), os.path.join(scratch, "store")
+    for i in range(60):
+        write_text(os.path.join(watch, f"{i}.psv"), [f"S{i}|2024-01-02|11.0|10.0|1.0|10.0|5"])
+    paths = {name: os.path.join(scratch, name) for name in ("checkpoint_path", "quarantine_path", "log_path")}
+    query = start_ticker_ingest(spark, watch, store, available_now=True, **paths)
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]][1:] == []
+    assert read_price_store(spark, store).count() == 60

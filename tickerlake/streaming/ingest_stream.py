@@ -22,6 +22,7 @@ from tickerlake.sources.ticker_files import (
     root_path,
     read_text_tree,
 )
+from tickerlake.streaming.batches import limit_batches
 
 
 def start_ticker_ingest(
@@ -33,7 +34,7 @@ def start_ticker_ingest(
     quarantine_path: str,
     log_path: str,
     arrivals: DataFrame | None = None,
-    files_per_batch: int = 50,
+    files_per_batch: int | None = None,
     available_now: bool = False,
     processing_time: str = "1 minute",
     store_format: str = "parquet",
@@ -43,12 +44,11 @@ def start_ticker_ingest(
 
     With available_now=True the query loads every file present and stops,
     which suits a scheduled job; otherwise it polls every `processing_time`.
+    Each micro-batch rewrites the months it changes, so one takes in as many
+    files as limit_batches allows unless `files_per_batch` is given.
     """
     root = root_path(spark, watch_dir)
-    reader = (
-        spark.readStream.option("maxFilesPerTrigger", int(files_per_batch))
-        .option("maxFileAge", "36500d")
-    )
+    reader = limit_batches(spark.readStream, files_per_batch).option("maxFileAge", "36500d")
     located = located_lines(read_text_tree(reader, watch_dir))
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
