@@ -223,3 +223,13 @@ def test_many_ticker_files_share_a_micro_batch(spark, scratch):
     query.awaitTermination()
     assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]][1:] == []
     assert read_price_store(spark, store).count() == 60
+
+
+def test_counts_in_any_order_take_small_files_together(spark, scratch):
+    watch, out = os.path.join(scratch, "log"), os.path.join(scratch, "counts")
+    for i in (2, 0, 1):
+        drop(spark, [request(i, 70 * i, None), request(0, 0, None)], REQUEST_SCHEMA, watch, f"part-{i}")
+    query = start_request_counts_any_order(spark, watch, out, checkpoint_path=f"{out}-ck", available_now=True)
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [6]
+    assert sorted(r["requests"] for r in read_request_counts(spark, out).collect()) == [1, 1, 1]
