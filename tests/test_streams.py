@@ -233,3 +233,27 @@ def test_counts_in_any_order_take_small_files_together(spark, scratch):
     query.awaitTermination()
     assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [6]
     assert sorted(r["requests"] for r in read_request_counts(spark, out).collect()) == [1, 1, 1]
+
+
+def test_state_of_the_counts_grows_with_hours_not_requests(spark, scratch):
+    watch, out = os.path.join(scratch, "log"), os.path.join(scratch, "counts")
+    for name, ids in (("a", range(400)), ("b", range(200, 600))):
+        drop(spark, [request(i, i % 60, "AAA") for i in ids], REQUEST_SCHEMA, watch, name)
+        query = start_request_counts_any_order(spark, watch, out, checkpoint_path=f"{out}-ck", available_now=True)
+        query.awaitTermination()
+        held = [s["numRowsUpdated"] for p in query.recentProgress if p["numInputRows"] for s in p["stateOperators"]]
+        assert 0 < sum(held) <= 8
+    assert [tuple(r) for r in read_request_counts(spark, out).collect()] == [(T0, "single", 600)]
+
+
+def test_request_ids_are_kept_on_disk(spark, scratch):
+    watch, out = os.path.join(scratch, "log"), os.path.join(scratch, "clean")
+    drop(spark, [request(1, 0, "AAA"), request(1, 0, "AAA")], REQUEST_SCHEMA, watch, "a")
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider, None)
+    query = start_request_dedup(spark, watch, out, checkpoint_path=f"{out}-ck", available_now=True)
+    query.awaitTermination()
+    state = next(p for p in query.recentProgress if p["numInputRows"])["stateOperators"][0]
+    assert any(name.startswith("rocksdb") for name in state["customMetrics"])
+    assert spark.conf.get(provider, None) == before
+    assert read_clean_requests(spark, out).count() == 1

@@ -10,11 +10,11 @@ and in any order.
   to its own size.  The clean log goes to the file sink, whose commit log
   makes the output exactly-once across stops; answers are computed per
   micro-batch and written to that batch's own partition, which a replay
-  overwrites rather than duplicates.  For a long-lived log, run with the
-  RocksDB state store provider so the key set lives on local disk.
+  overwrites rather than duplicates.  The key set lives on the executors' disks.
 
 * Hourly counts: running totals per hour, exact however the log's rows are
-  ordered.  Only rows logged more than an hour after the request are left out,
+  ordered.  The state holds the request_ids of an hour together instead of a
+  row for each, because all copies of a request name the same hour.  Only rows logged more than an hour after the request are left out,
   which is judged row by row; no watermark drops anything.  An hour is emitted
   when the log has passed the last moment at which a row for it could be
   logged, and corrected if such a row comes after all.
@@ -26,17 +26,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickerlake.functions.dates import utc_day, utc_hour_start
 from tickerlake.operators.asof import request_overviews
 from tickerlake.schemas import REQUEST_COLUMNS, REQUEST_SCHEMA
 from tickerlake.session import path_exists
 from tickerlake.sources.partition_swap import finish_replacement, replace_partitions
-from tickerlake.streaming.batches import limit_batches, planned_by_size
+from tickerlake.streaming.batches import limit_batches, planned_by_size, state_on_disk
 
 BATCH = "batch_id"
 HOUR_YEAR = "hour_year"
+SLICE = "slice"
+SLICES = 8
 
 
 def read_request_stream(spark: SparkSession, source_dir: str, *, files_per_batch: int | None = None) -> DataFrame:
@@ -45,9 +47,10 @@ def read_request_stream(spark: SparkSession, source_dir: str, *, files_per_batch
     return reader.option("maxFileAge", "36500d").parquet(source_dir)
 
 
-def _trigger(writer, available_now: bool, processing_time: str):
+def _start(spark: SparkSession, writer: DataStreamWriter, available_now: bool, processing_time: str) -> StreamingQuery:
     trigger = {"availableNow": True} if available_now else {"processingTime": processing_time}
-    return writer.trigger(**trigger).start()
+    with state_on_disk(spark):
+        return writer.trigger(**trigger).start()
 
 
 def start_request_dedup(
@@ -69,7 +72,7 @@ def start_request_dedup(
         .option("path", output_path)
         .option("checkpointLocation", checkpoint_path)
     )
-    return _trigger(writer, available_now, processing_time)
+    return _start(spark, writer, available_now, processing_time)
 
 
 def read_clean_requests(spark: SparkSession, output_path: str) -> DataFrame:
@@ -104,7 +107,7 @@ def start_request_overviews(
         )
 
     writer = fresh.writeStream.foreachBatch(_once(answer)).option("checkpointLocation", checkpoint_path)
-    return _trigger(writer, available_now, processing_time)
+    return _start(spark, writer, available_now, processing_time)
 
 
 def read_request_answers(spark: SparkSession, output_path: str) -> DataFrame:
@@ -117,13 +120,17 @@ def _running_counts(stream: DataFrame, lateness_seconds: int) -> DataFrame:
     """Distinct on-time requests per UTC hour and kind so far, and when the last request of any kind was logged.
 
     Requests logged too late count as none but still show how far the log has come.
+    An hour is counted in slices of its request_ids, so that a busy one is shared by several tasks.
     """
     on_time = F.unix_micros("logged_at") - F.unix_micros("requested_at") <= F.lit(lateness_seconds * 1_000_000)
     kind = F.when(F.col("symbol").isNull(), F.lit("all")).otherwise(F.lit("single"))
-    return (
-        stream.dropDuplicates(["request_id"])
-        .groupBy(utc_hour_start(F.col("requested_at")).alias("hour_start"), kind.alias("kind"))
-        .agg(F.count_if(on_time).alias("requests"), F.max("logged_at").alias("last_logged_at"))
+    return stream.groupBy(
+        utc_hour_start(F.col("requested_at")).alias("hour_start"),
+        kind.alias("kind"),
+        F.pmod(F.xxhash64("request_id"), F.lit(SLICES)).alias(SLICE),
+    ).agg(
+        F.size(F.collect_set(F.when(on_time, F.col("request_id")))).cast("long").alias("requests"),
+        F.max("logged_at").alias("last_logged_at"),
     )
 
 
@@ -142,22 +149,21 @@ def _once(use: Callable[[DataFrame], None]) -> Callable[[DataFrame, int], None]:
 
 
 def _replace_hours(spark: SparkSession, path: str, changed: DataFrame) -> None:
-    """Put changed hours in the place of the same hours in a table partitioned by UTC year.
+    """Put changed hours, or slices of hours, in the place of the same ones in a table partitioned by UTC year.
 
-    A year holds two rows per hour at most, which one task can write however large the log grows.
+    A year holds two rows per hour and slice at most, which one task can write however large the log grows.
     """
+    keys = [c for c in ("hour_start", "kind", SLICE) if c in changed.columns]
     changed = changed.withColumn(HOUR_YEAR, F.trunc(utc_day(F.col("hour_start")), "year"))
     years = [r[HOUR_YEAR] for r in changed.select(HOUR_YEAR).distinct().collect()]
     if not years:
         return
     finish_replacement(spark, path, 1)
     if path_exists(spark, path):
-        kept = (
-            spark.read.parquet(path)
-            .where(F.col(HOUR_YEAR).isin(years))
-            .join(changed.select("hour_start", "kind"), ["hour_start", "kind"], "left_anti")
-        )
-        changed = kept.unionByName(changed)
+        # One join reads `changed` once; Spark does not find a second use of a micro-batch in its cache and computes it again.
+        stored = spark.read.parquet(path).where(F.col(HOUR_YEAR).isin(years)).alias("stored")
+        newest = [F.coalesce(f"new.{c}", f"stored.{c}").alias(c) for c in changed.columns if c not in keys]
+        changed = stored.join(changed.alias("new"), keys, "full_outer").select(*keys, *newest)
     replace_partitions(changed.repartition(HOUR_YEAR), path, [HOUR_YEAR])
 
 
@@ -171,7 +177,11 @@ def _emit_hours(spark: SparkSession, output_path: str, lateness_seconds: int | N
     finish_replacement(spark, output_path, 1)
     if not path_exists(spark, running):
         return
-    hours = spark.read.parquet(running)
+    hours = (
+        spark.read.parquet(running)
+        .groupBy("hour_start", "kind")
+        .agg(F.sum("requests").alias("requests"), F.max("last_logged_at").alias("last_logged_at"))
+    )
     if lateness_seconds is not None:
         log_time = hours.agg(F.max(F.unix_micros("last_logged_at"))).first()[0]
         closes = F.unix_micros("hour_start") + F.lit((3600 + lateness_seconds) * 1_000_000)
@@ -207,7 +217,7 @@ def start_request_counts(
         _emit_hours(spark, output_path, lateness_seconds)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(_once(publish)).option("checkpointLocation", checkpoint_path)
-    return _trigger(writer, available_now, processing_time)
+    return _start(spark, writer, available_now, processing_time)
 
 
 def release_open_hours(spark: SparkSession, output_path: str) -> None:
@@ -234,10 +244,11 @@ def start_request_counts_any_order(
     counts = _running_counts(read_request_stream(spark, source_dir, files_per_batch=files_per_batch), lateness_seconds)
 
     def publish(batch: DataFrame) -> None:
-        _replace_hours(spark, output_path, batch.where("requests > 0").drop(BATCH))
+        _replace_hours(spark, _running_path(output_path), batch.drop(BATCH))
+        _emit_hours(spark, output_path, None)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(_once(publish)).option("checkpointLocation", checkpoint_path)
-    return _trigger(writer, available_now, processing_time)
+    return _start(spark, writer, available_now, processing_time)
 
 
 def read_request_counts(spark: SparkSession, output_path: str) -> DataFrame:
