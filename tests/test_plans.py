@@ -6,6 +6,7 @@ import pytest
 
 from tests.conftest import data_dir
 from tickerlake import jobs
+from tickerlake.operators.asof import request_overviews
 
 
 @pytest.fixture(autouse=True)
@@ -90,6 +91,15 @@ def test_known_symbols_leave_before_requests_are_counted(spark, tables, name):
     assert not any("Aggregate" in line for line in lines[anti:log])
 
 
+def test_requests_without_repeats_are_not_grouped(spark, tables):
+    requests, prices = jobs.requests_of(spark, tables), jobs.prices_of(spark, tables)
+    grouped = [
+        "HashAggregate(keys=[request_id" in plan(request_overviews(requests, prices, repeated=repeated))
+        for repeated in (True, False)
+    ]
+    assert grouped == [True, False]
+
+
 def test_overview_parts_read_prices_twice(spark, tables):
     spark.conf.set("tickerlake.as_of", "2024-12-31")
     try:

@@ -12,8 +12,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from tickerlake.operators.asof import request_overviews
 from tickerlake.schemas import COMPANY_SCHEMA, PRICE_SCHEMA, REQUEST_SCHEMA
 from tickerlake.sources.price_store import load_price_table, read_price_store
+from tickerlake.streaming import request_streams
 from tickerlake.streaming.ingest_stream import start_ticker_ingest
 from tickerlake.streaming.overview_stream import start_live_overview
 from tickerlake.streaming.request_streams import (
@@ -257,3 +259,42 @@ def test_request_ids_are_kept_on_disk(spark, scratch):
     assert any(name.startswith("rocksdb") for name in state["customMetrics"])
     assert spark.conf.get(provider, None) == before
     assert read_clean_requests(spark, out).count() == 1
+
+
+def test_a_micro_batch_is_computed_once_for_its_answers(spark, scratch, monkeypatch):
+    watch, out = os.path.join(scratch, "log"), os.path.join(scratch, "answers")
+    drop(spark, [request(i, i, f"S{i}") for i in range(400)], REQUEST_SCHEMA, watch, "a")
+    stored = spark.sparkContext._jsc.sc().getRDDStorageInfo
+    earlier, seen = {info.id() for info in stored()}, []
+
+    def answer(batch, prices, **options):
+        seen.extend((i.numCachedPartitions(), i.numPartitions()) for i in stored() if i.id() not in earlier)
+        seen.append(batch.columns)
+        return request_overviews(batch, prices, **options)
+
+    monkeypatch.setattr(request_streams, "request_overviews", answer)
+    start_request_overviews(
+        spark, watch, spark.createDataFrame([], PRICE_SCHEMA), out, checkpoint_path=f"{out}-ck", available_now=True
+    ).awaitTermination()
+    # All of the batch is in the cache before it is read several times at once, and no column that no answer needs.
+    assert seen == [(8, 8), ["request_id", "symbol", "start", "batch_id"]]
+    assert read_request_answers(spark, out).count() == 400
+
+
+def test_answers_to_requests_with_missing_values(spark, scratch):
+    watch, out = os.path.join(scratch, "log"), os.path.join(scratch, "answers")
+    prices = spark.createDataFrame(
+        [
+            ("AAA", dt.date(2024, 1, 2), 10.0, 10.0, 0.0, 0.0, 100, 2024, 1, 2),
+            ("AAA", dt.date(2024, 1, 3), None, None, None, None, None, 2024, 1, 3),
+        ],
+        PRICE_SCHEMA,
+    )
+    no_id, no_start, empty = request(None, 0, "AAA"), (*request(2, 0, "AAA")[:4], None), request(3, 0, "")
+    drop(spark, [no_id, no_id, no_start, no_start, empty, request(4, 0, None)], REQUEST_SCHEMA, watch, "a")
+    for _ in range(2):
+        start_request_overviews(spark, watch, prices, out, checkpoint_path=f"{out}-ck", available_now=True).awaitTermination()
+        drop(spark, [no_id, no_start], REQUEST_SCHEMA, watch, "b")
+    got = {tuple(r) for r in read_request_answers(spark, out).collect()}
+    assert got == {(None, "AAA", 10.0, 10.0, 100), (2, "AAA", None, None, None), (3, "", None, None, None)}
+    assert read_request_answers(spark, out).count() == 3

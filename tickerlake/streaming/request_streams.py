@@ -92,13 +92,15 @@ def start_request_overviews(
 ) -> StreamingQuery:
     """Answer each single-stock request once, against the (static) price store."""
     stream = read_request_stream(spark, source_dir, files_per_batch=files_per_batch)
-    fresh = stream.where(F.col("symbol").isNotNull()).dropDuplicates(["request_id"])
+    single = stream.where(F.col("symbol").isNotNull()).select("request_id", "symbol", "start")
+    fresh = single.dropDuplicates(["request_id"])
 
     def answer(batch: DataFrame) -> None:
-        number = batch.select(BATCH).first()
+        # Reads every row, so that the batch is in the cache before several stages use it at the same time.
+        number = batch.agg(F.max(BATCH)).first()[0]
         if number is None:
             return
-        answers = request_overviews(batch, prices, prune_prices=True).withColumn(BATCH, F.lit(number[0]))
+        answers = request_overviews(batch, prices, prune_prices=True, repeated=False).withColumn(BATCH, F.lit(number))
         (
             answers.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
